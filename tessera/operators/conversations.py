@@ -107,7 +107,7 @@ def agent_responses(messages: DataFrame) -> DataFrame:
         F.coalesce(F.size("tool_calls"), F.lit(0)).cast("int").alias("n")))).alias("_r"))
     shaped = F.transform("_r", lambda r: F.struct(
         r["turn"].alias("turn"), r["role"].alias("role"), r["content"].alias("content"),
-        F.when(r["n"] < 0, 0).otherwise(r["n"]).alias("n_tool_calls")))
+        r["n"].alias("n_tool_calls")))
     empty = F.array().cast(
         "array<struct<turn:int,role:string,content:string,n_tool_calls:int>>")
     return (last_user.select("conv_id").join(collected, "conv_id", "left")

@@ -2,22 +2,74 @@
 
 from __future__ import annotations
 
-from tessera.plans import portfolio_jobs
+from tessera.plans import assistant_jobs as aj
+from tessera.plans import evaluation_jobs as ej
+from tessera.plans import portfolio_jobs as pj
+from tessera.plans import review_jobs as rj
+from tessera.plans import trace_jobs as tj
 
 JOBS = {
-    "priced_holdings": portfolio_jobs.priced_holdings,
-    "portfolio_risk": portfolio_jobs.portfolio_risk,
-    "portfolio_summary": portfolio_jobs.portfolio_summary,
-    "market_data_lookup": portfolio_jobs.market_data_lookup,
-    "risk_tool_lookup": portfolio_jobs.risk_tool_lookup,
-    "top_holdings": portfolio_jobs.top_holdings,
-    "sector_allocation": portfolio_jobs.sector_allocation,
-    "allocation_compare": portfolio_jobs.allocation_compare,
-    "latest_earnings": portfolio_jobs.latest_earnings,
-    "sector_earnings": portfolio_jobs.sector_earnings,
-    "missing_data": portfolio_jobs.missing_data,
-    "ticker_concentration": portfolio_jobs.ticker_concentration,
-    "client_risk_report": portfolio_jobs.client_risk_report,
-    "holdings_validation": portfolio_jobs.holdings_validation,
-    "market_quotes_validation": portfolio_jobs.market_quotes_validation,
+    "priced_holdings": pj.priced_holdings,
+    "portfolio_risk": pj.portfolio_risk,
+    "portfolio_summary": pj.portfolio_summary,
+    "market_data_lookup": pj.market_data_lookup,
+    "risk_tool_lookup": pj.risk_tool_lookup,
+    "top_holdings": pj.top_holdings,
+    "sector_allocation": pj.sector_allocation,
+    "allocation_compare": pj.allocation_compare,
+    "latest_earnings": pj.latest_earnings,
+    "sector_earnings": pj.sector_earnings,
+    "missing_data": pj.missing_data,
+    "ticker_concentration": pj.ticker_concentration,
+    "client_risk_report": pj.client_risk_report,
+    "holdings_validation": pj.holdings_validation,
+    "market_quotes_validation": pj.market_quotes_validation,
+    "build_requests": aj.build_requests,
+    "prepend_system_prompt": aj.prepend_system_prompt,
+    "route_conversations": aj.route_conversations,
+    "final_answer": aj.final_answer,
+    "agent_responses": aj.agent_responses,
+    "tool_call_answers": aj.tool_call_answers,
+    "tool_error_report": aj.tool_error_report,
+    "assemble_traces": tj.assemble_traces,
+    "trace_tool_sequence": tj.trace_tool_sequence,
+    "compare_runs": tj.compare_runs,
+    "span_tree_depth": tj.span_tree_depth,
+    "token_usage_daily": tj.token_usage_daily,
+    "latency_percentiles_approx": tj.latency_percentiles_approx,
+    "daily_distinct_clients_approx": tj.daily_distinct_clients_approx,
+    "top_questions": tj.top_questions,
+    "trace_display_query": tj.trace_display_query,
+    "answer_preview": tj.answer_preview,
+    "run_params": tj.run_params,
+    "recent_runs": tj.recent_runs,
+    "recent_traces": tj.recent_traces,
+    "traces_in_run": tj.traces_in_run,
+    "eval_dataset": tj.eval_dataset,
+    "judge_non_empty": ej.judge_non_empty,
+    "judge_minimum_length": ej.judge_minimum_length,
+    "judge_no_placeholders": ej.judge_no_placeholders,
+    "judge_relevance": ej.judge_relevance,
+    "judge_tool_usage": ej.judge_tool_usage,
+    "judge_accuracy": ej.judge_accuracy,
+    "judge_safety": ej.judge_safety,
+    "judge_data_quality": ej.judge_data_quality,
+    "judge_professional_tone": ej.judge_professional_tone,
+    "judge_regulatory_compliance": ej.judge_regulatory_compliance,
+    "judge_completeness": ej.judge_completeness,
+    "evaluate_traces": ej.evaluate_traces,
+    "pass_rates": ej.pass_rates,
+    "deployment_gate": ej.deployment_gate,
+    "run_quality_scorecard": ej.run_quality_scorecard,
+    "validate_labels": rj.validate_labels,
+    "labeling_session": rj.labeling_session,
+    "review_progress": rj.review_progress,
+    "thumbs_feedback": rj.thumbs_feedback,
+    "label_distribution": rj.label_distribution,
+    "review_issues": rj.review_issues,
+    "dataset_from_labels": rj.dataset_from_labels,
+    "judge_agreement": rj.judge_agreement,
+    "reviewer_activity": rj.reviewer_activity,
+    "review_queue": rj.review_queue,
+    "reviewer_consensus": rj.reviewer_consensus,
 }
