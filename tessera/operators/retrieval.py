@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import ArrayType, FloatType, LongType
 
 from tessera.functions.columns import tokens
 
@@ -166,27 +166,53 @@ def _shingles(text: F.Column) -> F.Column:
         lambda i: F.concat_ws(" ", F.slice(t, i, SHINGLE))))
 
 
+_SEEDS = np.random.default_rng(20240101).integers(
+    0, np.iinfo(np.int64).max, BANDS * ROWS_PER_BAND, dtype=np.int64).astype(np.uint64)
+_BAND_SEEDS = np.random.default_rng(20240102).integers(
+    0, np.iinfo(np.int64).max, ROWS_PER_BAND, dtype=np.int64).astype(np.uint64)
+
+
+def _mix(z: np.ndarray) -> np.ndarray:
+    """splitmix64 finalizer: a fast, well-spread 64-bit hash (wrapping arithmetic)."""
+    with np.errstate(over="ignore"):
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _band_keys(hashes: pd.Series) -> pd.Series:
+    """MinHash signature of a set of 64-bit shingle hashes, folded into one key per band."""
+    out = []
+    for h in hashes:
+        if h is None or len(h) == 0:
+            out.append(None)
+            continue
+        x = np.asarray(h, dtype=np.int64).astype(np.uint64)
+        sig = _mix(x[None, :] ^ _SEEDS[:, None]).min(axis=1).reshape(BANDS, ROWS_PER_BAND)
+        with np.errstate(over="ignore"):
+            keys = _mix((sig * _BAND_SEEDS[None, :]).sum(axis=1, dtype=np.uint64))
+        out.append(keys.astype(np.int64))
+    return pd.Series(out)
+
+
 def near_duplicates(reports: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs of report keys whose 5-token shingle sets have Jaccard >= ``threshold``.
 
     Identical texts are first collapsed to one unit, so copies never blow up the
-    LSH buckets; distinct texts meet only when a MinHash band matches, and every
-    candidate is verified with the exact Jaccard of its shingle sets.
+    LSH buckets. Shingles are hashed to 64 bits on the JVM; the MinHash
+    signature (100 hash functions, 20 bands of 5) is computed with vectorized
+    numpy in Arrow batches. Distinct texts meet only when a band matches, and
+    every candidate pair is verified with the exact Jaccard of its shingle sets.
     """
     texts = (reports.select("doc_id", "indexed_doc").distinct()
              .where(F.size(tokens(F.col("indexed_doc"))) >= SHINGLE)
              .withColumn("unit", F.sha2(F.col("indexed_doc"), 256)))
     units = (texts.groupBy("unit").agg(F.first("indexed_doc").alias("indexed_doc"))
-             .withColumn("sh", _shingles(F.col("indexed_doc"))).drop("indexed_doc"))
-    hashed = units.withColumn("_h", F.transform("sh", lambda s: F.xxhash64(s)))
-    n_hash = BANDS * ROWS_PER_BAND
-    minhash = hashed.withColumn("_mh", F.transform(
-        F.sequence(F.lit(0), F.lit(n_hash - 1)),
-        lambda j: F.array_min(F.transform("_h", lambda h: F.xxhash64(h, j)))))
-    bands = minhash.select("unit", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda b: F.xxhash64(F.slice("_mh", b * ROWS_PER_BAND + 1, ROWS_PER_BAND))))
-        .alias("band", "bucket"))
+             .withColumn("sh", F.array_distinct(F.transform(_shingles(F.col("indexed_doc")),
+                                                            lambda s: F.xxhash64(s))))
+             .drop("indexed_doc").checkpoint())
+    bands = units.select("unit", F.posexplode(_band_keys("sh")).alias("band", "bucket"))
     b2 = bands.select(F.col("unit").alias("unit_b"), "band", "bucket")
     cand = (bands.join(b2, ["band", "bucket"]).where(F.col("unit") < F.col("unit_b"))
             .select(F.col("unit").alias("unit_a"), "unit_b").distinct())

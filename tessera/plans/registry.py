@@ -73,3 +73,20 @@ JOBS = {
     "review_queue": rj.review_queue,
     "reviewer_consensus": rj.reviewer_consensus,
 }
+
+from tessera.plans import retrieval_jobs as vj  # noqa: E402
+from tessera.plans import streaming_jobs as sj  # noqa: E402
+
+JOBS.update({
+    "earnings_index_build": vj.earnings_index_build,
+    "earnings_search": vj.earnings_search,
+    "earnings_search_approx": vj.earnings_search_approx,
+    "near_duplicate_reports": vj.near_duplicate_reports,
+    "report_net_changes": vj.report_net_changes,
+    "assessment_stream_pass_rates": sj.assessment_stream_pass_rates,
+    "assessment_merge": sj.assessment_merge,
+    "span_ingest": sj.span_ingest,
+    "span_stream_minute_stats": sj.span_stream_minute_stats,
+    "stream_message_chunks": sj.stream_message_chunks,
+    "earnings_index_sync": sj.earnings_index_sync,
+})

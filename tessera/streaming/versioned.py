@@ -1,0 +1,56 @@
+"""Versioned tables on any Hadoop file system, for idempotent incremental jobs.
+
+A table is a folder of versions ``v=<n>``; a version counts once its
+``_SUCCESS`` marker exists. A batch with id ``k`` writes version ``k`` from the
+newest committed version below ``k``, so replaying batch ``k`` rewrites the same
+version from the same input and changes nothing, and the path being read is
+never the path being written.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def path(self, version: int) -> str:
+        return f"{self.base}/v={version}"
+
+    def versions(self) -> list[int]:
+        fs, p = _fs(self.spark, self.base)
+        if not fs.exists(p):
+            return []
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("v=") and path_exists(self.spark, f"{self.base}/{name}/_SUCCESS"):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def latest(self, below: int | None = None) -> int | None:
+        vs = [v for v in self.versions() if below is None or v < below]
+        return vs[-1] if vs else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        version = self.latest() if version is None else version
+        if version is None:
+            return None
+        return self.spark.read.parquet(self.path(version))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(version))
