@@ -206,15 +206,15 @@ def regulatory_compliance(question: F.Column, response: F.Column) -> tuple[F.Col
     return passed, why
 
 
-def _unavailable(response: F.Column) -> F.Column:
+def unavailable(response: F.Column) -> F.Column:
     return _contains_any(F.lower(response), UNAVAILABLE_TERMS)
 
 
 def data_quality(response: F.Column, known_ticker: F.Column) -> tuple[F.Column, F.Column]:
     has_number = response.rlike(r"[0-9]")
-    passed = (known_ticker & has_number) | _unavailable(response)
+    passed = (known_ticker & has_number) | unavailable(response)
     why = (F.when(known_ticker & has_number, "Gives known tickers and figures.")
-           .when(_unavailable(response), "States plainly that data is unavailable.")
+           .when(unavailable(response), "States plainly that data is unavailable.")
            .otherwise("No known ticker with figures, and no unavailability statement."))
     return passed, why
 
@@ -227,7 +227,7 @@ def completeness(question: F.Column, response: F.Column, known_ticker: F.Column
     has_number = response.rlike(r"[0-9]")
     key_facts = (F.when(portfolio, known_ticker).when(figures, has_number)
                  .otherwise(~is_blank(response)))
-    passed = key_facts | _unavailable(response)
+    passed = key_facts | unavailable(response)
     why = F.when(passed, "Gives the key facts for the question, or says they are unavailable.") \
         .otherwise("Key facts for this kind of question are missing.")
     return passed, why

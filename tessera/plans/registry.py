@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from tessera.plans import assistant_jobs as aj
 from tessera.plans import evaluation_jobs as ej
+from tessera.plans import model_jobs as mj
 from tessera.plans import portfolio_jobs as pj
+from tessera.plans import retrieval_jobs as vj
 from tessera.plans import review_jobs as rj
+from tessera.plans import source_jobs as oj
+from tessera.plans import sql_functions as qf
+from tessera.plans import streaming_jobs as sj
 from tessera.plans import trace_jobs as tj
 
 JOBS = {
@@ -74,9 +79,6 @@ JOBS = {
     "reviewer_consensus": rj.reviewer_consensus,
 }
 
-from tessera.plans import retrieval_jobs as vj  # noqa: E402
-from tessera.plans import streaming_jobs as sj  # noqa: E402
-
 JOBS.update({
     "earnings_index_build": vj.earnings_index_build,
     "earnings_search": vj.earnings_search,
@@ -90,3 +92,11 @@ JOBS.update({
     "stream_message_chunks": sj.stream_message_chunks,
     "earnings_index_sync": sj.earnings_index_sync,
 })
+
+JOBS.update({
+    "sql_table_functions": qf.sql_table_functions,
+    "load_portfolio_tables": oj.load_portfolio_tables,
+    "table_export_csv": oj.table_export_csv,
+    "tool_intent_model": mj.tool_intent_model,
+    "judge_alignment_model": mj.judge_alignment_model,
+})

@@ -52,20 +52,26 @@ PORTFOLIO_TABLES = ["holdings", "market_quotes", "earnings_reports"]
 
 
 def load_typed_tables(spark: SparkSession, root: str, target_schema: str,
-                      names: list[str] | None = None) -> DataFrame:
+                      names: list[str] | None = None, location: str | None = None) -> DataFrame:
     """Replace typed catalog tables ``target_schema.<name>`` with the raw tables.
 
     Creates the schema when absent, overwrites each table with every input row
     as it is (nothing cleaned or dropped), then counts each written table.
+    Tables are stored at ``location/<name>`` (default: a folder named after
+    the schema in the warehouse), so a rerun from a new session replaces the
+    same files instead of failing on an existing managed location.
     """
     names = names or PORTFOLIO_TABLES
+    location = (location or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+                + f"/{target_schema}_tables")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{target_schema}`")
     counts = []
     for name in names:
         df = read_table(spark, root, name)
         typed = df.select([F.col(f.name).cast(f.dataType) for f in spark.createDataFrame(
             [], SCHEMAS[name]).schema.fields])
-        typed.write.mode("overwrite").format("parquet").saveAsTable(f"`{target_schema}`.`{name}`")
+        (typed.write.mode("overwrite").format("parquet").option("path", f"{location}/{name}")
+         .saveAsTable(f"`{target_schema}`.`{name}`"))
         counts.append(spark.table(f"`{target_schema}`.`{name}`")
                       .agg(F.count(F.lit(1)).alias("cnt"))
                       .select(F.lit(name).alias("table_name"), "cnt"))
