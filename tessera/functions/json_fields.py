@@ -13,7 +13,11 @@ def json_string_field(text: Column | str, field: str) -> Column:
     null, so a malformed tool argument requests nothing.
     """
     col = F.col(text) if isinstance(text, str) else text
-    v = F.try_parse_json(col)
+    return variant_string_field(F.try_parse_json(col), field)
+
+
+def variant_string_field(v: Column, field: str) -> Column:
+    """As :func:`json_string_field`, for JSON already parsed with ``try_parse_json``."""
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     field_type = F.schema_of_variant(F.variant_get(v, "$." + field, "variant"))
     value = F.variant_get(v, "$." + field, "string")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.json_fields import json_string_field
+from tessera.functions.json_fields import variant_string_field
 from tessera.operators import conversations as conv
 from tessera.operators import portfolio as pf
 from tessera.operators import retrieval as rt
@@ -27,13 +27,20 @@ def distinct_calls(messages: DataFrame) -> DataFrame:
         F.min(F.struct("turn", "msg_id", "pos", "name", "arguments")).alias("_c"))
     c = first.select("conv_id", "call_id", F.col("_c.name").alias("name"),
                      F.col("_c.arguments").alias("arguments"))
+    return keyed_calls(c)
+
+
+def keyed_calls(c: DataFrame) -> DataFrame:
+    """Add the tool's lookup ``key`` and a ``status`` to calls with ``name`` and ``arguments``."""
     name = F.col("name")
+    parsed = c.withColumn("_v", F.try_parse_json("arguments"))
     key = F.lit(None).cast("string")
     for tool, field in conv.TOOL_KEYS.items():
-        key = F.when(name == tool, json_string_field(F.col("arguments"), field)).otherwise(key)
+        key = F.when(name == tool, variant_string_field(F.col("_v"), field)).otherwise(key)
+    keyed = parsed.withColumn("key", key).drop("_v")
     status = (F.when(~F.coalesce(name.isin(list(conv.TOOL_KEYS)), F.lit(False)), "unknown_tool")
-              .when(key.isNull(), "bad_arguments").otherwise("ok"))
-    return c.select("conv_id", "call_id", "name", key.alias("key"), status.alias("status"))
+              .when(F.col("key").isNull(), "bad_arguments").otherwise("ok"))
+    return keyed.withColumn("status", status)
 
 
 def _answers(rows: DataFrame, key: str, tool: str) -> DataFrame:
@@ -47,7 +54,17 @@ def _answers(rows: DataFrame, key: str, tool: str) -> DataFrame:
 def answer_tool_calls(messages: DataFrame, holdings: DataFrame, quotes: DataFrame,
                       reports: DataFrame) -> DataFrame:
     """One result per recorded call: status, row count and a JSON array of result rows."""
-    calls = distinct_calls(messages)
+    answered = answer_calls(distinct_calls(messages), holdings, quotes, reports)
+    return answered.select("conv_id", "call_id", "name", "status", "n_rows", "result")
+
+
+def answer_calls(calls: DataFrame, holdings: DataFrame, quotes: DataFrame,
+                 reports: DataFrame) -> DataFrame:
+    """Answer keyed calls (see :func:`keyed_calls`); adds ``n_rows`` and ``result``.
+
+    Each tool runs once over the distinct keys asked of it, and answers are
+    joined back to the calls on (tool, key).
+    """
     ok = calls.where(F.col("status") == "ok")
 
     def keys_of(tool: str, alias: str) -> DataFrame:
@@ -74,8 +91,9 @@ def answer_tool_calls(messages: DataFrame, holdings: DataFrame, quotes: DataFram
     answers = portfolio.unionByName(market).unionByName(risk).unionByName(search)
     joined = calls.join(answers, ["name", "key"], "left")
     is_ok = F.col("status") == "ok"
+    passthrough = [c for c in calls.columns if c not in ("n_rows", "result")]
     return joined.select(
-        "conv_id", "call_id", "name", "status",
+        *passthrough,
         F.when(is_ok, F.coalesce("n_rows", F.lit(0))).cast("int").alias("n_rows"),
         F.when(is_ok, F.coalesce("result", F.lit("[]"))).alias("result"))
 

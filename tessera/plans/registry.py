@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tessera.plans import agent_jobs as gj
 from tessera.plans import assistant_jobs as aj
 from tessera.plans import evaluation_jobs as ej
 from tessera.plans import model_jobs as mj
@@ -100,3 +101,9 @@ JOBS.update({
     "tool_intent_model": mj.tool_intent_model,
     "judge_alignment_model": mj.judge_alignment_model,
 })
+
+JOBS.update({
+    "agent_loop": gj.agent_loop,
+    "batch_predict": gj.batch_predict,
+    "guideline_judge": gj.guideline_judge_job,
+})
