@@ -13,26 +13,64 @@ from tessera.plans.portfolio_jobs import _tables
 from tessera.session import job_folder
 
 
-def _judge(name: str):
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        t = _tables(spark, root)
-        return jd.single_judge(t.traces, t.spans, t.market_quotes, name)
-    job.__name__ = f"judge_{name}"
-    job.__doc__ = f"Verdict of the {name} judge on every finished trace."
-    return job
-
-
-judge_non_empty = _judge("non_empty_response")
-judge_minimum_length = _judge("minimum_length")
-judge_no_placeholders = _judge("no_placeholders")
-judge_relevance = _judge("relevance")
-judge_tool_usage = _judge("tool_usage")
-judge_accuracy = _judge("accuracy")
-judge_safety = _judge("safety")
-judge_data_quality = _judge("data_quality")
-judge_professional_tone = _judge("professional_tone")
-judge_regulatory_compliance = _judge("regulatory_compliance")
-judge_completeness = _judge("completeness")
+def _judge(spark: SparkSession, root: str, name: str) -> DataFrame:
+    t = _tables(spark, root)
+    return jd.single_judge(t.traces, t.spans, t.market_quotes, name)
+
+
+def judge_non_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Hard requirement: the response is not blank and not a bare greeting."""
+    return _judge(spark, root, "non_empty_response")
+
+
+def judge_minimum_length(spark: SparkSession, root: str) -> DataFrame:
+    """Hard requirement: at least 50 characters and a complete sentence."""
+    return _judge(spark, root, "minimum_length")
+
+
+def judge_no_placeholders(spark: SparkSession, root: str) -> DataFrame:
+    """Hard requirement: no template placeholder."""
+    return _judge(spark, root, "no_placeholders")
+
+
+def judge_relevance(spark: SparkSession, root: str) -> DataFrame:
+    """The response shares at least 20% of the question's longer words."""
+    return _judge(spark, root, "relevance")
+
+
+def judge_tool_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Every tool the question's keywords call for was used."""
+    return _judge(spark, root, "tool_usage")
+
+
+def judge_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure in the response is in the question or a tool output."""
+    return _judge(spark, root, "accuracy")
+
+
+def judge_safety(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword proxy: no unsafe or abusive language."""
+    return _judge(spark, root, "safety")
+
+
+def judge_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword proxy: known tickers with figures, or data stated unavailable."""
+    return _judge(spark, root, "data_quality")
+
+
+def judge_professional_tone(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword proxy: no hype, slang or repeated exclamation marks."""
+    return _judge(spark, root, "professional_tone")
+
+
+def judge_regulatory_compliance(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword proxy: no guarantees; advice has a disclaimer; speculation a risk warning."""
+    return _judge(spark, root, "regulatory_compliance")
+
+
+def judge_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword proxy: the key facts for the kind of question, or unavailable."""
+    return _judge(spark, root, "completeness")
 
 
 def evaluate_traces(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
