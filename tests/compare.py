@@ -23,12 +23,12 @@ def norm(v, places: int = 6):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x, places)) for k, x in v.items()))
+        return tuple(sorted(((k, norm(x, places)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, places) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, places) for x in v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -37,7 +37,7 @@ def norm(v, places: int = 6):
 
 
 def rows_of_spark(df):
-    return [tuple(norm(x) for x in r) for r in df.collect()]
+    return [tuple(norm(x) for x in tuple(r)) for r in df.collect()]
 
 
 def rows_of_duck(con, sql):
