@@ -121,30 +121,31 @@ def cosine_search(questions: DataFrame, qkey: str, qtext: str, docs: DataFrame,
 
 def approx_cosine_search(questions: DataFrame, qkey: str, qtext: str, docs: DataFrame,
                          dtext: str = "indexed_doc", k: int = 2,
-                         max_doc_share: float = 0.2) -> DataFrame:
-    """Approximate top-``k`` search that skips very common tokens when finding candidates.
-
-    A token found in more than ``max_doc_share`` of the reports does not make a
-    question-report pair a candidate (those postings are what make the exact
-    join quadratic), but it still counts in the score: every candidate's score
-    is the exact cosine over all shared tokens.
+                         postings_per_token: int = 100) -> DataFrame:
+    """Approximate top-``k`` search over truncated, impact-ordered postings.
+
+    Each token keeps only the ``postings_per_token`` reports where it weighs
+    most (count / vector length), so a very common token contributes a bounded
+    number of candidates instead of every report. Candidates are the reports
+    reached through any of the question's tokens; each candidate's score is
+    then the exact cosine over all shared tokens. The per-token limit is a
+    window filter Spark applies before the shuffle as well as after it.
     """
     q_post = token_counts(questions, qkey, qtext)
     d_post = token_counts(docs, "doc_id", dtext)
-    n_docs = docs.select("doc_id").distinct().agg(F.count(F.lit(1)).alias("_n"))
-    df = d_post.groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
-    rare = (df.withColumn("_k", F.lit(1))
-            .join(F.broadcast(n_docs.withColumn("_k", F.lit(1))), "_k")
-            .where(F.col("_df") <= F.greatest(F.lit(1.0), F.col("_n") * max_doc_share))
-            .select("token"))
-    candidates = (q_post.join(rare, "token").select(qkey, "token")
-                  .join(d_post.select("doc_id", "token"), "token")
+    d_norm = _norms(d_post, "doc_id").withColumnRenamed("n2", "dn2")
+    impact = d_post.join(d_norm, "doc_id").withColumn(
+        "_w", F.col("tf") / F.sqrt(F.col("dn2").cast("double")))
+    w = Window.partitionBy("token").orderBy(F.col("_w").desc(), F.col("doc_id"))
+    top_postings = (impact.withColumn("_r", F.row_number().over(w))
+                    .where(F.col("_r") <= postings_per_token).select("token", "doc_id"))
+    candidates = (q_post.select(qkey, "token").join(top_postings, "token")
                   .select(qkey, "doc_id").distinct())
     dots = (candidates.join(q_post, qkey)
             .join(d_post.withColumnRenamed("tf", "dtf"), ["doc_id", "token"])
             .groupBy(qkey, "doc_id").agg(F.sum(F.col("tf") * F.col("dtf")).alias("dot")))
     scored = (dots.join(_norms(q_post, qkey).withColumnRenamed("n2", "qn2"), qkey)
-              .join(_norms(d_post, "doc_id").withColumnRenamed("n2", "dn2"), "doc_id")
+              .join(d_norm, "doc_id")
               .select(qkey, "doc_id",
                       (F.col("dot") / F.sqrt(F.col("qn2").cast("double") *
                                              F.col("dn2").cast("double"))).alias("score")))

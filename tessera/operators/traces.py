@@ -164,80 +164,71 @@ def latency_percentiles(spans: DataFrame, accuracy: int = 10000) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Loosely typed request fields -> display question
 
-
-def _vtype(v: F.Column) -> F.Column:
-    return F.schema_of_variant(v)
+_NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 
 def _v_empty(v: F.Column) -> F.Column:
     """Python-style falsiness of a JSON value: null, '', [], {}, false or 0."""
-    t = _vtype(v)
-    as_str = F.try_variant_get(v, "$", "string")
-    as_num = F.try_variant_get(v, "$", "double")
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    obj_empty = t.startswith("OBJECT") & (F.to_json(v) == "{}")
+    t = F.schema_of_variant(v)
+    numeric = F.lit(False)
+    for name in _NUMERIC_TYPES:
+        numeric = numeric | t.startswith(name)
     return (v.isNull() | (t == "NULL")
-            | ((t == "STRING") & (as_str == ""))
-            | (t.startswith("ARRAY") & (F.size(arr) == 0))
-            | obj_empty
+            | ((t == "STRING") & (F.try_variant_get(v, "$", "string") == ""))
+            | (t.startswith("ARRAY") & (F.size(F.try_variant_get(v, "$", "array<variant>")) == 0))
+            | (t.startswith("OBJECT") & (F.to_json(v) == "{}"))
             | ((t == "BOOLEAN") & (F.to_json(v) == "false"))
-            | ((t.startswith("BIGINT") | t.startswith("INT") | t.startswith("DOUBLE")
-                | t.startswith("DECIMAL") | t.startswith("FLOAT") | t.startswith("SMALLINT")
-                | t.startswith("TINYINT")) & (as_num == 0)))
-
-
-def _v_text(v: F.Column) -> F.Column:
-    """A JSON value as text: strings as themselves, anything else as compact JSON."""
-    return F.when(_vtype(v) == "STRING", F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
-
+            | (numeric & (F.try_variant_get(v, "$", "double") == 0)))
 
-def _first_non_empty(v: F.Column, fields: list[str]) -> F.Column:
-    out = None
-    for field in fields:
-        fv = F.try_variant_get(v, "$." + field, "variant")
-        val = F.when(~_v_empty(fv), _v_text(fv))
-        out = val if out is None else F.coalesce(out, val)
-    return out
 
+def _field_text(v: F.Column, raw: F.Column, path: str) -> F.Column:
+    """The value at ``path`` as text when not empty: strings as themselves, other
+    values as compact JSON in their original key order."""
+    fv = F.try_variant_get(v, path, "variant")
+    text = F.when(F.schema_of_variant(fv) == "STRING", F.try_variant_get(fv, "$", "string")) \
+        .otherwise(F.get_json_object(raw, path))
+    return F.when(~_v_empty(fv), text)
 
-def _step(text: F.Column, fields: list[str]) -> F.Column:
-    v = F.try_parse_json(text)
-    is_obj = F.coalesce(_vtype(v).startswith("OBJECT"), F.lit(False))
-    raw = F.when(text != "", text)
-    return F.when(is_obj, _first_non_empty(v, fields)).otherwise(raw)
 
+def _is_object(v: F.Column) -> F.Column:
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
-def display_question(trace_id: F.Column, inputs: F.Column, request: F.Column,
-                     request_metadata: F.Column) -> tuple[F.Column, F.Column]:
-    """Return ``(full, shown)``: the question before the cut (null on fallback) and the display text.
 
-    Order: ``inputs`` (query, question, messages), then ``request`` (query,
-    question), then the first element of a non-empty ``request_metadata`` list
-    (its query when the key exists, else its question). Empty or ``N/A`` falls
-    back to ``Trace `` plus the first 8 characters of the id; anything else is
-    cut to 80 characters.
+def trace_questions(traces: DataFrame) -> DataFrame:
+    """``trace_id, question, query``: the question before the cut (null on fallback) and its display form.
+
+    Order: ``inputs`` (query, question, messages; plain text as itself), then
+    ``request`` (query, question), then the first element of a non-empty
+    ``request_metadata`` list (its query when the key exists, else its
+    question). Empty or ``N/A`` falls back to ``Trace `` plus the first 8
+    characters of the id; anything else is cut to 80 characters. Each field
+    is parsed once into a variant column before the rules run.
     """
-    step1 = _step(inputs, ["query", "question", "messages"])
-    step2 = _step(request, ["query", "question"])
-    meta = F.try_parse_json(request_metadata)
-    first = F.try_variant_get(meta, "$[0]", "variant")
-    first_is_obj = F.coalesce(_vtype(meta).startswith("ARRAY") & _vtype(first).startswith("OBJECT"),
-                              F.lit(False))
-    q = F.try_variant_get(first, "$.query", "variant")
-    chosen = F.when(q.isNotNull(), q).otherwise(F.try_variant_get(first, "$.question", "variant"))
-    step3 = F.when(first_is_obj & ~_v_empty(chosen), _v_text(chosen))
-    value = F.coalesce(step1, step2, step3)
+    parsed = traces.select(
+        "trace_id", "inputs", "request", "request_metadata",
+        F.try_parse_json("inputs").alias("_vi"), F.try_parse_json("request").alias("_vr"),
+        F.try_parse_json("request_metadata").alias("_vm"))
+    vi, vr, vm = F.col("_vi"), F.col("_vr"), F.col("_vm")
+    step1 = F.when(_is_object(vi), F.coalesce(*[_field_text(vi, F.col("inputs"), "$." + f)
+                                               for f in ("query", "question", "messages")])) \
+        .otherwise(F.when(F.col("inputs") != "", F.col("inputs")))
+    step2 = F.when(_is_object(vr), F.coalesce(*[_field_text(vr, F.col("request"), "$." + f)
+                                               for f in ("query", "question")])) \
+        .otherwise(F.when(F.col("request") != "", F.col("request")))
+    first = F.try_variant_get(vm, "$[0]", "variant")
+    meta_ok = F.coalesce(F.schema_of_variant(vm).startswith("ARRAY")
+                         & F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
+    has_query = F.try_variant_get(first, "$.query", "variant").isNotNull()
+    step3 = F.when(meta_ok, F.when(has_query, _field_text(vm, F.col("request_metadata"), "$[0].query"))
+                   .otherwise(_field_text(vm, F.col("request_metadata"), "$[0].question")))
+    steps = parsed.select("trace_id", step1.alias("_s1"), step2.alias("_s2"), "_vm",
+                          "request_metadata")
+    steps = steps.select("trace_id", F.coalesce("_s1", "_s2", step3).alias("_value"))
+    value = F.col("_value")
     full = F.when(value.isNotNull() & (value != "N/A"), value)
     shown = F.coalesce(F.substring(full, 1, 80),
-                       F.concat(F.lit("Trace "), F.substring(trace_id, 1, 8)))
-    return full, shown
-
-
-def trace_questions(traces: DataFrame) -> DataFrame:
-    """``trace_id, question, query``: the full question (null on fallback) and its display form."""
-    full, shown = display_question(F.col("trace_id"), F.col("inputs"), F.col("request"),
-                                   F.col("request_metadata"))
-    return traces.select("trace_id", full.alias("question"), shown.alias("query"))
+                       F.concat(F.lit("Trace "), F.substring("trace_id", 1, 8)))
+    return steps.select("trace_id", full.alias("question"), shown.alias("query"))
 
 
 def answer_preview(traces: DataFrame, n: int = 200) -> DataFrame:
