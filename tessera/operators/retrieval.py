@@ -21,18 +21,24 @@ from tessera.functions.columns import tokens
 EMBED_DIM = 256
 
 
-@F.pandas_udf(ArrayType(FloatType()))
-def _bucket_vector(buckets: pd.Series) -> pd.Series:
-    """Unit-length histogram of hashed token buckets (feature hashing)."""
-    out = []
-    for b in buckets:
-        if b is None or len(b) == 0:
-            out.append(None)
-            continue
-        v = np.bincount(np.asarray(b, dtype=np.int64), minlength=EMBED_DIM).astype(np.float64)
-        v /= np.sqrt((v * v).sum())
-        out.append(v.astype(np.float32))
-    return pd.Series(out)
+def _bucket_vector_udf(dim: int):
+    """Pandas UDF: unit-length histogram of hashed token buckets (feature hashing).
+
+    Built in a factory so the function and its constants travel to the Python
+    workers by value; workers need numpy and pandas, not this package.
+    """
+    @F.pandas_udf(ArrayType(FloatType()))
+    def bucket_vector(buckets: pd.Series) -> pd.Series:
+        out = []
+        for b in buckets:
+            if b is None or len(b) == 0:
+                out.append(None)
+                continue
+            v = np.bincount(np.asarray(b, dtype=np.int64), minlength=dim).astype(np.float64)
+            v /= np.sqrt((v * v).sum())
+            out.append(v.astype(np.float32))
+        return pd.Series(out)
+    return bucket_vector
 
 
 def embed_text(df: DataFrame, text_col: str, out_col: str = "embedding") -> DataFrame:
@@ -44,7 +50,7 @@ def embed_text(df: DataFrame, text_col: str, out_col: str = "embedding") -> Data
     """
     buckets = F.transform(tokens(F.col(text_col)),
                           lambda t: F.pmod(F.xxhash64(t), F.lit(EMBED_DIM)).cast("int"))
-    return df.withColumn(out_col, _bucket_vector(buckets))
+    return df.withColumn(out_col, _bucket_vector_udf(EMBED_DIM)(buckets))
 
 
 INDEX_COLUMNS = ["doc_id", "ticker", "company", "report_date", "embedding"]
@@ -160,41 +166,50 @@ BANDS = 20
 ROWS_PER_BAND = 5
 
 
-def _shingles(text: F.Column) -> F.Column:
-    t = tokens(text)
+def _shingles(token_col: str) -> F.Column:
+    """Distinct runs of ``SHINGLE`` consecutive tokens of an already tokenized column.
+
+    The tokens must be a column, not an expression: the lambda reads them once
+    per position, and an expression there would re-tokenize the whole text
+    every time.
+    """
+    t = F.col(token_col)
     return F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.size(t) - SHINGLE + 1),
         lambda i: F.concat_ws(" ", F.slice(t, i, SHINGLE))))
 
 
-_SEEDS = np.random.default_rng(20240101).integers(
-    0, np.iinfo(np.int64).max, BANDS * ROWS_PER_BAND, dtype=np.int64).astype(np.uint64)
-_BAND_SEEDS = np.random.default_rng(20240102).integers(
-    0, np.iinfo(np.int64).max, ROWS_PER_BAND, dtype=np.int64).astype(np.uint64)
-
-
-def _mix(z: np.ndarray) -> np.ndarray:
-    """splitmix64 finalizer: a fast, well-spread 64-bit hash (wrapping arithmetic)."""
-    with np.errstate(over="ignore"):
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return z ^ (z >> np.uint64(31))
+def _band_keys_udf(bands: int, rows: int):
+    """Pandas UDF: MinHash signature of 64-bit shingle hashes, folded to one key per band.
 
+    Hash functions are splitmix64 finalizers of the hash xor a fixed random
+    seed; everything the UDF needs is captured here and shipped by value.
+    """
+    seeds = np.random.default_rng(20240101).integers(
+        0, np.iinfo(np.int64).max, bands * rows, dtype=np.int64).astype(np.uint64)
+    band_seeds = np.random.default_rng(20240102).integers(
+        0, np.iinfo(np.int64).max, rows, dtype=np.int64).astype(np.uint64)
 
-@F.pandas_udf(ArrayType(LongType()))
-def _band_keys(hashes: pd.Series) -> pd.Series:
-    """MinHash signature of a set of 64-bit shingle hashes, folded into one key per band."""
-    out = []
-    for h in hashes:
-        if h is None or len(h) == 0:
-            out.append(None)
-            continue
-        x = np.asarray(h, dtype=np.int64).astype(np.uint64)
-        sig = _mix(x[None, :] ^ _SEEDS[:, None]).min(axis=1).reshape(BANDS, ROWS_PER_BAND)
+    def mix(z):
         with np.errstate(over="ignore"):
-            keys = _mix((sig * _BAND_SEEDS[None, :]).sum(axis=1, dtype=np.uint64))
-        out.append(keys.astype(np.int64))
-    return pd.Series(out)
+            z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+            z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+            return z ^ (z >> np.uint64(31))
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def band_keys(hashes: pd.Series) -> pd.Series:
+        out = []
+        for h in hashes:
+            if h is None or len(h) == 0:
+                out.append(None)
+                continue
+            x = np.asarray(h, dtype=np.int64).astype(np.uint64)
+            sig = mix(x[None, :] ^ seeds[:, None]).min(axis=1).reshape(bands, rows)
+            with np.errstate(over="ignore"):
+                keys = mix((sig * band_seeds[None, :]).sum(axis=1, dtype=np.uint64))
+            out.append(keys.astype(np.int64))
+        return pd.Series(out)
+    return band_keys
 
 
 def near_duplicates(reports: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -208,12 +223,16 @@ def near_duplicates(reports: DataFrame, threshold: float = 0.7) -> DataFrame:
     """
     texts = (reports.select("doc_id", "indexed_doc").distinct()
              .where(F.size(tokens(F.col("indexed_doc"))) >= SHINGLE)
-             .withColumn("unit", F.sha2(F.col("indexed_doc"), 256)))
+             .select("doc_id", F.sha2(F.col("indexed_doc"), 256).alias("unit"), "indexed_doc")
+             .checkpoint())
     units = (texts.groupBy("unit").agg(F.first("indexed_doc").alias("indexed_doc"))
-             .withColumn("sh", F.array_distinct(F.transform(_shingles(F.col("indexed_doc")),
-                                                            lambda s: F.xxhash64(s))))
-             .drop("indexed_doc").checkpoint())
-    bands = units.select("unit", F.posexplode(_band_keys("sh")).alias("band", "bucket"))
+             .withColumn("_tok", tokens(F.col("indexed_doc")))
+             .withColumn("_sh", _shingles("_tok"))
+             .select("unit", F.array_distinct(F.transform("_sh", lambda s: F.xxhash64(s)))
+                     .alias("sh"))
+             .checkpoint())
+    band_keys = _band_keys_udf(BANDS, ROWS_PER_BAND)
+    bands = units.select("unit", F.posexplode(band_keys("sh")).alias("band", "bucket"))
     b2 = bands.select(F.col("unit").alias("unit_b"), "band", "bucket")
     cand = (bands.join(b2, ["band", "bucket"]).where(F.col("unit") < F.col("unit_b"))
             .select(F.col("unit").alias("unit_a"), "unit_b").distinct())
