@@ -98,6 +98,7 @@ JOBS.update({
     "sql_table_functions": qf.sql_table_functions,
     "load_portfolio_tables": oj.load_portfolio_tables,
     "table_export_csv": oj.table_export_csv,
+    "table_row_counts": oj.table_row_counts,
     "tool_intent_model": mj.tool_intent_model,
     "judge_alignment_model": mj.judge_alignment_model,
 })

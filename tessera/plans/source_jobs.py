@@ -24,3 +24,10 @@ def table_export_csv(spark: SparkSession, root: str, out: str | None = None) ->
     t = _tables(spark, root)
     out = out or job_folder(spark, "table_export_csv", fresh=False) + "/earnings_reports_csv"
     return files.export_and_read_back(spark, t.earnings_reports, out, SCHEMAS["earnings_reports"])
+
+
+def table_row_counts(spark: SparkSession, root: str,
+                     target_schema: str = TARGET_SCHEMA) -> DataFrame:
+    """Load the typed portfolio tables, then count the rows of every table in the schema."""
+    load_portfolio_tables(spark, root, target_schema).collect()
+    return files.table_row_counts(spark, target_schema)
