@@ -114,7 +114,7 @@ def _merge_days(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     those partitions are overwritten, so no partition is read while written.
     """
     rows = rows.withColumn("day", utc_day(F.col("start_ms")))
-    if path_exists(spark, f"{path}/_SUCCESS"):
+    if path_exists(spark, path):
         days = rows.select("day").distinct()
         stored = spark.read.parquet(path).join(F.broadcast(days), "day", "left_semi")
         rows = stored.unionByName(rows.select(*stored.columns))
