@@ -288,24 +288,47 @@ def evaluate(traces: DataFrame, spans: DataFrame, quotes: DataFrame) -> DataFram
 
 def single_judge(traces: DataFrame, spans: DataFrame | None, quotes: DataFrame | None,
                  name: str) -> DataFrame:
-    """Verdicts of one judge: trace_id, passed, rationale."""
+    """Verdicts of one judge: trace_id, passed, rationale.
+
+    Only the inputs that judge needs are joined: tool sequences for tool usage,
+    tool-output figures for accuracy, quoted tickers for data quality and
+    completeness; the rest are column expressions over the traces alone.
+    """
     rows = eval_rows(traces)
     q, r = F.col("question"), F.col("response")
-    simple = {
-        "non_empty_response": lambda: non_empty(r),
-        "minimum_length": lambda: minimum_length(r),
-        "no_placeholders": lambda: no_placeholders(r),
-        "relevance": lambda: relevance(q, r),
-        "safety": lambda: safety(r),
-        "professional_tone": lambda: professional_tone(r),
-        "regulatory_compliance": lambda: regulatory_compliance(q, r),
-    }
-    if name in simple:
-        p, w = simple[name]()
-        return rows.select("trace_id", F.coalesce(p, F.lit(False)).alias("passed"),
-                           w.alias("rationale"))
-    verdicts = evaluate(traces, spans, quotes)
-    return verdicts.where(F.col("name") == name).select("trace_id", "passed", "rationale")
+    if name == "tool_usage":
+        called = trace_tool_sequence(spans).select(
+            "trace_id", F.array_distinct("tools").alias("called"))
+        rows = rows.join(called, "trace_id", "left")
+        verdict = tool_usage(q, F.col("called"))
+    elif name == "accuracy":
+        rows = rows.join(accuracy_verdicts(rows, spans), "trace_id", "left")
+        ok = F.coalesce(F.col("n_unbacked"), F.lit(0)) == 0
+        verdict = (ok, F.when(ok, F.format_string(
+            "All %d figures appear in the question or tool output.",
+            F.coalesce(F.col("n_numbers"), F.lit(0)))).otherwise(
+            F.concat(F.lit("Figures not backed by the question or tool output: "),
+                     F.col("unbacked"))))
+    elif name in ("data_quality", "completeness"):
+        rows = (rows.join(known_ticker_flags(rows, quotes), "trace_id", "left")
+                .withColumn("known_ticker", F.coalesce("known_ticker", F.lit(False))))
+        verdict = (data_quality(r, F.col("known_ticker")) if name == "data_quality"
+                   else completeness(q, r, F.col("known_ticker")))
+    else:
+        simple = {
+            "non_empty_response": lambda: non_empty(r),
+            "minimum_length": lambda: minimum_length(r),
+            "no_placeholders": lambda: no_placeholders(r),
+            "relevance": lambda: relevance(q, r),
+            "safety": lambda: safety(r),
+            "professional_tone": lambda: professional_tone(r),
+            "regulatory_compliance": lambda: regulatory_compliance(q, r),
+        }
+        verdict = simple[name]()
+    passed, why = verdict
+    return rows.select("trace_id", F.coalesce(passed, F.lit(False)).alias("passed"),
+                       F.coalesce(F.nullif(why, F.lit("")), F.lit("No rationale."))
+                       .alias("rationale"))
 
 
 # ---------------------------------------------------------------------------

@@ -78,10 +78,17 @@ def build_index(reports: DataFrame) -> DataFrame:
     return embed_text(rows, "indexed_doc").select(*INDEX_COLUMNS)
 
 
-def token_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
-    """``(key, token, tf)`` postings of a text column (partial aggregation map-side)."""
-    return (df.select(key, F.explode(tokens(F.col(text_col))).alias("token"))
-            .groupBy(key, "token").agg(F.count(F.lit(1)).alias("tf")))
+def token_counts(df: DataFrame, key: str, text_col: str, by_key: bool = False) -> DataFrame:
+    """``(key, token, tf)`` postings of a text column (partial aggregation map-side).
+
+    With ``by_key`` the rows are first hash-partitioned by ``key`` alone, so the
+    postings of one text stay in one partition and every later aggregate or
+    join keyed by it runs without another shuffle.
+    """
+    exploded = df.select(key, F.explode(tokens(F.col(text_col))).alias("token"))
+    if by_key:
+        exploded = exploded.repartition(key)
+    return exploded.groupBy(key, "token").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def _norms(postings: DataFrame, key: str) -> DataFrame:
@@ -111,9 +118,17 @@ def _with_zero_fill(questions: DataFrame, positive: DataFrame, docs: DataFrame,
 
 def cosine_search(questions: DataFrame, qkey: str, qtext: str, docs: DataFrame,
                   dtext: str = "indexed_doc", k: int = 2) -> DataFrame:
-    """Exact top-``k`` reports per question by token-count cosine; ties to smaller doc_id."""
+    """Exact top-``k`` reports per question by token-count cosine; ties to smaller doc_id.
+
+    Report postings are partitioned by ``doc_id``. When the question postings
+    are small enough to broadcast (Catalyst decides from their size), the token
+    join runs map-side, each (question, report) dot product is completed in
+    the report's own partition, and only a per-partition top-``k`` per
+    question is shuffled, so a very common token never concentrates all its
+    pairs in one task.
+    """
     q_post = token_counts(questions, qkey, qtext)
-    d_post = token_counts(docs, "doc_id", dtext)
+    d_post = token_counts(docs, "doc_id", dtext, by_key=True)
     dots = (q_post.join(d_post.withColumnRenamed("tf", "dtf"), "token")
             .groupBy(qkey, "doc_id").agg(F.sum(F.col("tf") * F.col("dtf")).alias("dot")))
     scored = (dots.join(_norms(q_post, qkey).withColumnRenamed("n2", "qn2"), qkey)
@@ -138,7 +153,7 @@ def approx_cosine_search(questions: DataFrame, qkey: str, qtext: str, docs: Data
     window filter Spark applies before the shuffle as well as after it.
     """
     q_post = token_counts(questions, qkey, qtext)
-    d_post = token_counts(docs, "doc_id", dtext)
+    d_post = token_counts(docs, "doc_id", dtext, by_key=True)
     d_norm = _norms(d_post, "doc_id").withColumnRenamed("n2", "dn2")
     impact = d_post.join(d_norm, "doc_id").withColumn(
         "_w", F.col("tf") / F.sqrt(F.col("dn2").cast("double")))
