@@ -133,25 +133,40 @@ def tool_usage(question: F.Column, called: F.Column) -> tuple[F.Column, F.Column
     return passed, why
 
 
+def raw_numbers(text: F.Column) -> F.Column:
+    """Figures of a text as written (digit runs, comma groups, one decimal part)."""
+    return F.coalesce(F.regexp_extract_all(text, F.lit(NUMBER), F.lit(0)),
+                      F.array().cast("array<string>"))
+
+
+def canonical_number(n: F.Column) -> F.Column:
+    """A figure as a canonical decimal string: commas dropped, leading and trailing zeros trimmed."""
+    plain = F.regexp_replace(n, ",", "")
+    whole = F.regexp_replace(F.regexp_extract(plain, r"^([0-9]+)", 1), r"^0+(?=[0-9])", "")
+    frac = F.regexp_replace(F.regexp_extract(plain, r"\.([0-9]+)$", 1), r"0+$", "")
+    return F.when(frac == "", whole).otherwise(F.concat(whole, F.lit("."), frac))
+
+
 def canonical_numbers(text: F.Column) -> F.Column:
-    """Numbers of a text as canonical decimal strings (commas dropped, zeros trimmed)."""
-    found = F.coalesce(F.regexp_extract_all(text, F.lit(NUMBER), F.lit(0)),
-                       F.array().cast("array<string>"))
+    """Distinct canonical figures of a (short) text, as an array."""
+    return F.array_distinct(F.transform(raw_numbers(text), canonical_number))
+
 
-    def canon(n):
-        plain = F.regexp_replace(n, ",", "")
-        whole = F.regexp_replace(F.regexp_extract(plain, r"^([0-9]+)", 1), r"^0+(?=[0-9])", "")
-        frac = F.regexp_replace(F.regexp_extract(plain, r"\.([0-9]+)$", 1), r"0+$", "")
-        return F.when(frac == "", whole).otherwise(F.concat(whole, F.lit("."), frac))
+def exploded_numbers(df: DataFrame, text_col: str) -> DataFrame:
+    """``trace_id, num`` rows: figures exploded first, then canonicalized column-wise.
 
-    return F.array_distinct(F.transform(found, canon))
+    Exploding before canonicalizing keeps the per-figure work in ordinary,
+    code-generated column expressions rather than a per-element lambda, which
+    matters for long tool outputs.
+    """
+    return (df.select("trace_id", F.explode(raw_numbers(F.col(text_col))).alias("_n"))
+            .select("trace_id", canonical_number(F.col("_n")).alias("num")))
 
 
 def tool_context_numbers(spans: DataFrame) -> DataFrame:
     """``trace_id, num``: distinct numbers in the outputs of each trace's tool spans."""
-    tools = unique_spans(spans).where(F.col("span_type") == "TOOL")
-    return (tools.select("trace_id", F.explode(canonical_numbers(F.col("outputs"))).alias("num"))
-            .distinct())
+    tools = unique_spans(spans, ["span_type", "outputs"]).where(F.col("span_type") == "TOOL")
+    return exploded_numbers(tools, "outputs").distinct()
 
 
 def accuracy_verdicts(rows: DataFrame, spans: DataFrame) -> DataFrame:
@@ -160,8 +175,8 @@ def accuracy_verdicts(rows: DataFrame, spans: DataFrame) -> DataFrame:
     Expressed as an anti join of exploded response numbers against the
     trace's allowed numbers, so no trace's context is gathered into one row.
     """
-    resp = rows.select("trace_id", F.explode(canonical_numbers(F.col("response"))).alias("num"))
-    allowed = (rows.select("trace_id", F.explode(canonical_numbers(F.col("question"))).alias("num"))
+    resp = exploded_numbers(rows, "response").distinct()
+    allowed = (exploded_numbers(rows, "question")
                .unionByName(tool_context_numbers(spans).join(rows.select("trace_id"), "trace_id",
                                                              "left_semi")))
     unbacked = resp.join(allowed, ["trace_id", "num"], "left_anti")

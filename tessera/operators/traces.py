@@ -19,8 +19,18 @@ from tessera.functions.columns import dedupe_latest
 SPAN_KEY = ["trace_id", "span_id"]
 
 
-def unique_spans(spans: DataFrame) -> DataFrame:
-    """One row per span: latest arrival, ties to a row with an end time."""
+def unique_spans(spans: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per span: latest arrival, ties to a row with an end time.
+
+    ``columns`` names the span columns the caller needs; only those (plus the
+    key and ordering columns) are carried through the aggregate, so the
+    Parquet scan skips the rest (the large ``inputs``/``outputs`` texts in
+    particular).
+    """
+    if columns is not None:
+        keep = SPAN_KEY + [c for c in ["ingested_at", "end_ms"] + columns
+                           if c not in SPAN_KEY]
+        spans = spans.select(*dict.fromkeys(keep))
     ordered = spans.withColumn("_finished", F.col("end_ms").isNotNull())
     return dedupe_latest(ordered, SPAN_KEY, ["ingested_at", "_finished"]).drop("_finished")
 
@@ -37,7 +47,8 @@ TRACE_SUMMARY_COLUMNS = ["trace_id", "run_id", "start_ms", "end_ms", "latency_ms
 
 def assemble_traces(spans: DataFrame) -> DataFrame:
     """One summary row per trace: time span, counts, tokens, errors and status."""
-    s = unique_spans(spans)
+    s = unique_spans(spans, ["run_id", "start_ms", "span_type", "input_tokens", "output_tokens",
+                             "status"])
     agg = s.groupBy("trace_id").agg(
         F.max("run_id").alias("run_id"),
         F.min("start_ms").alias("start_ms"),
@@ -69,7 +80,8 @@ def write_trace_table(summary: DataFrame, path: str) -> None:
 
 def trace_tool_sequence(spans: DataFrame) -> DataFrame:
     """Tool names each trace called, in call order, with the count of failed calls."""
-    tools = unique_spans(spans).where(F.col("span_type") == "TOOL")
+    tools = unique_spans(spans, ["span_type", "start_ms", "name", "status"]) \
+        .where(F.col("span_type") == "TOOL")
     agg = tools.groupBy("trace_id").agg(
         F.sort_array(F.collect_list(F.struct("start_ms", "span_id", "name"))).alias("_t"),
         F.count_if(F.col("status") == "ERROR").cast("int").alias("n_failed"))
@@ -105,7 +117,8 @@ def span_tree_depth(spark: SparkSession, spans: DataFrame) -> DataFrame:
     after log2(largest trace) + 2 rounds sits on a cycle and is broken too.
     Each round is checkpointed to cut the lineage.
     """
-    nodes = unique_spans(spans).select("trace_id", "span_id", "parent_span_id")
+    nodes = unique_spans(spans, ["parent_span_id"]).select("trace_id", "span_id",
+                                                            "parent_span_id")
     parents = nodes.select("trace_id", F.col("span_id").alias("parent_span_id"),
                            F.lit(True).alias("_found"))
     state = (nodes.join(parents, ["trace_id", "parent_span_id"], "left")
@@ -139,7 +152,8 @@ def span_tree_depth(spark: SparkSession, spans: DataFrame) -> DataFrame:
 
 def token_usage_daily(spans: DataFrame) -> DataFrame:
     """Model calls and tokens per UTC day and model."""
-    calls = unique_spans(spans).where(F.col("span_type") == "CHAT_MODEL")
+    calls = unique_spans(spans, ["span_type", "start_ms", "model", "input_tokens",
+                                 "output_tokens"]).where(F.col("span_type") == "CHAT_MODEL")
     return (calls.groupBy(utc_day(F.col("start_ms")).alias("day"), "model").agg(
         F.count(F.lit(1)).alias("calls"),
         F.sum(F.coalesce("input_tokens", F.lit(0)).cast("bigint")).alias("input_tokens"),
@@ -152,7 +166,7 @@ def latency_percentiles(spans: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a bounded quantile sketch per group (rank error
     about 1/accuracy of n) and merges sketches map-side.
     """
-    done = unique_spans(spans).where(F.col("end_ms").isNotNull())
+    done = unique_spans(spans, ["name", "start_ms"]).where(F.col("end_ms").isNotNull())
     dur = F.col("end_ms") - F.col("start_ms")
     agg = done.groupBy("name").agg(
         F.count(F.lit(1)).alias("n"),
@@ -315,7 +329,7 @@ def dense_row_number(df: DataFrame, group: list[str], order: list[F.Column],
     therefore spread over many tasks. Adds column ``row_number``.
     """
     keys = [F.col(g) for g in group] + order
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                  .withColumn("_pid", F.spark_partition_id())
                  .withColumn("_mid", F.monotonically_increasing_id()))
