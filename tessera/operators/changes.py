@@ -36,3 +36,35 @@ def net_changes(reports: DataFrame, changes: DataFrame) -> DataFrame:
     return out.select("doc_id", F.col("_kind").alias("change_type"),
                       *[F.when(~deleted, F.col(f)).alias(f) for f in CHANGE_FIELDS],
                       "commit_version")
+
+
+def snapshot_diff(old: DataFrame, new: DataFrame, key: list[str],
+                  values: list[str]) -> DataFrame:
+    """Rows that differ between two snapshots of a table with a unique ``key``.
+
+    A full outer join on the key, with values compared null-safely: a key only
+    in ``new`` is ``insert``, only in ``old`` is ``delete``, in both with any
+    value changed is ``update``. Inserted and updated rows carry the new
+    values, deleted rows the old ones. Both snapshots are shuffled once on the
+    key; nothing is gathered per key.
+    """
+    o = old.select(*key, *[F.col(v).alias(f"_old_{v}") for v in values]).withColumn("_o", F.lit(True))
+    n = new.select(*key, *[F.col(v).alias(f"_new_{v}") for v in values]).withColumn("_n", F.lit(True))
+    joined = o.join(n, key, "full_outer")
+    same = F.lit(True)
+    for v in values:
+        same = same & F.col(f"_old_{v}").eqNullSafe(F.col(f"_new_{v}"))
+    kind = (F.when(F.col("_o").isNull(), "insert").when(F.col("_n").isNull(), "delete")
+            .when(~same, "update"))
+    out = joined.withColumn("change_type", kind).where(F.col("change_type").isNotNull())
+    pick = [F.when(F.col("change_type") == "delete", F.col(f"_old_{v}"))
+            .otherwise(F.col(f"_new_{v}")).alias(v) for v in values]
+    return out.select(*key, "change_type", *pick)
+
+
+def apply_last_changes(reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """The reports after each changed key's last change (deletes removed)."""
+    last = last_changes(changes)
+    untouched = reports.join(last.select("doc_id"), "doc_id", "left_anti")
+    kept = last.where(F.col("change_type") != "delete").select("doc_id", *CHANGE_FIELDS)
+    return untouched.select("doc_id", *CHANGE_FIELDS).unionByName(kept)

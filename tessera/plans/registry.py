@@ -86,6 +86,7 @@ JOBS.update({
     "earnings_search_approx": vj.earnings_search_approx,
     "near_duplicate_reports": vj.near_duplicate_reports,
     "report_net_changes": vj.report_net_changes,
+    "report_snapshot_diff": vj.report_snapshot_diff,
     "assessment_stream_pass_rates": sj.assessment_stream_pass_rates,
     "assessment_merge": sj.assessment_merge,
     "span_ingest": sj.span_ingest,

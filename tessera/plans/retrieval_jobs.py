@@ -75,3 +75,12 @@ def report_net_changes(spark: SparkSession, root: str) -> DataFrame:
     """Net inserted, updated or deleted state of each changed report key."""
     t = _tables(spark, root)
     return ch.net_changes(t.earnings_reports, t.report_changes)
+
+
+def report_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows inserted, updated or deleted between the indexable reports and the
+    reports after the change log is applied (what an index refresh must touch)."""
+    t = _tables(spark, root)
+    before, _, _ = rt.index_sources(t.earnings_reports)
+    after, _, _ = rt.index_sources(ch.apply_last_changes(t.earnings_reports, t.report_changes))
+    return ch.snapshot_diff(before, after, ["doc_id"], ch.CHANGE_FIELDS)

@@ -142,3 +142,12 @@ def test_latest_earnings_tie_breaks(spark):
     ).withColumn("report_date", F.to_date("report_date"))
     row = pf.latest_earnings(reports).collect()[0]
     assert (row.doc_id, row.indexed_doc) == ("R1", "a")
+
+
+def test_snapshot_diff(spark):
+    from tessera.operators.changes import snapshot_diff
+    cols = "k string, a string, b int"
+    old = spark.createDataFrame([("1", "x", 1), ("2", "y", None), ("3", "z", 3)], cols)
+    new = spark.createDataFrame([("1", "x", 1), ("2", "y", 5), ("4", "w", None)], cols)
+    got = {tuple(r) for r in snapshot_diff(old, new, ["k"], ["a", "b"]).collect()}
+    assert got == {("2", "update", "y", 5), ("3", "delete", "z", 3), ("4", "insert", "w", None)}
