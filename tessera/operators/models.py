@@ -35,8 +35,8 @@ def _text_features() -> list:
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}/]+", gaps=False,
                        toLowercase=True),
         NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="words", outputCol="tf_words", numFeatures=1 << 16),
-        HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=1 << 16),
+        HashingTF(inputCol="words", outputCol="tf_words", numFeatures=1 << 14),
+        HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=1 << 14),
         VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf"),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
     ]
@@ -63,7 +63,7 @@ def tool_intent_model(traces: DataFrame, spans: DataFrame) -> DataFrame:
     predicted = all_f.select("trace_id")
     for i, tool in enumerate(tool_names):
         labeled = train_f.withColumn("label", F.array_contains("tools", tool).cast("double"))
-        lr = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)
+        lr = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0)
         model = lr.fit(labeled)
         col = f"_t{i}"
         scored = (model.transform(all_f)
@@ -114,7 +114,7 @@ def judge_alignment_model(features: DataFrame, labels: DataFrame) -> DataFrame:
     assembler = VectorAssembler(inputCols=ALIGNMENT_FEATURES, outputCol="features")
     data = assembler.transform(features).select("trace_id", "features").checkpoint()
     train = (data.join(labels, "trace_id").where(~is_holdout(F.col("trace_id"))))
-    gbt = GBTClassifier(maxIter=60, maxDepth=3, stepSize=0.1, seed=SEED, subsamplingRate=0.8)
+    gbt = GBTClassifier(maxIter=40, maxDepth=3, stepSize=0.15, seed=SEED, subsamplingRate=0.8)
     model = gbt.fit(train)
     scored = model.transform(data)
     return scored.select("trace_id", vector_to_array("probability")[1].alias("p_pass"))
