@@ -83,7 +83,7 @@ def load_typed_tables(spark: SparkSession, root: str, target_schema: str,
 
 def table_row_counts(spark: SparkSession, schema: str) -> DataFrame:
     """Row count of every table in a catalog schema."""
-    names = [t.name for t in spark.catalog.listTables(schema)]
+    names = sorted(t.name for t in spark.catalog.listTables(schema) if not t.isTemporary)
     parts = [spark.table(f"`{schema}`.`{n}`").agg(F.count(F.lit(1)).alias("cnt"))
              .select(F.lit(n).alias("table_name"), "cnt") for n in names]
     out = parts[0]
