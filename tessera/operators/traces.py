@@ -324,8 +324,9 @@ def dense_row_number(df: DataFrame, group: list[str], order: list[F.Column],
     """Number rows from 1 within ``group`` by ``order`` without a one-task window.
 
     Rows are range-partitioned on (group, order) and sorted within partitions;
-    a row's global position is its partition's offset (from a small per-
-    partition count) plus its position inside the partition. A hot group is
+    a row's global position is its partition's offset plus its position inside
+    the partition. The offsets come from one count per partition (a table as
+    long as the partition count, never as long as the data). A hot group is
     therefore spread over many tasks. Adds column ``row_number``.
     """
     keys = [F.col(g) for g in group] + order
@@ -334,10 +335,14 @@ def dense_row_number(df: DataFrame, group: list[str], order: list[F.Column],
                  .withColumn("_pid", F.spark_partition_id())
                  .withColumn("_mid", F.monotonically_increasing_id()))
     sorted_df = sorted_df.checkpoint()
-    counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"),
-                                           F.min("_mid").alias("_first"))
-    offsets = counts.select("_pid", "_first", (F.sum("_c").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
+    counts = (sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"),
+                                            F.min("_mid").alias("_first"))
+              .orderBy("_pid").collect())
+    running, table = 0, []
+    for row in counts:
+        table.append((row["_pid"], row["_first"], running))
+        running += row["_c"]
+    offsets = df.sparkSession.createDataFrame(table, "_pid int, _first bigint, _off bigint")
     indexed = (sorted_df.join(F.broadcast(offsets), "_pid")
                .withColumn("_g", F.coalesce("_off", F.lit(0)) + F.col("_mid") - F.col("_first")))
     if group:
