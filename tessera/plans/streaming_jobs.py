@@ -28,10 +28,9 @@ def assessment_stream_pass_rates(spark: SparkSession, root: str,
     """Live pass rate per judge, where a newer verdict replaces an older one."""
     _tables(spark, root)
     folder = folder or job_folder(spark, "assessment_stream_pass_rates")
-    table = VersionedTable(spark, f"{folder}/verdicts")
-    _run_twice(inc.stream_table(spark, root, "assessments"), inc.latest_verdict_handler(table),
-               f"{folder}/checkpoint")
-    return inc.pass_rates_by_judge(table.read())
+    handler = inc.latest_verdict_handler(spark, f"{folder}/verdicts")
+    _run_twice(inc.stream_table(spark, root, "assessments"), handler, f"{folder}/checkpoint")
+    return inc.pass_rates_by_judge(spark.read.parquet(f"{folder}/verdicts"))
 
 
 def assessment_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

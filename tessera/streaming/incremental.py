@@ -78,11 +78,40 @@ def merge_into_version(table: VersionedTable, incoming: DataFrame, version: int,
     table.write(merge_latest(current, incoming, key, order), version)
 
 
-def latest_verdict_handler(table: VersionedTable):
+VERDICT_KEY = ["trace_id", "name", "assessor"]
+STATE_BUCKETS = 64
+
+
+def merge_touched_partitions(spark: SparkSession, path: str, rows: DataFrame, part: str,
+                             merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``rows`` into a table partitioned by ``part``, rewriting only touched partitions.
+
+    The stored rows of the partitions the batch touches are unioned with the
+    batch and merged; the result is checkpointed (so no partition is read while
+    it is overwritten) and written with dynamic partition overwrite. Merging is
+    idempotent, so a replayed batch leaves the table as it was.
+    """
+    if path_exists(spark, path):
+        touched = rows.select(part).distinct()
+        stored = spark.read.parquet(path).join(F.broadcast(touched), part, "left_semi")
+        rows = stored.unionByName(rows.select(*stored.columns))
+    merged = merge(rows).checkpoint()
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(part).parquet(path)
+    return merged
+
+
+def latest_verdict_handler(spark: SparkSession, path: str, buckets: int = STATE_BUCKETS):
+    """Keep the latest verdict per (trace, judge, assessor) in a key-bucketed table.
+
+    A batch rewrites only the buckets holding its keys, so the work per batch
+    follows the batch, not the size of the state.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = batch.where(F.col("source_type") == "LLM_JUDGE")
-        merge_into_version(table, judged, batch_id, ["trace_id", "name", "assessor"],
-                           ASSESSMENT_ORDER)
+        judged = (batch.where(F.col("source_type") == "LLM_JUDGE")
+                  .withColumn("bucket", F.pmod(F.xxhash64(*VERDICT_KEY), F.lit(buckets))))
+        merge_touched_partitions(spark, path, judged, "bucket",
+                                 lambda rows: dedupe_latest(rows, VERDICT_KEY, ASSESSMENT_ORDER))
     return handle
 
 
@@ -110,18 +139,10 @@ def _merge_days(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     """Latest row per span over the batch and the stored days the batch touches.
 
     A span keeps its start time across re-sends, so all versions of a span
-    fall on the same day partition. The merged rows are checkpointed before
-    those partitions are overwritten, so no partition is read while written.
+    fall on the same day partition.
     """
     rows = rows.withColumn("day", utc_day(F.col("start_ms")))
-    if path_exists(spark, path):
-        days = rows.select("day").distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(days), "day", "left_semi")
-        rows = stored.unionByName(rows.select(*stored.columns))
-    merged = unique_spans(rows).checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("day").parquet(path)
-    return merged
+    return merge_touched_partitions(spark, path, rows, "day", unique_spans)
 
 
 def span_ingest_handler(spark: SparkSession, table: str, quarantine: str):

@@ -86,11 +86,13 @@ def test_replayed_chunk_batch_changes_nothing(spark, root):
 def test_stream_pass_rates_match_batch(spark, root, duck):
     sroot, _, _ = split_table(root, "assessments", 3, order="created_at", reverse=True)
     out = tempfile.mkdtemp(prefix="tessera-out-")
-    table = VersionedTable(spark, f"{out}/verdicts")
-    run(spark, sroot, "assessments", inc.latest_verdict_handler(table), f"{out}/cp")
-    run(spark, sroot, "assessments", inc.latest_verdict_handler(table), f"{out}/cp")
+    handler = inc.latest_verdict_handler(spark, f"{out}/verdicts", buckets=8)
+    run(spark, sroot, "assessments", handler, f"{out}/cp")
+    run(spark, sroot, "assessments", handler, f"{out}/cp")
+    batch = spark.read.parquet(os.path.join(sroot, "assessments.parquet"))
+    handler(batch.limit(300), 99)
     got = {r.name: (r.n_traces, r.passed, r.failed)
-           for r in inc.pass_rates_by_judge(table.read()).collect()}
+           for r in inc.pass_rates_by_judge(spark.read.parquet(f"{out}/verdicts")).collect()}
     expected = {r[0]: tuple(r[1:]) for r in duck.execute("""
         WITH v AS (SELECT DISTINCT ON (assessment_id) * FROM assessments WHERE source_type = 'LLM_JUDGE'),
         l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trace_id, name, assessor
