@@ -92,4 +92,4 @@ def earnings_index_sync(spark: SparkSession, root: str, folder: str | None = Non
         table.write(inc.index_base(spark.read.parquet(base)), -1)
     _run_twice(inc.stream_table(spark, root, "report_changes"), inc.index_sync_handler(table),
                f"{folder}/checkpoint")
-    return inc.live_index(table.read()).select(*rt.INDEX_COLUMNS)
+    return inc.live_index(inc.read_log(table)).select(*rt.INDEX_COLUMNS)

@@ -222,36 +222,69 @@ def index_base(index: DataFrame) -> DataFrame:
                         F.lit(False).alias("deleted"))
 
 
-def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply each key's newest change when it is newer than what the state holds.
+def changed_rows(held: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows for each key whose newest change in ``changes`` beats what ``held`` records.
 
-    Only the winning changed rows are embedded; every other row keeps its
-    stored vector. Deletes stay as tombstones, so an older change arriving
-    later cannot bring a key back.
+    ``held`` has ``doc_id, commit_version`` of the current state (null for rows
+    from the initial build). Only the winning rows are embedded; deletes and
+    empty texts become tombstones, so an older change arriving later cannot
+    bring a key back.
     """
     last = ch.last_changes(changes)
-    held = state.select("doc_id", F.col("commit_version").alias("_held"))
-    wins = (last.join(held, "doc_id", "left")
+    current = held.groupBy("doc_id").agg(F.max("commit_version").alias("_held"))
+    wins = (last.join(current, "doc_id", "left")
             .where(F.col("_held").isNull() | (F.col("commit_version") > F.col("_held")))
             .drop("_held"))
     deleted = F.col("change_type") == "delete"
     text_ok = F.col("indexed_doc").isNotNull() & (F.col("indexed_doc") != "")
     fresh = rt.embed_text(wins.where(~deleted & text_ok), "indexed_doc")
     gone = wins.where(deleted | ~text_ok).withColumn("embedding", F.lit(None).cast("array<float>"))
-    new_rows = (fresh.unionByName(gone)
-                .select("doc_id", "ticker", "company", "report_date", "indexed_doc", "embedding",
-                        "commit_version", deleted.alias("deleted")))
-    kept = state.join(wins.select("doc_id"), "doc_id", "left_anti")
+    return (fresh.unionByName(gone)
+            .select("doc_id", "ticker", "company", "report_date", "indexed_doc", "embedding",
+                    "commit_version", deleted.alias("deleted")))
+
+
+def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """The whole state with each key's newest change applied (used to compact a log)."""
+    new_rows = changed_rows(state.select("doc_id", "commit_version"), changes)
+    kept = state.join(new_rows.select("doc_id"), "doc_id", "left_anti")
     return kept.unionByName(new_rows.select(*SYNC_COLUMNS))
 
 
+def resolve_log(parts: DataFrame) -> DataFrame:
+    """Current row per key over the base and the change versions: greatest commit version."""
+    return dedupe_latest(parts.withColumn("_v", F.coalesce("commit_version", F.lit(-1))),
+                         ["doc_id"], ["_v"]).drop("_v")
+
+
 def index_sync_handler(table: VersionedTable):
+    """Write one index version per batch holding only the rows the batch changes.
+
+    Version -1 is the initial build; version ``k`` holds the rows batch ``k``
+    changed, judged against every committed version below ``k``. A replayed
+    batch rewrites its own version from the same inputs. The live index is
+    :func:`resolve_log` over all committed versions, so a batch writes work in
+    proportion to its changes, not to the size of the index.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = table.latest(below=batch_id)
-        table.write(apply_changes(table.read(prev), batch), batch_id)
+        below = [v for v in table.versions() if v < batch_id]
+        held = None
+        for v in below:
+            part = table.read(v).select("doc_id", "commit_version")
+            held = part if held is None else held.unionByName(part)
+        table.write(changed_rows(held, batch), batch_id)
     return handle
 
 
+def read_log(table: VersionedTable) -> DataFrame:
+    """All committed versions of a change log, unioned."""
+    parts = [table.read(v) for v in table.versions()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return resolve_log(out)
+
+
 def live_index(state: DataFrame) -> DataFrame:
     """Searchable rows of the sync state: not deleted and with a vector."""
     return (state.where(~F.col("deleted") & F.col("embedding").isNotNull())

@@ -127,8 +127,12 @@ def test_index_sync_equals_rebuild_from_final_state(spark, root):
     table.write(inc.index_base(rt.build_index(reports)), -1)
     run(spark, sroot, "report_changes", inc.index_sync_handler(table), f"{out}/cp")
     run(spark, sroot, "report_changes", inc.index_sync_handler(table), f"{out}/cp")
-    got = inc.live_index(table.read())
+    got = spark.createDataFrame(inc.live_index(inc.read_log(table)).collect(),
+                                inc.live_index(inc.read_log(table)).schema)
     changes = spark.read.parquet(os.path.join(root, "report_changes.parquet"))
+    replay = spark.read.parquet(os.path.join(sroot, "report_changes.parquet"))
+    inc.index_sync_handler(table)(replay, 1)
+    assert inc.live_index(inc.read_log(table)).exceptAll(got).count() == 0
     last = ch.last_changes(changes)
     untouched = reports.join(last.select("doc_id"), "doc_id", "left_anti")
     final = untouched.select(*rt.REPORT_COLUMNS).unionByName(
