@@ -195,10 +195,9 @@ def _v_empty(v: F.Column) -> F.Column:
             | (numeric & (F.try_variant_get(v, "$", "double") == 0)))
 
 
-def _field_text(v: F.Column, raw: F.Column, path: str) -> F.Column:
-    """The value at ``path`` as text when not empty: strings as themselves, other
-    values as compact JSON in their original key order."""
-    fv = F.try_variant_get(v, path, "variant")
+def _text_of(fv: F.Column, raw: F.Column, path: str) -> F.Column:
+    """A non-empty JSON value as text: strings as themselves, other values as compact
+    JSON in their original key order; null when empty."""
     text = F.when(F.schema_of_variant(fv) == "STRING", F.try_variant_get(fv, "$", "string")) \
         .otherwise(F.get_json_object(raw, path))
     return F.when(~_v_empty(fv), text)
@@ -208,6 +207,10 @@ def _is_object(v: F.Column) -> F.Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
+_FIELDS = [("inputs", "_vi", "query"), ("inputs", "_vi", "question"), ("inputs", "_vi", "messages"),
+           ("request", "_vr", "query"), ("request", "_vr", "question")]
+
+
 def trace_questions(traces: DataFrame) -> DataFrame:
     """``trace_id, question, query``: the question before the cut (null on fallback) and its display form.
 
@@ -216,28 +219,36 @@ def trace_questions(traces: DataFrame) -> DataFrame:
     ``request_metadata`` list (its query when the key exists, else its
     question). Empty or ``N/A`` falls back to ``Trace `` plus the first 8
     characters of the id; anything else is cut to 80 characters. Each field
-    is parsed once into a variant column before the rules run.
+    is parsed once into a variant column, and each candidate value is its own
+    column, before the rules run.
     """
     parsed = traces.select(
         "trace_id", "inputs", "request", "request_metadata",
         F.try_parse_json("inputs").alias("_vi"), F.try_parse_json("request").alias("_vr"),
         F.try_parse_json("request_metadata").alias("_vm"))
-    vi, vr, vm = F.col("_vi"), F.col("_vr"), F.col("_vm")
-    step1 = F.when(_is_object(vi), F.coalesce(*[_field_text(vi, F.col("inputs"), "$." + f)
-                                               for f in ("query", "question", "messages")])) \
+    first = F.try_variant_get(F.col("_vm"), "$[0]", "variant")
+    fields = parsed.select(
+        "trace_id", "inputs", "request", "request_metadata",
+        _is_object(F.col("_vi")).alias("_oi"), _is_object(F.col("_vr")).alias("_or"),
+        F.coalesce(F.schema_of_variant(F.col("_vm")).startswith("ARRAY")
+                   & F.schema_of_variant(first).startswith("OBJECT"), F.lit(False)).alias("_om"),
+        F.try_variant_get(F.col("_vm"), "$[0].query", "variant").alias("_mq"),
+        F.try_variant_get(F.col("_vm"), "$[0].question", "variant").alias("_mqu"),
+        *[F.try_variant_get(F.col(v), "$." + f, "variant").alias(f"_{v}_{f}")
+          for _, v, f in _FIELDS])
+    texts = fields.select(
+        "trace_id", "inputs", "request", "_oi", "_or", "_om",
+        F.col("_mq").isNotNull().alias("_has_q"),
+        _text_of(F.col("_mq"), F.col("request_metadata"), "$[0].query").alias("_t_mq"),
+        _text_of(F.col("_mqu"), F.col("request_metadata"), "$[0].question").alias("_t_mqu"),
+        *[_text_of(F.col(f"_{v}_{f}"), F.col(raw), "$." + f).alias(f"_t{v}_{f}")
+          for raw, v, f in _FIELDS])
+    step1 = F.when(F.col("_oi"), F.coalesce("_t_vi_query", "_t_vi_question", "_t_vi_messages")) \
         .otherwise(F.when(F.col("inputs") != "", F.col("inputs")))
-    step2 = F.when(_is_object(vr), F.coalesce(*[_field_text(vr, F.col("request"), "$." + f)
-                                               for f in ("query", "question")])) \
+    step2 = F.when(F.col("_or"), F.coalesce("_t_vr_query", "_t_vr_question")) \
         .otherwise(F.when(F.col("request") != "", F.col("request")))
-    first = F.try_variant_get(vm, "$[0]", "variant")
-    meta_ok = F.coalesce(F.schema_of_variant(vm).startswith("ARRAY")
-                         & F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
-    has_query = F.try_variant_get(first, "$.query", "variant").isNotNull()
-    step3 = F.when(meta_ok, F.when(has_query, _field_text(vm, F.col("request_metadata"), "$[0].query"))
-                   .otherwise(_field_text(vm, F.col("request_metadata"), "$[0].question")))
-    steps = parsed.select("trace_id", step1.alias("_s1"), step2.alias("_s2"), "_vm",
-                          "request_metadata")
-    steps = steps.select("trace_id", F.coalesce("_s1", "_s2", step3).alias("_value"))
+    step3 = F.when(F.col("_om"), F.when(F.col("_has_q"), F.col("_t_mq")).otherwise(F.col("_t_mqu")))
+    steps = texts.select("trace_id", F.coalesce(step1, step2, step3).alias("_value"))
     value = F.col("_value")
     full = F.when(value.isNotNull() & (value != "N/A"), value)
     shown = F.coalesce(F.substring(full, 1, 80),
@@ -309,11 +320,14 @@ def traces_in_run(runs: DataFrame, traces: DataFrame, assessments: DataFrame) ->
 
 def top_questions(traces: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most frequent normalized display questions (fallbacks skipped)."""
-    q = trace_questions(traces).where(F.col("question").isNotNull())
+    q = trace_questions(traces)
     norm = F.regexp_replace(
         F.regexp_replace(F.lower(F.col("query")), r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$", ""),
         r"(?U)[\s\p{Z}]+", " ")
-    counts = q.groupBy(norm.alias("question")).agg(F.count(F.lit(1)).alias("n_traces"))
+    counts = (q.select(norm.alias("_norm"), F.col("question").isNotNull().alias("_real"))
+              .groupBy(F.col("_norm").alias("question"))
+              .agg(F.count_if(F.col("_real")).alias("n_traces"))
+              .where(F.col("n_traces") > 0))
     top = counts.orderBy(F.col("n_traces").desc(), F.col("question").asc()).limit(n)
     w = Window.orderBy(F.col("n_traces").desc(), F.col("question").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "question", "n_traces")

@@ -236,3 +236,16 @@ def test_daily_distinct_clients_within_two_percent(spark, root, duck):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= max(1, round(0.02 * n))
+
+
+def test_top_questions_against_plain_python(spark, root):
+    counts = {}
+    for t in read_table(spark, root, "traces").collect():
+        full, shown = display_question(t)
+        if full is None:
+            continue
+        norm = regex.sub(r"[\s\p{Z}]+", " ", shown.lower().strip(WS))
+        counts[norm] = counts.get(norm, 0) + 1
+    expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    got = [(r.question, r.n_traces) for r in JOBS["top_questions"](spark, root).orderBy("rank").collect()]
+    assert got == expected
