@@ -123,7 +123,7 @@ def market_quotes_validation(spark: SparkSession, root: str, out: str | None = N
     """Write failing quote rows to a quarantine table; return counts per ticker and reason."""
     t = _tables(spark, root)
     out = out or job_folder(spark, "market_quotes_validation")
-    report, quarantine = pf.validate_quotes(t.market_quotes)
+    _, quarantine = pf.validate_quotes(t.market_quotes)
     quarantine.write.mode("overwrite").parquet(f"{out}/quotes_quarantine")
     q = spark.read.parquet(f"{out}/quotes_quarantine")
     return q.groupBy("ticker", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
