@@ -76,3 +76,17 @@ def test_guideline_judge_with_a_supplied_function(spark, root):
     assert all(r.passed is not None and r.rationale for r in out)
     default = JOBS["guideline_judge"](spark, root).collect()
     assert len(default) == len(out) and all(r.rationale for r in default)
+
+
+def test_reviewer_consensus_weights_reliable_reviewers(spark):
+    from tessera.operators.review import reviewer_consensus
+    # Made-up reviewer labels: A and B agree on six traces where C dissents;
+    # on trace t7, A is outvoted by C and D, who have shown less reliability.
+    rows = []
+    for i in range(1, 7):
+        rows += [(f"t{i}", "q", "A", "x"), (f"t{i}", "q", "B", "x"), (f"t{i}", "q", "C", "y")]
+    rows += [("t7", "q", "A", "x"), ("t7", "q", "C", "y"), ("t7", "q", "D", "y")]
+    counted = spark.createDataFrame(rows, "trace_id string, name string, assessor string, value string")
+    got = {r.trace_id: (r.label, r.n_labels) for r in reviewer_consensus(counted).collect()}
+    assert got["t7"] == ("x", 3)
+    assert all(got[f"t{i}"] == ("x", 3) for i in range(1, 7))
