@@ -262,3 +262,79 @@ def agent_loop(messages: DataFrame, holdings: DataFrame, quotes: DataFrame,
     return out.select("conv_id", "action",
                       F.concat(plan_part, tool_part, final_part).alias("new_messages"),
                       final.alias("final_answer"))
+
+
+def run_agent(messages: DataFrame, holdings: DataFrame, quotes: DataFrame, reports: DataFrame,
+              model_fn: Callable[[pd.DataFrame], pd.DataFrame], max_steps: int = 4) -> DataFrame:
+    """Alternate a caller's chat model with tool calls until every conversation is answered.
+
+    ``model_fn`` receives a pandas batch with ``conv_id`` and ``messages`` (the
+    conversation as JSON) and returns ``conv_id``, ``content`` and
+    ``tool_calls`` (a JSON list of ``{call_id, name, arguments}``, or null for a
+    final answer). Each round, conversations whose last message is an
+    assistant turn with tool calls get those calls answered (one join per
+    tool); conversations ending on a user or tool turn get one model reply, in
+    Arrow batches. State is checkpointed every round; the loop stops when no
+    conversation needs anything or after ``max_steps`` rounds.
+
+    Returns ``conv_id, messages, final_answer``.
+    """
+    msgs = conv.unique_messages(messages)
+    fields = ["turn", "role", "content", "tool_calls", "tool_call_id", "name"]
+    state = (msgs.groupBy("conv_id").agg(F.sort_array(F.collect_list(
+        F.struct("turn", "msg_id", *fields[1:]))).alias("_m"))
+        .select("conv_id", F.transform("_m", lambda m: F.struct(*[m[f].alias(f) for f in fields]))
+                .cast(f"array<{NEW_MESSAGE}>").alias("messages"))).checkpoint()
+
+    def last(field: str) -> F.Column:
+        return F.element_at("messages", -1)[field]
+
+    wants_tools = (last("role") == "assistant") & F.coalesce(F.size(last("tool_calls")) > 0,
+                                                             F.lit(False))
+    wants_model = last("role").isin("user", "tool")
+
+    def reply(batches):
+        for pdf in batches:
+            out = model_fn(pdf[["conv_id", "messages"]])
+            yield pd.DataFrame({"conv_id": pdf["conv_id"].values,
+                                "content": out["content"].values,
+                                "tool_calls": out["tool_calls"].values})
+
+    for _ in range(max_steps):
+        if state.where(wants_tools | wants_model).limit(1).count() == 0:
+            break
+        calls = (state.where(wants_tools)
+                 .select("conv_id", last("turn").alias("last_turn"),
+                         F.posexplode(last("tool_calls")).alias("pos", "c"))
+                 .select("conv_id", "last_turn", "pos", F.col("c.call_id").alias("call_id"),
+                         F.col("c.name").alias("name"), F.col("c.arguments").alias("arguments")))
+        answered = tools.answer_calls(tools.keyed_calls(calls), holdings, quotes, reports)
+        tool_msgs = (answered.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(
+            "pos", (F.col("last_turn") + 1 + F.col("pos")).cast("int").alias("turn"),
+            F.coalesce("result", F.format_string("error: %s", F.col("status"))).alias("content"),
+            "call_id", "name"))).alias("_t"))
+            .select("conv_id", F.transform("_t", lambda t: F.struct(
+                t["turn"].alias("turn"), F.lit("tool").alias("role"), t["content"].alias("content"),
+                F.lit(None).cast(CALL_STRUCT).alias("tool_calls"),
+                t["call_id"].alias("tool_call_id"), t["name"].alias("name")))
+                .cast(f"array<{NEW_MESSAGE}>").alias("_tools")))
+        asking = state.where(wants_model).select(
+            "conv_id", F.to_json("messages").alias("messages"), last("turn").alias("_lt"))
+        replies = (asking.select("conv_id", "messages")
+                   .mapInPandas(reply, "conv_id bigint, content string, tool_calls string")
+                   .join(asking.select("conv_id", "_lt"), "conv_id")
+                   .select("conv_id", F.array(F.struct(
+                       (F.col("_lt") + 1).cast("int").alias("turn"),
+                       F.lit("assistant").alias("role"), F.col("content"),
+                       F.from_json("tool_calls", CALL_STRUCT).alias("tool_calls"),
+                       F.lit(None).cast("string").alias("tool_call_id"),
+                       F.lit(None).cast("string").alias("name"))).cast(f"array<{NEW_MESSAGE}>")
+                       .alias("_reply")))
+        empty = F.array().cast(f"array<{NEW_MESSAGE}>")
+        state = (state.join(tool_msgs, "conv_id", "left").join(replies, "conv_id", "left")
+                 .select("conv_id", F.concat("messages", F.coalesce("_tools", empty),
+                                             F.coalesce("_reply", empty)).alias("messages"))
+                 .checkpoint())
+    done = (last("role") == "assistant") & ~F.coalesce(F.size(last("tool_calls")) > 0,
+                                                       F.lit(False))
+    return state.select("conv_id", "messages", F.when(done, last("content")).alias("final_answer"))

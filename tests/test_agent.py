@@ -90,3 +90,44 @@ def test_reviewer_consensus_weights_reliable_reviewers(spark):
     got = {r.trace_id: (r.label, r.n_labels) for r in reviewer_consensus(counted).collect()}
     assert got["t7"] == ("x", 3)
     assert all(got[f"t{i}"] == ("x", 3) for i in range(1, 7))
+
+
+def test_run_agent_alternates_model_and_tools(spark, root):
+    import json
+    t = {n: read_table(spark, root, n) for n in ("holdings", "market_quotes", "earnings_reports")}
+    # Made-up conversations and a made-up model: it asks for the portfolio of the
+    # client named in the question once, then answers with the number of rows it got.
+    msgs = spark.createDataFrame(
+        [(1, 1, "m1", "user", "Show client C1", None, None, None, None),
+         (2, 1, "m2", "user", "Hello", None, None, None, None)],
+        "conv_id bigint, turn int, msg_id string, role string, content string, "
+        "tool_calls array<struct<call_id:string,name:string,arguments:string>>, "
+        "tool_call_id string, name string, created_at timestamp")
+    client = t["holdings"].select("client_id").first()[0]
+    msgs = msgs.withColumn("content", F.regexp_replace("content", "C1", client))
+
+    def model(batch):
+        contents, calls = [], []
+        for raw in batch["messages"]:
+            history = json.loads(raw)
+            last = history[-1]
+            if last["role"] == "user" and "client" in last["content"]:
+                cid = last["content"].split()[-1]
+                contents.append("")
+                calls.append(json.dumps([{"call_id": "c1", "name": "get_portfolio_summary",
+                                          "arguments": json.dumps({"client_id": cid})}]))
+            elif last["role"] == "tool":
+                contents.append(f"rows: {len(json.loads(last['content']))}")
+                calls.append(None)
+            else:
+                contents.append("hello")
+                calls.append(None)
+        return pd.DataFrame({"content": contents, "tool_calls": calls})
+
+    out = {r.conv_id: r for r in agent.run_agent(msgs, t["holdings"], t["market_quotes"],
+                                                 t["earnings_reports"], model).collect()}
+    n_rows = t["holdings"].where(F.col("client_id") == client).count()
+    assert [m.role for m in out[1].messages] == ["user", "assistant", "tool", "assistant"]
+    assert out[1].final_answer == f"rows: {n_rows}"
+    assert [m.turn for m in out[1].messages] == [1, 2, 3, 4]
+    assert out[2].final_answer == "hello"
