@@ -89,7 +89,7 @@ def earnings_index_sync(spark: SparkSession, root: str, folder: str | None = Non
     base = build_report_index(spark, t.earnings_reports, f"{folder}/build")
     table = VersionedTable(spark, f"{folder}/index")
     if table.latest() is None:
-        table.write(inc.index_base(spark.read.parquet(base)), -1)
+        table.write(inc.index_base(spark.read.parquet(base)), -1, full=True)
     _run_twice(inc.stream_table(spark, root, "report_changes"), inc.index_sync_handler(table),
                f"{folder}/checkpoint")
     return inc.live_index(inc.read_log(table)).select(*rt.INDEX_COLUMNS)

@@ -268,6 +268,9 @@ def index_sync_handler(table: VersionedTable):
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         below = [v for v in table.versions() if v < batch_id]
+        fulls = [v for v in table.full_versions() if v < batch_id]
+        if fulls:
+            below = [v for v in below if v >= max(fulls)]
         held = None
         for v in below:
             part = table.read(v).select("doc_id", "commit_version")
@@ -277,14 +280,31 @@ def index_sync_handler(table: VersionedTable):
 
 
 def read_log(table: VersionedTable) -> DataFrame:
-    """All committed versions of a change log, unioned."""
-    parts = [table.read(v) for v in table.versions()]
+    """The current state of a change log: the newest full version plus every later one."""
+    versions = table.versions()
+    fulls = table.full_versions()
+    start = max(fulls) if fulls else versions[0]
+    parts = [table.read(v) for v in versions if v >= start]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return resolve_log(out)
 
 
+def compact_log(table: VersionedTable) -> int:
+    """Rewrite the newest version as the full resolved state so readers can skip older ones.
+
+    The state is checkpointed before the version it was partly read from is
+    overwritten. If that batch is later replayed, its version goes back to a
+    change set without the full marker and readers fall back to the previous
+    full version plus the changes, so the result is the same.
+    """
+    latest = table.latest()
+    state = read_log(table).checkpoint()
+    table.write(state, latest, full=True)
+    return latest
+
+
 def live_index(state: DataFrame) -> DataFrame:
     """Searchable rows of the sync state: not deleted and with a vector."""
     return (state.where(~F.col("deleted") & F.col("embedding").isNotNull())

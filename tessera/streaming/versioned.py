@@ -52,5 +52,13 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.path(version))
 
-    def write(self, df: DataFrame, version: int) -> None:
+    def write(self, df: DataFrame, version: int, full: bool = False) -> None:
+        """Write a version; ``full`` marks it as a complete state (not a change set)."""
         df.write.mode("overwrite").parquet(self.path(version))
+        if full:
+            fs, p = _fs(self.spark, f"{self.path(version)}/_FULL")
+            fs.create(p, True).close()
+
+    def full_versions(self) -> list[int]:
+        """Committed versions that hold a complete state."""
+        return [v for v in self.versions() if path_exists(self.spark, f"{self.path(v)}/_FULL")]

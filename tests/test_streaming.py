@@ -124,7 +124,7 @@ def test_index_sync_equals_rebuild_from_final_state(spark, root):
     out = tempfile.mkdtemp(prefix="tessera-out-")
     reports = spark.read.parquet(os.path.join(root, "earnings_reports.parquet"))
     table = VersionedTable(spark, f"{out}/index")
-    table.write(inc.index_base(rt.build_index(reports)), -1)
+    table.write(inc.index_base(rt.build_index(reports)), -1, full=True)
     run(spark, sroot, "report_changes", inc.index_sync_handler(table), f"{out}/cp")
     run(spark, sroot, "report_changes", inc.index_sync_handler(table), f"{out}/cp")
     got = spark.createDataFrame(inc.live_index(inc.read_log(table)).collect(),
@@ -133,6 +133,9 @@ def test_index_sync_equals_rebuild_from_final_state(spark, root):
     replay = spark.read.parquet(os.path.join(sroot, "report_changes.parquet"))
     inc.index_sync_handler(table)(replay, 1)
     assert inc.live_index(inc.read_log(table)).exceptAll(got).count() == 0
+    inc.compact_log(table)
+    assert inc.live_index(inc.read_log(table)).exceptAll(got).count() == 0
+    assert inc.live_index(inc.read_log(table)).count() == got.count()
     last = ch.last_changes(changes)
     untouched = reports.join(last.select("doc_id"), "doc_id", "left_anti")
     final = untouched.select(*rt.REPORT_COLUMNS).unionByName(
