@@ -37,20 +37,18 @@ def assessment_merge(spark: SparkSession, root: str, folder: str | None = None)
     """Upsert assessments month by month into the current-assessment table, then replay a month.
 
     Each month of ``created_at`` is one incoming batch; the last batch is then
-    merged a second time, which must leave the table unchanged.
+    merged a second time, which must leave the table unchanged. The table is
+    bucketed by key, and each merge rewrites only the buckets it touches.
     """
     t = _tables(spark, root)
     folder = folder or job_folder(spark, "assessment_merge")
-    table = VersionedTable(spark, f"{folder}/current")
-    rows = t.assessments.dropDuplicates(["assessment_id"])
+    path = f"{folder}/current"
+    rows = t.assessments
     months = [r[0] for r in rows.select(F.date_format("created_at", "yyyyMM").alias("m"))
               .distinct().orderBy("m").collect()]
-    version = 0
     for month in months + months[-1:]:
-        batch = rows.where(F.date_format("created_at", "yyyyMM") == month)
-        inc.merge_into_version(table, batch, version, inc.MERGE_KEY, inc.ASSESSMENT_ORDER)
-        version += 1
-    return table.read()
+        inc.merge_assessments(spark, path, rows.where(F.date_format("created_at", "yyyyMM") == month))
+    return spark.read.parquet(path).drop("bucket").select(*t.assessments.columns)
 
 
 def span_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -101,6 +101,20 @@ def merge_touched_partitions(spark: SparkSession, path: str, rows: DataFrame, pa
     return merged
 
 
+def merge_assessments(spark: SparkSession, path: str, batch: DataFrame,
+                      buckets: int = STATE_BUCKETS) -> None:
+    """Upsert assessments into the key-bucketed current table at ``path``.
+
+    Key ``(trace_id, source_type, name, assessor)``; the latest ``created_at``,
+    then ``assessment_id``, wins. Only buckets holding the batch's keys are
+    rewritten; merging the same rows again changes nothing.
+    """
+    rows = (batch.dropDuplicates(["assessment_id"])
+            .withColumn("bucket", F.pmod(F.xxhash64(*MERGE_KEY), F.lit(buckets))))
+    merge_touched_partitions(spark, path, rows, "bucket",
+                             lambda r: dedupe_latest(r, MERGE_KEY, ASSESSMENT_ORDER))
+
+
 def latest_verdict_handler(spark: SparkSession, path: str, buckets: int = STATE_BUCKETS):
     """Keep the latest verdict per (trace, judge, assessor) in a key-bucketed table.
 

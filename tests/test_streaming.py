@@ -117,6 +117,16 @@ def test_assessment_merge_is_order_independent(spark, root):
         results.append(table.read())
     assert results[0].count() == results[1].count()
     assert results[0].exceptAll(results[1]).count() == 0
+    bucketed = []
+    for order in (sorted(months), sorted(months, reverse=True)):
+        path = tempfile.mkdtemp(prefix="tessera-merge-") + "/current"
+        for m in order + order[:1]:
+            inc.merge_assessments(spark, path, rows.where(F.date_format("created_at", "yyyyMM") == m),
+                                  buckets=8)
+        bucketed.append(spark.read.parquet(path).drop("bucket").select(*results[0].columns))
+    assert bucketed[0].exceptAll(results[0]).count() == 0
+    assert bucketed[1].exceptAll(results[0]).count() == 0
+    assert bucketed[0].count() == results[0].count()
 
 
 def test_index_sync_equals_rebuild_from_final_state(spark, root):
