@@ -79,7 +79,11 @@ def merge_into_version(table: VersionedTable, incoming: DataFrame, version: int,
 
 
 VERDICT_KEY = ["trace_id", "name", "assessor"]
-STATE_BUCKETS = 64
+
+
+def state_buckets(spark: SparkSession, buckets: int | None) -> int:
+    """Bucket count for key-bucketed state: as given, else the session's shuffle partitions."""
+    return buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def merge_touched_partitions(spark: SparkSession, path: str, rows: DataFrame, part: str,
@@ -102,28 +106,31 @@ def merge_touched_partitions(spark: SparkSession, path: str, rows: DataFrame, pa
 
 
 def merge_assessments(spark: SparkSession, path: str, batch: DataFrame,
-                      buckets: int = STATE_BUCKETS) -> None:
+                      buckets: int | None = None) -> None:
     """Upsert assessments into the key-bucketed current table at ``path``.
 
     Key ``(trace_id, source_type, name, assessor)``; the latest ``created_at``,
     then ``assessment_id``, wins. Only buckets holding the batch's keys are
     rewritten; merging the same rows again changes nothing.
     """
+    n = state_buckets(spark, buckets)
     rows = (batch.dropDuplicates(["assessment_id"])
-            .withColumn("bucket", F.pmod(F.xxhash64(*MERGE_KEY), F.lit(buckets))))
+            .withColumn("bucket", F.pmod(F.xxhash64(*MERGE_KEY), F.lit(n))))
     merge_touched_partitions(spark, path, rows, "bucket",
                              lambda r: dedupe_latest(r, MERGE_KEY, ASSESSMENT_ORDER))
 
 
-def latest_verdict_handler(spark: SparkSession, path: str, buckets: int = STATE_BUCKETS):
+def latest_verdict_handler(spark: SparkSession, path: str, buckets: int | None = None):
     """Keep the latest verdict per (trace, judge, assessor) in a key-bucketed table.
 
     A batch rewrites only the buckets holding its keys, so the work per batch
     follows the batch, not the size of the state.
     """
+    n = state_buckets(spark, buckets)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         judged = (batch.where(F.col("source_type") == "LLM_JUDGE")
-                  .withColumn("bucket", F.pmod(F.xxhash64(*VERDICT_KEY), F.lit(buckets))))
+                  .withColumn("bucket", F.pmod(F.xxhash64(*VERDICT_KEY), F.lit(n))))
         merge_touched_partitions(spark, path, judged, "bucket",
                                  lambda rows: dedupe_latest(rows, VERDICT_KEY, ASSESSMENT_ORDER))
     return handle
