@@ -146,8 +146,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     key share its component.
 
     Documents with equal sets are one unit from the start. In each round, the units of a
-    band that aren't connected yet are compared with two of them, drawn anew per round;
-    rounds end when one finds no further link. So a large group costs a few comparisons
+    band that aren't connected yet are compared with one or two of them, drawn anew per
+    round; rounds end when one finds no further link. So a large group costs a few comparisons
     per member, not one for each pair.
     """
     long = T.LongType()
@@ -177,7 +177,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         heads = labelled.groupBy("band").agg(
             F.min(drawn).alias("one"), F.max(drawn).alias("two"),
             F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        pairs = (labelled.join(heads.select("band", F.explode(F.array("one", "two")).alias("head")), "band")
+        chosen = F.array("one") if turn == 1 else F.array("one", "two")
+        pairs = (labelled.join(heads.select("band", F.explode(chosen).alias("head")), "band")
                  .where("group != head.group and 100 * least(size, head.size) >= "
                         f"{PERCENT} * greatest(size, head.size)")
                  .select(F.least("unit", "head.unit").alias("a"), F.greatest("unit", "head.unit").alias("b"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,15 +161,16 @@ def _solver(way: Repeats, kind: str):
     return run
 
 
-def repeated_windows(texts: DataFrame, way: Repeats, kind: str, group_slices: int = GROUP_SLICES) -> tuple[DataFrame, DataFrame]:
+def repeated_windows(texts: DataFrame, text: Column, way: Repeats, kind: str,
+                     group_slices: int = GROUP_SLICES) -> tuple[DataFrame, DataFrame]:
     """Windows that occur at least twice.
 
     ``texts`` has ``id`` (long), ``print`` (a hash of the text, to tell rows with one id
-    apart), ``text`` and any further columns. Returns the texts, stored once more with a
+    apart) and any further columns, from which ``text`` is read. Returns the texts, stored once more with a
     mark ``touched`` on those that may hold repeats, and rows (id, print, low, high,
     lowest): windows low .. high - 1 of a text also occur elsewhere, first in ``lowest``.
     """
-    cuts = stored(texts.select("id", "print", "text").mapInArrow(
+    cuts = stored(texts.select("id", "print", text.alias("text")).mapInArrow(
         _cutter(way), "id long, print long, start int, windows int, lead int, phrase long, slice long"), "slices")
     often = cuts.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
     shared = stored(cuts.join(often, "phrase"), "shared")
@@ -187,7 +188,7 @@ def repeated_windows(texts: DataFrame, way: Repeats, kind: str, group_slices: in
 
     fields = ["phrase", "slice", "start", "windows", "lead", "copies", "lowest"]
     listed = kinds.where("kinds > 1").groupBy("id", "print").agg(F.collect_list(F.struct(*fields)).alias("slices"))
-    differing = (marked.where("touched").select("id", "print", "text").dropDuplicates(["id", "print"])
+    differing = (marked.where("touched").select("id", "print", text.alias("text")).dropDuplicates(["id", "print"])
                  .join(listed, ["id", "print"]).select("text", "slices")
                  .mapInArrow(_reader(way), "phrase long, slice long, windows int, lead int, copies long, lowest long, values binary"))
     differing = stored(differing.join(spread, "phrase"), "differing")
@@ -220,12 +221,13 @@ def strip(docs: DataFrame, key: str, text: str, way: Repeats, kind: str, covers:
     others = [f for f in docs.schema.fields if f.name.lower() not in {x.name.lower() for x in fields}]
     marked, found = repeated_windows(
         docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("id"), F.xxhash64(text).alias("print"),
-                    F.col(text).alias("text"), F.struct(*[f.name for f in others]).alias("row")), way, kind, group_slices)
+                    F.struct(*[f.name for f in others]).alias("row")),
+        F.col("row")[text], way, kind, group_slices)
     spans = found.where(covers).groupBy("id", "print").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     empty = F.array().cast("array<struct<low:int,high:int>>")
-    rows = (marked.where("touched").join(spans, ["id", "print"], "left").select("row", "text", "spans")
-            .union(marked.where("not touched").select("row", "text", F.lit(None).cast(spans.schema["spans"].dataType)))
-            .select("row", "text", F.coalesce("spans", empty).alias("spans")))
+    rows = (marked.where("touched").join(spans, ["id", "print"], "left").select("row", "spans")
+            .union(marked.where("not touched").select("row", F.lit(None).cast(spans.schema["spans"].dataType)))
+            .select("row", F.col("row")[text].alias("text"), F.coalesce("spans", empty).alias("spans")))
 
     def run(batches):
         for block in blocks(batches, "text"):

@@ -23,7 +23,7 @@ from tessera.llm.arrays import ALPHANUMERIC, LOWER, PolynomialHashes, add_column
 EXAMPLES = 8_000
 TERMS = 4_096
 # Beginnings of words, in bytes, that count as terms beside the word itself.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
 # Least association (likelihood ratio) of a term with the label.
 ASSOCIATION = 16.0
 NEIGHBOURS = 15
