@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import byte_bpe, decontamination, near_duplicates, suffix_array, suffix_tree
+from tessera.llm import (byte_bpe, decontamination, language_id, license_scan, near_duplicates, packed_ids,
+                         suffix_array, suffix_tree, toxicity, vector_duplicates)
+from tessera.session import job_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,3 +42,30 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Byte-level BPE ids of each document, and the text they decode to."""
     return byte_bpe.token_digests(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document is, judged by labelled ones."""
+    return toxicity.toxicity_scores(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-equal embedding vectors, one of which is kept."""
+    return vector_duplicates.vector_duplicates(_table(spark, root, "embeddings"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    return license_scan.license_report(_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The main language of each document."""
+    return language_id.predicted_languages(_table(spark, root, "documents"))
+
+
+def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as packed token ids, and read every document back."""
+    path = f"{job_folder(spark, 'llm')}/ids"
+    packed_ids.write_ids(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), path)
+    return packed_ids.read_index(spark, path)
