@@ -9,6 +9,7 @@ words of 64 bits, so any range of ids can be unpacked without reading what comes
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import partial
 
@@ -23,6 +24,8 @@ from tessera.llm.arrays import blocks, expand, lists
 GROUP = 64
 # Distinct words that a task remembers before it starts afresh, to bound its memory.
 MEMORY_WORDS = 2_000_000
+# A full stop or comma that closes a word; splitting it off leaves fewer distinct words.
+CLOSING = re.compile(r"(?<=[^\W_])([.,])(?=\s)")
 FILE = "task int, run int, bits int, keys array<long>, ends array<long>, ids binary"
 
 
@@ -56,7 +59,8 @@ def unpack(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    Fits tokenizers that never join characters across white space and drop it.
+    Fits tokenizers that drop white space, ignore case, and never join characters across
+    white space or letters with other characters.
     """
 
     def __init__(self, path: str):
@@ -77,7 +81,8 @@ class WordEncoder:
             self.forget()
         codes, known, used = self.codes, len(self.codes), []
         for text in texts:
-            words = (text or "").split()
+            text = CLOSING.sub(r" \1", text or "")
+            words = (text.lower() if text.isascii() else text).split()
             for word in words:
                 if word not in codes:
                     codes[word] = len(codes)
