@@ -27,6 +27,8 @@ BASE = 1.001
 RATE = 20.0
 # A pair is ruled out when 0.75 is e**-14 times as likely as the best estimate.
 LEAST_LOG_LIKELIHOOD = -14.0
+# First rounds, in which each unit is compared with one other only.
+SINGLE_TURNS = 2
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,8 +148,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     key share its component.
 
     Documents with equal sets are one unit from the start. In each round, the units of a
-    band that aren't connected yet are compared with one or two of them, drawn anew per
-    round; rounds end when one finds no further link. So a large group costs a few comparisons
+    band that aren't connected yet are compared with two of them, drawn anew per round;
+    rounds end when one finds no further link. The first rounds compare each unit with only
+    one other, which already joins most of a large group. So a large group costs a few comparisons
     per member, not one for each pair.
     """
     long = T.LongType()
@@ -177,18 +180,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         heads = labelled.groupBy("band").agg(
             F.min(drawn).alias("one"), F.max(drawn).alias("two"),
             F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        chosen = F.array("one") if turn == 1 else F.array("one", "two")
-        pairs = (labelled.join(heads.select("band", F.explode(chosen).alias("head")), "band")
+        pairs = (labelled.join(heads.select("band", F.explode(F.array("one", "two")).alias("head")), "band")
                  .where("group != head.group and 100 * least(size, head.size) >= "
-                        f"{PERCENT} * greatest(size, head.size)")
-                 .select(F.least("unit", "head.unit").alias("a"), F.greatest("unit", "head.unit").alias("b"))
-                 .distinct())
+                        f"{PERCENT} * greatest(size, head.size)"))
+        if turn <= SINGLE_TURNS:
+            pairs = pairs.groupBy("unit").agg(F.min("head").alias("head"))
+        pairs = pairs.select(F.least("unit", "head.unit").alias("a"), F.greatest("unit", "head.unit").alias("b")).distinct()
         for side in "ab":
             pairs = pairs.join(sets.select(F.col("__id").alias(side), F.col("set").alias(f"set_{side}"),
                                            F.col("sketch").alias(f"sketch_{side}")), side)
         links = stored(pairs.mapInArrow(_verify, "a long, b long"), "links")
         if links.isEmpty():
-            break
+            if turn > SINGLE_TURNS:
+                break
+            continue
         if groups is not None:
             links = links.union(groups.select("node", "component"))
         groups = connected_components(links)
