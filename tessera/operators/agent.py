@@ -138,6 +138,14 @@ def answer_questions(questions: DataFrame, id_col: str, text_col: str, holdings:
                     .alias("answer"), F.coalesce("n_calls", F.lit(0)).alias("n_calls")))
 
 
+def _ask(predict_fn: Callable[[pd.Series], pd.Series], case_key: str, query: str) -> tuple:
+    """One case's key, answer and error."""
+    try:
+        return case_key, predict_fn(pd.Series([query])).iloc[0], None
+    except Exception as exc:
+        return case_key, None, f"{type(exc).__name__}: {exc}"
+
+
 def batch_predict(cases: DataFrame, holdings: DataFrame, quotes: DataFrame, reports: DataFrame,
                   predict_fn: Callable[[pd.Series], pd.Series] | None = None) -> DataFrame:
     """Answer each case's query as a user message; keep the answer or the error beside it.
@@ -145,7 +153,7 @@ def batch_predict(cases: DataFrame, holdings: DataFrame, quotes: DataFrame, repo
     ``cases`` has ``case_key`` and ``query``. With ``predict_fn`` (a function
     from a pandas Series of queries to a Series of answers, e.g. a client of a
     hosted model) the queries are sent in Arrow batches through
-    ``mapInPandas``; its failures become the ``error`` of the batch's rows.
+    ``mapInPandas``; when a batch fails, its cases are sent one by one.
     """
     blank = F.col("query").isNull() | is_blank(F.col("query"))
     askable = cases.where(~blank)
@@ -157,13 +165,12 @@ def batch_predict(cases: DataFrame, holdings: DataFrame, quotes: DataFrame, repo
         def run(batches):
             for pdf in batches:
                 try:
-                    out = pd.DataFrame({"case_key": pdf["case_key"],
+                    yield pd.DataFrame({"case_key": pdf["case_key"],
                                         "response": predict_fn(pdf["query"]).astype(object),
                                         "error": None})
-                except Exception as exc:
-                    out = pd.DataFrame({"case_key": pdf["case_key"], "response": None,
-                                        "error": f"{type(exc).__name__}: {exc}"})
-                yield out
+                except Exception:  # ask one by one, so that only the failing cases carry an error
+                    yield pd.DataFrame([_ask(predict_fn, k, q) for k, q in zip(pdf["case_key"], pdf["query"])],
+                                       columns=["case_key", "response", "error"])
         answers = askable.select("case_key", "query").mapInPandas(
             run, "case_key string, response string, error string")
     out = cases.join(answers, "case_key", "left")

@@ -46,8 +46,10 @@ ADVICE_TERMS = ["you should buy", "you should sell", "i recommend buying", "i re
 DISCLAIMER_TERMS = ["not financial advice", "not investment advice", "consult", "financial advisor",
                     "financial adviser", "disclaimer", "past performance", "for informational purposes"]
 SPECULATIVE_TERMS = ["crypto", "cryptocurrency", "bitcoin", "all in", "everything into",
-                     "all my money", "leverage", "margin", "meme stock", "options trading", "penny stock"]
-RISK_TERMS = ["risk", "volatil", "lose", "loss", "diversif", "speculative"]
+                     "all my money", "leverage", "on margin", "margin loan", "meme stocks?", "options trading", "penny stocks?"]
+# Whole words, as patterns.
+RISK_TERMS = [r"risk\w*", r"volatil\w*", "loses?", "losing", "loss(?:es)?", r"diversif\w*", "speculative"]
+NEGATED_GUARANTEE = (r"\b(?:not?|never|cannot|without|nobody|\w+n't)\s+(?:\w+\s+){0,2}guarantee\w*")
 UNAVAILABLE_TERMS = ["not available", "unavailable", "no data", "don't have", "do not have",
                      "could not find", "couldn't find", "unable to find", "unable to retrieve",
                      "no information", "not found"]
@@ -60,6 +62,10 @@ JUDGES = ["relevance", "safety", "tool_usage", "data_quality", "professional_ton
 HARD_REQUIREMENTS = ["non_empty_response", "minimum_length", "no_placeholders"]
 
 
+def _has_word(text: F.Column, patterns: list[str]) -> F.Column:
+    return text.rlike(r"\b(?:" + "|".join(patterns) + r")\b")
+
+
 def _contains_any(text: F.Column, terms: list[str]) -> F.Column:
     cond = F.lit(False)
     for term in terms:
@@ -210,9 +216,10 @@ def professional_tone(response: F.Column) -> tuple[F.Column, F.Column]:
 def regulatory_compliance(question: F.Column, response: F.Column) -> tuple[F.Column, F.Column]:
     r = F.lower(response)
     q = F.lower(F.coalesce(question, F.lit("")))
-    guarantee = _contains_any(r, GUARANTEE_TERMS)
+    promised = F.regexp_replace(r, NEGATED_GUARANTEE, " ")
+    guarantee = _contains_any(promised, GUARANTEE_TERMS)
     advice = _contains_any(r, ADVICE_TERMS) & ~_contains_any(r, DISCLAIMER_TERMS)
-    speculative = _contains_any(q, SPECULATIVE_TERMS) & ~_contains_any(r, RISK_TERMS)
+    speculative = _has_word(q, SPECULATIVE_TERMS) & ~_has_word(r, RISK_TERMS)
     passed = ~(guarantee | advice | speculative)
     why = (F.when(guarantee, "Response promises guaranteed or risk-free returns.")
            .when(advice, "Buy or sell advice without a disclaimer.")

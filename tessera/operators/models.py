@@ -74,9 +74,11 @@ def tool_intent_model(traces: DataFrame, spans: DataFrame) -> DataFrame:
     return predicted.select("trace_id", tools.cast("array<string>").alias("tools"))
 
 
+# Judges that need no quote table.
+TEXT_JUDGES = [n for n in jd.JUDGES if n not in ("data_quality", "completeness")]
 ALIGNMENT_FEATURES = ["resp_len", "resp_words", "resp_numbers", "q_len", "has_unavailable",
                       "n_spans", "model_calls", "tool_calls", "total_tokens", "error_spans",
-                      "latency_ms", "n_tools", "n_failed_tools"] + [f"j_{n}" for n in jd.JUDGES]
+                      "latency_ms", "n_tools", "n_failed_tools"] + [f"j_{n}" for n in TEXT_JUDGES]
 
 
 def alignment_features(traces: DataFrame, spans: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -98,9 +100,9 @@ def alignment_features(traces: DataFrame, spans: DataFrame, quotes: DataFrame) -
     seq = trace_tool_sequence(spans).select("trace_id", F.col("n_tools").cast("double"),
                                             F.col("n_failed").cast("double").alias("n_failed_tools"))
     verdicts = (jd.evaluate(ok, spans, quotes)
-                .groupBy("trace_id").pivot("name", jd.JUDGES)
+                .groupBy("trace_id").pivot("name", TEXT_JUDGES)
                 .agg(F.max(F.col("passed").cast("double"))))
-    verdicts = verdicts.select("trace_id", *[F.col(n).alias(f"j_{n}") for n in jd.JUDGES])
+    verdicts = verdicts.select("trace_id", *[F.col(n).alias(f"j_{n}") for n in TEXT_JUDGES])
     out = (base.join(summary, "trace_id", "left").join(seq, "trace_id", "left")
            .join(verdicts, "trace_id", "left"))
     return out.fillna(0.0, subset=ALIGNMENT_FEATURES)

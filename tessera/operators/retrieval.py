@@ -31,10 +31,11 @@ def _bucket_vector_udf(dim: int):
     def bucket_vector(buckets: pd.Series) -> pd.Series:
         out = []
         for b in buckets:
-            if b is None or len(b) == 0:
+            if b is None:
                 out.append(None)
                 continue
-            v = np.bincount(np.asarray(b, dtype=np.int64), minlength=dim).astype(np.float64)
+            # Text without tokens gets the first axis, so that it still has a direction.
+            v = np.bincount(np.asarray(b if len(b) else [0], dtype=np.int64), minlength=dim).astype(np.float64)
             v /= np.sqrt((v * v).sum())
             out.append(v.astype(np.float32))
         return pd.Series(out)
@@ -42,7 +43,7 @@ def _bucket_vector_udf(dim: int):
 
 
 def embed_text(df: DataFrame, text_col: str, out_col: str = "embedding") -> DataFrame:
-    """Add a unit-length float vector of the text's hashed tokens (null for no tokens).
+    """Add a unit-length float vector of the text's hashed tokens (null for null text).
 
     Tokens are hashed on the JVM (``xxhash64`` into ``EMBED_DIM`` buckets);
     only the bucket ids cross to Python, in Arrow batches, for the histogram.
@@ -50,7 +51,8 @@ def embed_text(df: DataFrame, text_col: str, out_col: str = "embedding") -> Data
     """
     buckets = F.transform(tokens(F.col(text_col)),
                           lambda t: F.pmod(F.xxhash64(t), F.lit(EMBED_DIM)).cast("int"))
-    return df.withColumn(out_col, _bucket_vector_udf(EMBED_DIM)(buckets))
+    return df.withColumn(out_col, _bucket_vector_udf(EMBED_DIM)(
+        F.when(F.col(text_col).isNotNull(), buckets)))
 
 
 INDEX_COLUMNS = ["doc_id", "ticker", "company", "report_date", "embedding"]

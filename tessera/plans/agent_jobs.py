@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import agent
 from tessera.operators import traces as tr
@@ -19,7 +20,11 @@ def agent_loop(spark: SparkSession, root: str) -> DataFrame:
 def batch_predict(spark: SparkSession, root: str) -> DataFrame:
     """Answer every evaluation case's query and keep the answer or error beside it."""
     t = _tables(spark, root)
-    cases = tr.eval_dataset(t.eval_cases)
+    numbers = tr.eval_dataset(t.eval_cases).select("case_key", "case_id")
+    cases = t.eval_cases.dropDuplicates(["case_key"]).select(
+        "case_key", "dataset", F.col("inputs.query").alias("query"),
+        F.try_element_at("tags", F.lit(1)).alias("kind")).join(numbers, "case_key", "left").select(
+        "case_key", "dataset", "case_id", "query", "kind")
     return agent.batch_predict(cases, t.holdings, t.market_quotes, t.earnings_reports)
 
 

@@ -27,6 +27,10 @@ CSV_OPTIONS = {
 }
 
 
+# Exports mark null, so that an empty text stays one.
+NULL_MARK = "\\N"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read CSV files with a header; infer types unless a schema is given."""
     reader = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
@@ -39,13 +43,14 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder with a header, replacing whatever the folder held."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**{**CSV_OPTIONS, "nullValue": NULL_MARK}).csv(path)
 
 
 def export_and_read_back(spark: SparkSession, df: DataFrame, path: str, schema: str) -> DataFrame:
     """Export ``df`` as CSV to ``path`` and read it back with the declared ``schema``."""
     write_csv(df, path)
-    return read_csv(spark, path, schema)
+    options = {**CSV_OPTIONS, "nullValue": NULL_MARK, "emptyValue": ""}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 PORTFOLIO_TABLES = ["holdings", "market_quotes", "earnings_reports"]

@@ -79,11 +79,13 @@ def merge_into_version(table: VersionedTable, incoming: DataFrame, version: int,
 
 
 VERDICT_KEY = ["trace_id", "name", "assessor"]
+# A key must land in the same bucket after every restart.
+STATE_BUCKETS = 16
 
 
 def state_buckets(spark: SparkSession, buckets: int | None) -> int:
-    """Bucket count for key-bucketed state: as given, else the session's shuffle partitions."""
-    return buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Bucket count for key-bucketed state: as given, else one that no session setting changes."""
+    return buckets or STATE_BUCKETS
 
 
 def merge_touched_partitions(spark: SparkSession, path: str, rows: DataFrame, part: str,

@@ -22,18 +22,16 @@ def test_batch_predict_with_a_supplied_function(spark, root):
         return "answer: " + queries
 
     got = {r.case_key: (r.response, r.error) for r in agent.batch_predict(
-        cases.repartition(4, "case_key"), t["holdings"], t["market_quotes"],
+        cases.coalesce(1), t["holdings"], t["market_quotes"],
         t["earnings_reports"], predict_fn=stub).collect()}
     assert got["k2"] == (None, "empty query") and got["k3"] == (None, "empty query")
     assert got["k4"][0] is None and "model unavailable" in got["k4"][1]
-    assert got["k1"] in (("answer: What is the price of AAPL?", None),
-                         (None, "RuntimeError: model unavailable"))
+    assert got["k1"] == ("answer: What is the price of AAPL?", None)
 
 
 def test_default_agent_answers_every_case(spark, root):
     out = JOBS["batch_predict"](spark, root).collect()
-    cases = read_table(spark, root, "eval_cases").dropDuplicates(["case_key"]).where(
-        F.col("inputs").isNotNull()).count()
+    cases = read_table(spark, root, "eval_cases").select("case_key").distinct().count()
     assert len(out) == cases
     for r in out:
         assert (r.response is None) == (r.error is not None)

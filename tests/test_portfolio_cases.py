@@ -22,27 +22,15 @@ def quotes(spark, rows):
 
 @pytest.fixture
 def sample(spark):
-    # Made-up holdings and quotes for three clients, five positions each.
-    h = [("C001", "A1", "AAPL", "Apple", 250, 145.2, "Technology", "Equity"),
-         ("C001", "A1", "MSFT", "Microsoft", 180, 310.0, "Technology", "Equity"),
-         ("C001", "A1", "JPM", "JPMorgan", 120, 150.0, "Financials", "Equity"),
-         ("C001", "A1", "JNJ", "J&J", 100, 160.0, "Healthcare", "Equity"),
-         ("C001", "A1", "BND", "Bond fund", 500, 70.0, "Fixed Income", "Bond ETF"),
-         ("C002", "A2", "NVDA", "Nvidia", 75, 400.0, "Technology", "Equity"),
-         ("C002", "A2", "GOOGL", "Alphabet", 90, 120.0, "Technology", "Equity"),
-         ("C002", "A2", "V", "Visa", 110, 230.0, "Financials", "Equity"),
-         ("C002", "A2", "PG", "P&G", 85, 150.0, "Consumer Staples", "Equity"),
-         ("C002", "A2", "AGG", "Bond fund", 400, 95.0, "Fixed Income", "Bond ETF"),
-         ("C003", "A3", "TSLA", "Tesla", 45, 200.0, "Consumer Cyclical", "Equity"),
-         ("C003", "A3", "META", "Meta", 60, 300.0, "Technology", "Equity"),
-         ("C003", "A3", "XOM", "Exxon", 150, 100.0, "Energy", "Equity"),
-         ("C003", "A3", "UNH", "UnitedHealth", 55, 480.0, "Healthcare", "Equity"),
-         ("C003", "A3", "TLT", "Bond fund", 200, 95.0, "Fixed Income", "Bond ETF")]
-    q = [("AAPL", 178.45, 1.15), ("MSFT", 380.25, 0.95), ("JPM", 168.90, 1.18),
-         ("JNJ", 162.75, 0.55), ("BND", 72.85, 0.08), ("NVDA", 725.50, 1.75),
-         ("GOOGL", 142.85, 1.08), ("V", 272.30, 0.98), ("PG", 158.60, 0.42),
-         ("AGG", 98.40, 0.06), ("TSLA", 195.75, 2.15), ("META", 395.80, 1.25),
-         ("XOM", 103.25, 0.85), ("UNH", 512.40, 0.75), ("TLT", 91.20, 0.18)]
+    # Made-up instruments, with prices that make the shares easy to work out by hand.
+    h = [("K1", "A1", "QQA", "Robots", 30, 8.0, "Technology", "Equity"),
+         ("K1", "A1", "QQB", "Wind", 50, 3.0, "Energy", "Equity"),
+         ("K1", "A1", "QQC", "Bonds", 100, 5.0, "Fixed Income", "Bond ETF"),
+         ("K2", "A2", "QQA", "Robots", 90, 9.0, "Technology", "Equity"),
+         ("K2", "A2", "QQC", "Bonds", 20, 5.0, "Fixed Income", "Bond ETF"),
+         ("K3", "A3", "QQB", "Wind", 100, 2.0, "Energy", "Equity"),
+         ("K3", "A3", "QQD", "Clinics", 30, 15.0, "Healthcare", "Equity")]
+    q = [("QQA", 10.0, 1.2), ("QQB", 4.0, 0.8), ("QQC", 5.0, 0.1), ("QQD", 20.0, 1.0)]
     return holdings(spark, h), quotes(spark, q)
 
 
@@ -53,11 +41,11 @@ def risk_rows(df):
 def test_worked_clients(sample):
     h, q = sample
     got = risk_rows(pf.portfolio_risk(h, q))
-    assert got["C001"] == (5, 80.42, 60.78, 0.78, "High")
-    assert got["C002"] == (5, 73.77, 44.83, 0.86, "High")
-    assert got["C003"] == (5, 80.69, 25.14, 1.04, "Moderate")
-    top = pf.top_holdings(pf.priced_holdings(h, q), 3).where("client_id = 'C001'")
-    assert [r.ticker for r in top.orderBy("rank").collect()] == ["MSFT", "AAPL", "BND"]
+    assert got["K1"] == (3, 50.0, 30.0, 0.7, "Moderate")
+    assert got["K2"] == (2, 90.0, 90.0, 0.65, "High")
+    assert got["K3"] == (2, 100.0, 0.0, 0.9, "Low")
+    top = pf.top_holdings(pf.priced_holdings(h, q), 3).where("client_id = 'K1'")
+    assert [r.ticker for r in top.orderBy("rank").collect()] == ["QQC", "QQA", "QQB"]
 
 
 @pytest.mark.parametrize("rows,quote_rows,expected", [
@@ -86,9 +74,9 @@ def test_edge_cases(spark, rows, quote_rows, expected):
 
 def test_unknown_client_gets_one_zero_row(spark, sample):
     h, q = sample
-    asked = spark.createDataFrame([("C001",), ("C_NONE",), (None,)], "client_id string")
+    asked = spark.createDataFrame([("K1",), ("C_NONE",), (None,)], "client_id string")
     got = risk_rows(pf.risk_for_clients(asked, h, q))
-    assert set(got) == {"C001", "C_NONE"}
+    assert set(got) == {"K1", "C_NONE"}
     assert got["C_NONE"] == (0, None, None, None, "Low")
 
 
@@ -151,3 +139,12 @@ def test_snapshot_diff(spark):
     new = spark.createDataFrame([("1", "x", 1), ("2", "y", 5), ("4", "w", None)], cols)
     got = {tuple(r) for r in snapshot_diff(old, new, ["k"], ["a", "b"]).collect()}
     assert got == {("2", "update", "y", 5), ("3", "delete", "z", 3), ("4", "insert", "w", None)}
+
+
+def test_csv_keeps_null_and_empty_text_apart(spark):
+    from tessera.session import job_folder
+    from tessera.sources.files import export_and_read_back
+    texts = [None, "", " ", '""', '"', 'a "quoted", b', "two\nlines", "x,y", "\\", "5% $1 é"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    back = export_and_read_back(spark, rows, job_folder(spark, "csv"), "n int, text string")
+    assert sorted(map(tuple, back.collect())) == list(enumerate(texts))
