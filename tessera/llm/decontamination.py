@@ -68,7 +68,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     covered = F.expr("""aggregate(found, named_struct('reach', 0, 'hit', 0), (a, s) -> named_struct(
         'reach', greatest(a.reach, s.start + s.length),
         'hit', a.hit + greatest(0, s.start + s.length - greatest(a.reach, s.start)))).hit""")
-    return (rows.join(seeds, ["id", "print"], "left").withColumn("words", words(F.col("text")))
+    # As a generated column, the words are split once; a later filter would else repeat the
+    # split for each seed.
+    return (rows.join(seeds, ["id", "print"], "left").select("*", F.explode(F.array(words(F.col("text")))).alias("words"))
             .select("row", F.size("words").cast("long").alias("n_words"), found.alias("found"))
             .select("row.*", "n_words", covered.cast("long").alias("n_hit"),
                     F.array_sort(F.array_distinct(F.flatten("found.items"))).alias("items"),
