@@ -28,7 +28,13 @@ RATE = 20.0
 # A pair is ruled out when 0.75 is e**-14 times as likely as the best estimate.
 LEAST_LOG_LIKELIHOOD = -14.0
 # First rounds, in which each unit is compared with one other only.
-SINGLE_TURNS = 2
+FAST_TURNS = 1
+# Each further round has this many times as many heads.
+GROWTH = 8
+# Candidates get a finer sketch, of which two bits of each register are compared first. At
+# similarity 0.75 more than 260 of the 1024 differ with probability 7e-08.
+FINE_REGISTERS = 1024
+MOST_MARKS = 260
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,18 +62,18 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return hashes[new], np.concatenate([[0], np.cumsum(new)])[begin]
 
 
-def sketch(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+def sketch(hashes: np.ndarray, begin: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
     """SetSketch registers of each set (row); zeros for an empty set."""
-    out = np.zeros((len(begin) - 1, REGISTERS), np.uint16)
+    out = np.zeros((len(begin) - 1, registers), np.uint16)
     full = np.flatnonzero(np.diff(begin))
     if not len(full):
         return out
     values = (hashes >> np.uint64(32)).astype(np.uint32)
     rng = np.random.default_rng(7)
-    factors = rng.integers(0, 1 << 31, REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
-    shifts = rng.integers(0, 1 << 32, REGISTERS, np.uint32)
-    heads, least = begin[:-1][full], np.empty((REGISTERS, len(full)), np.uint32)
-    for i in range(REGISTERS):
+    factors = rng.integers(0, 1 << 31, registers, np.uint32) * np.uint32(2) + np.uint32(1)
+    shifts = rng.integers(0, 1 << 32, registers, np.uint32)
+    heads, least = begin[:-1][full], np.empty((registers, len(full)), np.uint32)
+    for i in range(registers):
         least[i] = np.minimum.reduceat(values * factors[i] + shifts[i], heads)
     # The variate grows with the hash, so its minimum is that of the smallest hash.
     variate = -np.log1p(-(least + 0.5) / 2.0 ** 32) / RATE
@@ -75,6 +81,18 @@ def sketch(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return out
 
 
+def marks(registers: np.ndarray) -> np.ndarray:
+    """Two hashed bits of each register, 32 registers to a word."""
+    bits = (mix(registers.astype(np.uint64)) & np.uint64(3)).reshape(len(registers), -1, 32)
+    return np.bitwise_or.reduce(bits << np.arange(0, 64, 2, dtype=np.uint64), axis=2).view(np.int64)
+
+
+def differing(left: str, right: str) -> str:
+    """SQL for how many registers differ in their marks."""
+    return (f"aggregate(zip_with({left}, {right}, (x, y) -> x ^ y), 0, (n, w) -> "
+            f"n + bit_count((w | shiftrightunsigned(w, 1)) & {0x5555555555555555}))")
+
+
 def merge(sketches: np.ndarray) -> np.ndarray:
     """The sketch of the union of all sets whose sketches are given as rows."""
     return sketches.max(axis=0)
@@ -114,9 +132,11 @@ def _sketches():
 def _sets():
     def columns(texts: pa.Array) -> list[pa.Array]:
         hashes, begin = shingle_sets(*text_bytes(texts))
-        registers = sketch(hashes, begin)
+        registers = sketch(hashes, begin, FINE_REGISTERS)
+        own = marks(registers)
         return [pa.array([hashes[a:b].tobytes() for a, b in zip(begin, begin[1:])], pa.binary()),
-                pa.array([r.tobytes() for r in registers], pa.binary())]
+                pa.array([r[:REGISTERS].tobytes() for r in registers], pa.binary()),
+                lists(pa.array(own.reshape(-1)), np.full(len(texts), own.shape[1]))]
     return columns
 
 
@@ -147,11 +167,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     a null key have no links to others, a null component and are kept. Rows that repeat a
     key share its component.
 
-    Documents with equal sets are one unit from the start. In each round, the units of a
-    band that aren't connected yet are compared with two of them, drawn anew per round;
-    rounds end when one finds no further link. The first rounds compare each unit with only
-    one other, which already joins most of a large group. So a large group costs a few comparisons
-    per member, not one for each pair.
+    Documents with equal sets are one unit from the start. In each round, some units of a
+    band are its heads, and the band's other units are compared with them unless a chain of
+    links already joins both. About two units are heads in the first round and eight times as
+    many in each next one, until every unit has had its turn. So no pair of a band is left out,
+    yet a large group of copies costs a few comparisons per member, since it is joined after
+    the first rounds. Before these, one round compares each unit with one head only.
     """
     long = T.LongType()
     fields = [T.StructField("n_shingles", long), T.StructField("__x", long), T.StructField("__y", long),
@@ -162,47 +183,49 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     units = filled.groupBy("__x", "__y").agg(
         F.min("__id").alias("unit"), F.first("n_shingles").alias("size"), F.first("__bands").alias("bands"))
     banded = units.select("unit", "size", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = stored(banded.join(shared, "band"), "bands")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    # Uniform in 0 .. 1 and the same in all bands, so that bands of one group share their heads.
+    draw = F.shiftrightunsigned(F.xxhash64("unit"), 11) / float(1 << 53)
+    members = stored(banded.join(shared, "band").withColumn("draw", draw).select(
+        "band", "unit", "size", "draw",
+        F.ceil(F.log(float(GROWTH), F.greatest(F.lit(1.0), F.col("draw") * F.col("n") / 2))).cast("int").alias("turn")),
+        "bands")
     wanted = members.select(F.col("unit").alias("__id")).distinct()
     binary = T.BinaryType()
     sets = stored(add_columns(base.join(wanted, "__id").dropDuplicates(["__id"]), "__text",
-                              [T.StructField("set", binary), T.StructField("sketch", binary)], _sets)
+                              [T.StructField("set", binary), T.StructField("sketch", binary),
+                               T.StructField("marks", T.ArrayType(long, False))], _sets)
                   .drop("__text"), "sets")
 
-    groups, turn = None, 0
-    while True:
-        turn += 1
+    groups, turn, last = None, -FAST_TURNS, members.agg(F.max("turn")).first()[0]
+    while last is not None and turn <= last:
         labelled = members.withColumn("group", F.col("unit")) if groups is None else (
             members.join(groups, members["unit"] == groups["node"], "left")
-            .select("band", "unit", "size", F.coalesce("component", "unit").alias("group")))
-        drawn = F.struct(F.xxhash64("unit", F.lit(turn)).alias("draw"), "unit", "size", "group")
-        heads = labelled.groupBy("band").agg(
-            F.min(drawn).alias("one"), F.max(drawn).alias("two"),
-            F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        pairs = (labelled.join(heads.select("band", F.explode(F.array("one", "two")).alias("head")), "band")
-                 .where("group != head.group and 100 * least(size, head.size) >= "
-                        f"{PERCENT} * greatest(size, head.size)"))
-        if turn <= SINGLE_TURNS:
+            .select("band", "unit", "size", "turn", "draw", F.coalesce("component", "unit").alias("group")))
+        close = f"100 * least(size, head.size) >= {PERCENT} * greatest(size, head.size)"
+        if turn >= 0:
+            labelled = labelled.where(F.col("turn") >= turn).join(
+                sets.select(F.col("__id").alias("unit"), "marks"), "unit")
+            close += f" and {differing('marks', 'head.marks')} <= {MOST_MARKS}"
+        heads = labelled.where(F.col("turn") == max(turn, 0)).select(
+            "band", F.struct("draw", *(c for c in labelled.columns if c not in ("band", "draw"))).alias("head"))
+        pairs = labelled.join(heads, "band").where(f"group != head.group and draw >= head.draw and {close}")
+        if turn < 0:
             pairs = pairs.groupBy("unit").agg(F.min("head").alias("head"))
         pairs = pairs.select(F.least("unit", "head.unit").alias("a"), F.greatest("unit", "head.unit").alias("b")).distinct()
         for side in "ab":
             pairs = pairs.join(sets.select(F.col("__id").alias(side), F.col("set").alias(f"set_{side}"),
                                            F.col("sketch").alias(f"sketch_{side}")), side)
         links = stored(pairs.mapInArrow(_verify, "a long, b long"), "links")
-        if links.isEmpty():
-            if turn > SINGLE_TURNS:
-                break
-            continue
-        if groups is not None:
-            links = links.union(groups.select("node", "component"))
-        groups = connected_components(links)
+        turn += 1
+        if not links.isEmpty():
+            groups = connected_components(links if groups is None else links.union(groups.select("node", "component")))
 
     found = units.select("__x", "__y", "unit")
     if groups is not None:
         found = found.join(groups, found["unit"] == groups["node"], "left").select(
             "__x", "__y", F.coalesce("component", "unit").alias("unit"))
-    out = rows.drop("__bands").join(found, ["__x", "__y"], "left").select(
+    out = rows.drop("__bands", "__marks").join(found, ["__x", "__y"], "left").select(
         F.col("__id").alias(key), "n_shingles",
         F.when(F.col("n_shingles") > 0, F.when(F.col("__id").isNotNull(), F.col("unit")))
         .otherwise(F.col("__id")).alias("component_id"))

@@ -88,6 +88,18 @@ def test_near_duplicates(docs):
         (k, len(s), group[k], group[k] == k) for k, s in sets.items()}
 
 
+def test_near_duplicates_in_a_crowd(spark):
+    """Few linked pairs among many texts that share much, but not enough, with each other."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=7))
+    common = [word() for _ in range(140)]
+    texts = [common + [word() for _ in range(60)] for _ in range(150)]
+    texts += [t[:-8] + [word() for _ in range(8)] for t in texts[::10]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows).collect()}
+    assert got == {i: i if i < 150 else (i - 150) * 10 for i in range(len(texts))}
+
+
 def test_contamination(spark, docs):
     passage = corpus()[8][1].split()
     items = [(1, " ".join(passage[20:45])), (2, "One, TWO!"), (3, None), (4, ""), (10, "nowhere to be found"), (None, "two"),
