@@ -13,6 +13,7 @@ from tessera.plans import source_jobs as oj
 from tessera.plans import sql_functions as qf
 from tessera.plans import streaming_jobs as sj
 from tessera.plans import trace_jobs as tj
+from tessera.plans import trend_jobs as nj
 
 JOBS = {
     "priced_holdings": pj.priced_holdings,
@@ -66,6 +67,11 @@ JOBS = {
     "evaluate_traces": ej.evaluate_traces,
     "pass_rates": ej.pass_rates,
     "deployment_gate": ej.deployment_gate,
+    "run_deployment_gate": nj.run_deployment_gate,
+    "judge_drift": nj.judge_drift,
+    "prompt_version_regressions": nj.prompt_version_regressions,
+    "tool_latency_by_name": nj.tool_latency_by_name,
+    "span_self_time": nj.span_self_time,
     "run_quality_scorecard": ej.run_quality_scorecard,
     "validate_labels": rj.validate_labels,
     "labeling_session": rj.labeling_session,
