@@ -115,12 +115,16 @@ def similar_enough(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_ri
     return (best >= grid[:, 0]) | (score[:, 0] - score.max(axis=1) >= LEAST_LOG_LIKELIHOOD)
 
 
+def band_values(registers: np.ndarray) -> np.ndarray:
+    """One hash for each band of four registers; it differs between bands."""
+    bands = mix(registers.view(np.uint64))  # four registers of 16 bits make one value
+    return mix(bands + np.arange(bands.shape[1], dtype=np.uint64))
+
+
 def _sketches():
     def columns(texts: pa.Array) -> list[pa.Array]:
         hashes, begin = shingle_sets(*text_bytes(texts))
-        registers = sketch(hashes, begin)
-        bands = mix(registers.view(np.uint64))  # four registers of 16 bits make one value
-        bands = mix(bands + np.arange(bands.shape[1], dtype=np.uint64))
+        bands = band_values(sketch(hashes, begin))
         sizes = np.diff(begin)
         totals = [np.append(np.zeros(1, np.uint64), np.cumsum(mix(hashes, seed))) for seed in (1, 2)]
         sums = [total[begin[1:]] - total[begin[:-1]] for total in totals]
@@ -134,9 +138,11 @@ def _sets():
         hashes, begin = shingle_sets(*text_bytes(texts))
         registers = sketch(hashes, begin, FINE_REGISTERS)
         own = marks(registers)
+        codes = (band_values(sketch(hashes, begin)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
         return [pa.array([hashes[a:b].tobytes() for a, b in zip(begin, begin[1:])], pa.binary()),
                 pa.array([r[:REGISTERS].tobytes() for r in registers], pa.binary()),
-                lists(pa.array(own.reshape(-1)), np.full(len(texts), own.shape[1]))]
+                lists(pa.array(own.reshape(-1)), np.full(len(texts), own.shape[1])),
+                lists(pa.array(codes.reshape(-1)), np.full(len(texts), codes.shape[1]))]
     return columns
 
 
@@ -172,7 +178,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links already joins both. About two units are heads in the first round and eight times as
     many in each next one, until every unit has had its turn. So no pair of a band is left out,
     yet a large group of copies costs a few comparisons per member, since it is joined after
-    the first rounds. Before these, one round compares each unit with one head only.
+    the first rounds. Before these, one round compares each unit with one head only. Later a
+    pair is compared in the first band that it shares and in no other, and bands whose
+    remaining units are all joined are left out.
     """
     long = T.LongType()
     fields = [T.StructField("n_shingles", long), T.StructField("__x", long), T.StructField("__y", long),
@@ -182,41 +190,52 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     filled = rows.where("n_shingles > 0 and __id is not null")
     units = filled.groupBy("__x", "__y").agg(
         F.min("__id").alias("unit"), F.first("n_shingles").alias("size"), F.first("__bands").alias("bands"))
-    banded = units.select("unit", "size", F.explode("bands").alias("band"))
+    banded = units.select("unit", "size", F.posexplode("bands").alias("place", "band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     # Uniform in 0 .. 1 and the same in all bands, so that bands of one group share their heads.
     draw = F.shiftrightunsigned(F.xxhash64("unit"), 11) / float(1 << 53)
     members = stored(banded.join(shared, "band").withColumn("draw", draw).select(
-        "band", "unit", "size", "draw",
+        "band", "place", "unit", "size", "draw",
         F.ceil(F.log(float(GROWTH), F.greatest(F.lit(1.0), F.col("draw") * F.col("n") / 2))).cast("int").alias("turn")),
         "bands")
     wanted = members.select(F.col("unit").alias("__id")).distinct()
     binary = T.BinaryType()
     sets = stored(add_columns(base.join(wanted, "__id").dropDuplicates(["__id"]), "__text",
                               [T.StructField("set", binary), T.StructField("sketch", binary),
-                               T.StructField("marks", T.ArrayType(long, False))], _sets)
+                               T.StructField("marks", T.ArrayType(long, False)),
+                               T.StructField("codes", T.ArrayType(T.IntegerType(), False))], _sets)
                   .drop("__text"), "sets")
 
-    groups, turn, last = None, -FAST_TURNS, members.agg(F.max("turn")).first()[0]
-    while last is not None and turn <= last:
+    groups, turn = None, -FAST_TURNS
+    while True:
         labelled = members.withColumn("group", F.col("unit")) if groups is None else (
             members.join(groups, members["unit"] == groups["node"], "left")
-            .select("band", "unit", "size", "turn", "draw", F.coalesce("component", "unit").alias("group")))
+            .select(*members.columns, F.coalesce("component", "unit").alias("group")))
         close = f"100 * least(size, head.size) >= {PERCENT} * greatest(size, head.size)"
         if turn >= 0:
-            labelled = labelled.where(F.col("turn") >= turn).join(
-                sets.select(F.col("__id").alias("unit"), "marks"), "unit")
-            close += f" and {differing('marks', 'head.marks')} <= {MOST_MARKS}"
+            labelled = labelled.where(F.col("turn") >= turn)
+            mixed = labelled.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+            labelled = stored(labelled.join(mixed.where("low < high").select("band"), "band"), "open")
+            if labelled.isEmpty():
+                break
+            members = labelled.drop("group")
+            labelled = labelled.join(sets.select(F.col("__id").alias("unit"), "marks", "codes"), "unit")
+            close += (" and array_position(zip_with(codes, head.codes, (x, y) -> x = y), true) = place + 1"
+                      f" and {differing('marks', 'head.marks')} <= {MOST_MARKS}")
         heads = labelled.where(F.col("turn") == max(turn, 0)).select(
-            "band", F.struct("draw", *(c for c in labelled.columns if c not in ("band", "draw"))).alias("head"))
+            "band", F.struct("draw", *(c for c in labelled.columns if c not in ("band", "place", "draw"))).alias("head"))
         pairs = labelled.join(heads, "band").where(f"group != head.group and draw >= head.draw and {close}")
         if turn < 0:
             pairs = pairs.groupBy("unit").agg(F.min("head").alias("head"))
-        pairs = pairs.select(F.least("unit", "head.unit").alias("a"), F.greatest("unit", "head.unit").alias("b")).distinct()
+        # Stored, so that few pairs reach the sets without a shuffle of all sets.
+        pairs = stored(pairs.select(F.least("unit", "head.unit").alias("a"), F.greatest("unit", "head.unit").alias("b"))
+                       .distinct(), "pairs")
+        compared = pairs
         for side in "ab":
-            pairs = pairs.join(sets.select(F.col("__id").alias(side), F.col("set").alias(f"set_{side}"),
-                                           F.col("sketch").alias(f"sketch_{side}")), side)
-        links = stored(pairs.mapInArrow(_verify, "a long, b long"), "links")
+            needed = sets.join(pairs.select(F.col(side).alias("__id")), "__id", "left_semi")
+            compared = compared.join(needed.select(F.col("__id").alias(side), F.col("set").alias(f"set_{side}"),
+                                                   F.col("sketch").alias(f"sketch_{side}")), side)
+        links = stored(compared.mapInArrow(_verify, "a long, b long"), "links")
         turn += 1
         if not links.isEmpty():
             groups = connected_components(links if groups is None else links.union(groups.select("node", "component")))
