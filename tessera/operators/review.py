@@ -52,14 +52,14 @@ def current_schemas(schemas: DataFrame) -> DataFrame:
 def validate_labels(assessments: DataFrame, schemas: DataFrame) -> DataFrame:
     """Every reviewer label with its schema version and whether it is a current option.
 
-    The schema table is a fixed handful of rows, so the join is a broadcast.
-    Extra columns ``session_id`` and ``created_at`` are kept for the jobs below.
+    Spark picks the join by the size of the schema table. Extra columns
+    ``session_id`` and ``created_at`` are kept for the jobs below.
     """
     cur = current_schemas(schemas).select("name", F.col("version").alias("schema_version"),
                                           "options")
     labels = (assessments.where(F.col("source_type") == "HUMAN")
               .dropDuplicates(["assessment_id"])
-              .join(F.broadcast(cur), "name"))
+              .join(cur, "name"))
     valid = F.coalesce(F.array_contains("options", F.col("value")), F.lit(False))
     return labels.select("assessment_id", "trace_id", "name", "assessor", "value",
                          F.col("schema_version").cast("int").alias("schema_version"),
@@ -76,11 +76,11 @@ def counted_labels(labels: DataFrame) -> DataFrame:
 
 
 def labeling_tasks(recent: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Each chosen trace paired with every current schema (a fixed, broadcast table)."""
+    """Each chosen trace paired with every current schema."""
     cur = current_schemas(schemas).select(F.col("name").alias("schema_name"),
                                           F.col("version").cast("int").alias("schema_version"),
                                           "options").withColumn("_k", F.lit(1))
-    return (recent.withColumn("_k", F.lit(1)).join(F.broadcast(cur), "_k")
+    return (recent.withColumn("_k", F.lit(1)).join(cur, "_k")
             .select("experiment_id", "trace_id", "rank", "schema_name", "schema_version",
                     "options"))
 
@@ -145,7 +145,7 @@ def majority_labels(counted: DataFrame, schemas: DataFrame) -> DataFrame:
     pos = current_schemas(schemas).select(
         "name", F.posexplode("options").alias("_pos", "value"))
     votes = (counted.groupBy("trace_id", "name", "value").agg(F.count(F.lit(1)).alias("_v"))
-             .join(F.broadcast(pos), ["name", "value"], "left"))
+             .join(pos, ["name", "value"], "left"))
     best = votes.groupBy("trace_id", "name").agg(
         F.max(F.struct("_v", "_pos", "value")).alias("_b"))
     return best.select("trace_id", "name", F.col("_b.value").alias("option"))
