@@ -24,8 +24,12 @@ from tessera.llm.arrays import blocks, expand, lists
 GROUP = 64
 # Distinct words that a task remembers before it starts afresh, to bound its memory.
 MEMORY_WORDS = 2_000_000
-# A full stop or comma that closes a word; splitting it off leaves fewer distinct words.
-CLOSING = re.compile(r"(?<=[^\W_])([.,])(?=\s)")
+# A full stop or comma that closes a word; splitting it off leaves fewer distinct words. Only
+# after ASCII: normalizing can turn other letters into a letter and a mark that joins the stop.
+CLOSING = re.compile(r"(?<=[A-Za-z0-9])([.,])(?=[ \t-\r])")
+# str.split() drops these separators, but to tokenizers they are text.
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
+UNSPACED = re.compile(r"[^ \t-\r]+")
 FILE = "task int, run int, bits int, keys array<long>, ends array<long>, ids binary"
 
 
@@ -60,7 +64,8 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     Fits tokenizers that drop white space, ignore case, and never join characters across
-    white space or letters with other characters.
+    white space or letters with other characters. Unicode normalization (NFC) doesn't join
+    characters across white space either, so the ids equal those of the whole text.
     """
 
     def __init__(self, path: str):
@@ -82,7 +87,8 @@ class WordEncoder:
         codes, known, used = self.codes, len(self.codes), []
         for text in texts:
             text = CLOSING.sub(r" \1", text or "")
-            words = (text.lower() if text.isascii() else text).split()
+            text = text.lower() if text.isascii() else text
+            words = UNSPACED.findall(text) if SEPARATORS.search(text) else text.split()
             for word in words:
                 if word not in codes:
                     codes[word] = len(codes)

@@ -148,6 +148,20 @@ def test_packed_ids_round_trip(spark, docs):
         start += len(ids)
 
 
+def test_packed_ids_equal_whole_texts():
+    """Words are encoded one by one, but the ids are those of the whole text."""
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, rng = Tokenizer.from_file(path), random.Random(6)
+    # Made-up text: separators, white space, marks, and letters that normalizing takes apart.
+    odd = [*"abK19.,.,' \n\t\x1c\x1d\x1e\x1f\x85\xa0\u2003\u3000\u200b\u0301\u0327\u09bc\u09df\u095e\u212a\u0130\u1100\u1161", "'s"]
+    texts = ["a\x1fb", "\u0995\u09df, \u0995", "\u0915\u095e. x", None, ""]
+    texts += ["".join(rng.choices(odd, k=rng.randint(1, 20))) for _ in range(3000)]
+    ids, ends = packed_ids.WordEncoder(path).encode(texts, 1)
+    for text, start, end in zip(texts, np.append(0, ends), ends):
+        assert ids[start:end].tolist() == library.encode(text or "", add_special_tokens=False).ids + [1], ascii(text)
+
+
 def test_vector_duplicates(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(8, 16))
