@@ -143,36 +143,52 @@ def cosine_search(questions: DataFrame, qkey: str, qtext: str, docs: DataFrame,
 
 
 def approx_cosine_search(questions: DataFrame, qkey: str, qtext: str, docs: DataFrame,
-                         dtext: str = "indexed_doc", k: int = 2,
-                         postings_per_token: int = 100) -> DataFrame:
-    """Approximate top-``k`` search over truncated, impact-ordered postings.
-
-    Each token keeps only the ``postings_per_token`` reports where it weighs
-    most (count / vector length), so a very common token contributes a bounded
-    number of candidates instead of every report. Candidates are the reports
-    reached through any of the question's tokens; each candidate's score is
-    then the exact cosine over all shared tokens. The per-token limit is a
-    window filter Spark applies before the shuffle as well as after it.
+                         dtext: str = "indexed_doc", k: int = 2) -> DataFrame:
+    """Top-``k`` search that scores only reports in which a shared token weighs enough.
+
+    The reports of the rarest token that at least ``k`` reports have are scored
+    first; the ``k``-th best of them is a score the answer can't fall below. If a
+    question's tokens all had their largest weight (count / vector length) in one
+    report, its score would be the sum of these. A report whose weights all stay
+    below the share ``lowest score / sum`` of the largest can't reach the lowest
+    score. Every other report is scored exactly over all shared tokens, so no
+    answer is lost, however many reports there are.
     """
-    q_post = token_counts(questions, qkey, qtext)
+    # Read several times below; checkpoints keep texts from being split again each time.
+    q_post = token_counts(questions, qkey, qtext).checkpoint()
+    q_norm = _norms(q_post, qkey).withColumnRenamed("n2", "qn2")
     d_post = token_counts(docs, "doc_id", dtext, by_key=True)
-    d_norm = _norms(d_post, "doc_id").withColumnRenamed("n2", "dn2")
-    impact = d_post.join(d_norm, "doc_id").withColumn(
-        "_w", F.col("tf") / F.sqrt(F.col("dn2").cast("double")))
-    w = Window.partitionBy("token").orderBy(F.col("_w").desc(), F.col("doc_id"))
-    top_postings = (impact.withColumn("_r", F.row_number().over(w))
-                    .where(F.col("_r") <= postings_per_token).select("token", "doc_id"))
-    candidates = (q_post.select(qkey, "token").join(top_postings, "token")
+    d_post = (d_post.join(_norms(d_post, "doc_id").withColumnRenamed("n2", "dn2"), "doc_id")
+              .withColumnRenamed("tf", "dtf").checkpoint())
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        dots = (pairs.join(q_post, qkey)
+                .join(d_post, ["doc_id", "token"]).groupBy(qkey, "doc_id", "dn2")
+                .agg(F.sum(F.col("tf") * F.col("dtf")).alias("dot")))
+        return (dots.join(q_norm, qkey)
+                .select(qkey, "doc_id",
+                        (F.col("dot") / F.sqrt(F.col("qn2").cast("double") *
+                                               F.col("dn2").cast("double"))).alias("score")))
+
+    postings = d_post.select(
+        "token", "doc_id", (F.col("dtf") / F.sqrt(F.col("dn2").cast("double"))).alias("_weight"))
+    terms = q_post.join(postings.groupBy("token").agg(
+        F.count(F.lit(1)).alias("_docs"), F.max("_weight").alias("_most")), "token")
+    rarest = (terms.where(F.col("_docs") >= k).groupBy(qkey)
+              .agg(F.min(F.struct("_docs", "token")).alias("_t")).select(qkey, "_t.token"))
+    lowest = (_rank_top(scored(rarest.join(postings, "token").select(qkey, "doc_id")), qkey, k)
+              .where(F.col("rank") == k).select(qkey, F.col("score").alias("_lowest"))
+              .checkpoint())
+    # The factor keeps rounding from leaving out a tie.
+    shares = (terms.groupBy(qkey).agg(F.sum(F.col("tf") * F.col("_most")).alias("_sum"))
+              .join(q_norm, qkey).join(lowest, qkey)
+              .select(qkey, (F.col("_lowest") * F.sqrt(F.col("qn2").cast("double")) /
+                             F.col("_sum") * (1 - 1e-9)).alias("_share")))
+    needed = terms.join(shares, qkey, "left").select(
+        qkey, "token", (F.col("_most") * F.coalesce("_share", F.lit(0.0))).alias("_least"))
+    candidates = (needed.join(postings, "token").where(F.col("_weight") >= F.col("_least"))
                   .select(qkey, "doc_id").distinct())
-    dots = (candidates.join(q_post, qkey)
-            .join(d_post.withColumnRenamed("tf", "dtf"), ["doc_id", "token"])
-            .groupBy(qkey, "doc_id").agg(F.sum(F.col("tf") * F.col("dtf")).alias("dot")))
-    scored = (dots.join(_norms(q_post, qkey).withColumnRenamed("n2", "qn2"), qkey)
-              .join(d_norm, "doc_id")
-              .select(qkey, "doc_id",
-                      (F.col("dot") / F.sqrt(F.col("qn2").cast("double") *
-                                             F.col("dn2").cast("double"))).alias("score")))
-    top = _rank_top(scored, qkey, k)
+    top = _rank_top(scored(candidates), qkey, k)
     return _rank_top(_with_zero_fill(questions, top, docs, qkey, k), qkey, k)
 
 

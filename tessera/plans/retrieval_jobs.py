@@ -60,7 +60,7 @@ def earnings_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def earnings_search_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate top-two reports per question, skipping very common tokens as candidates."""
+    """Top-two reports per question, scoring only reports that can be among them."""
     t = _tables(spark, root)
     docs, _, _ = rt.index_sources(t.earnings_reports)
     return rt.approx_cosine_search(_questions(t.eval_cases), "case_key", "query", docs, k=2)

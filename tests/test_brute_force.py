@@ -1,11 +1,14 @@
 """Jobs without exact reference SQL, checked against plain-Python readings of their rules."""
 
 import json
+import random
 import unicodedata
 from decimal import Decimal
 
+import pytest
 import regex
 
+from tessera.operators import retrieval
 from tessera.plans.registry import JOBS
 from tessera.sources.tables import read_table
 
@@ -206,6 +209,20 @@ def test_approximate_search_recall(spark, root):
             assert ranks[1] >= ranks[2] - 1e-12
 
 
+@pytest.mark.parametrize("n_reports", [300, 3000])
+def test_approximate_search_keeps_recall_as_reports_grow(spark, n_reports):
+    """Made-up reports of equally common words: the best match is no word's heaviest report."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(30)]
+    text = lambda: "report of " + " ".join(rng.sample(words, 6))
+    docs = spark.createDataFrame([(f"d{i:05}", text()) for i in range(n_reports)], "doc_id string, indexed_doc string")
+    asked = spark.createDataFrame([(f"q{i}", text()) for i in range(40)] + [("q40", "of"), ("q41", "unknown")],
+                                  "case_key string, query string")
+    exact, found = ({(r.case_key, r.rank, r.doc_id, r.score) for r in search(asked, "case_key", "query", docs).collect()}
+                    for search in (retrieval.cosine_search, retrieval.approx_cosine_search))
+    assert len(exact) == 84 and found == exact
+
+
 def test_latency_percentiles_rank_error(spark, root):
     durations = {}
     for s in _unique_spans(spark, root):
