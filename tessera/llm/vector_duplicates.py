@@ -7,15 +7,17 @@ pivot's list those that share at least two pivots are compared exactly.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import connected_components, stored
 
 COSINE = 0.93
-# Vectors drawn as reference points, and how many describe a vector.
+# Vectors of each length drawn as reference points, and how many describe a vector.
 PIVOTS = 64
 NEAREST = 6
 SHARED = 2
@@ -23,15 +25,11 @@ SHARED = 2
 LIST_BLOCK = 2048
 
 
-def _describe(pivots: np.ndarray, dims: np.ndarray, batches):
+def _describe(pivots: dict[int, np.ndarray], batches):
     """One row for each of a vector's nearest pivots, with the set of all of them as bits."""
     for batch in batches:
         rows = [np.array(v, np.float64) for v in batch["vector"].to_pylist()]
-        out = []
-        for i, v in enumerate(rows):
-            own = np.flatnonzero(dims == len(v))
-            near = own[np.argsort(-(pivots[own, :len(v)] @ (v / np.linalg.norm(v))), kind="stable")[:NEAREST]]
-            out.append(near)
+        out = [np.argsort(-(pivots[len(v)] @ (v / np.linalg.norm(v))), kind="stable")[:NEAREST] for v in rows]
         sizes = [len(x) for x in out]
         where = pa.array(np.repeat(np.arange(len(rows)), sizes))
         bits = np.array([sum(1 << int(p) for p in near) for near in out], np.uint64).view(np.int64)
@@ -92,14 +90,14 @@ def vector_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "em
     rows = rows.withColumn("vector", F.when(sound, F.col("vector")))
     units = stored(rows.where("vector is not null").groupBy("label", "vector").agg(
         F.min("id").alias("unit"), F.count("*").alias("copies")), "units")
-    drawn = [np.array(r.vector) for r in units.orderBy(F.xxhash64("vector"), "unit").limit(PIVOTS).select("vector").collect()]
-    dims = np.array([len(v) for v in drawn], np.int64)
-    pivots = np.zeros((len(drawn), max(dims, default=0)))
-    for i, v in enumerate(drawn):
-        pivots[i, :len(v)] = v / np.linalg.norm(v)
+    draw = Window.partitionBy(F.size("vector")).orderBy(F.xxhash64("vector"), "unit")
+    drawn = defaultdict(list)
+    for row in units.withColumn("draw", F.row_number().over(draw)).where(F.col("draw") <= PIVOTS).orderBy("draw").select("vector").collect():
+        drawn[len(row.vector)].append(np.array(row.vector) / np.linalg.norm(row.vector))
+    pivots = {n: np.stack(own) for n, own in drawn.items()}
 
     listed = stored(units.mapInArrow(
-        lambda batches: _describe(pivots, dims, batches),
+        lambda batches: _describe(pivots, batches),
         units.select("unit", "label", "copies").schema.add("pivot", "integer").add("pivots", "long").add("vector", "binary")), "lists")
     place = ["label", "pivot", F.length("vector").alias("width")]
     sizes = listed.groupBy(*place).agg(F.ceil(F.count("*") / LIST_BLOCK).cast("int").alias("blocks"))

@@ -180,6 +180,13 @@ def test_vector_duplicates(spark):
     assert all(got[k[0]].n_links == 0 and got[k[0]].kept for k in odd)
 
 
+def test_vector_duplicates_of_a_rare_length(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(2000)] + [(2000, [1.0, 2.0, 3.0]), (2001, [1.0, 2.0, 3.1])]
+    got = vector_duplicates.vector_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 as label"))
+    assert [(r.n_links, r.component_id) for r in got.where("vec_id >= 2000").collect()] == [(1, 2000)] * 2
+
+
 def test_license_scan(spark):
     texts = ["Released under the MIT License.", "a permit, licensed", None, "", "mit-LICENSE apache\nlicense", "a summit license"]
     rows = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).orderBy("id").collect()
