@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm import (byte_bpe, decontamination, language_id, license_scan, near_duplicates, packed_ids,
-                         suffix_array, suffix_tree, toxicity, vector_duplicates)
+                         personal_data, suffix_array, suffix_tree, toxicity, vector_duplicates)
 from tessera.session import job_folder
 
 
@@ -69,3 +69,8 @@ def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
     path = f"{job_folder(spark, 'llm')}/ids"
     packed_ids.write_ids(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), path)
     return packed_ids.read_index(spark, path)
+
+
+def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return personal_data.personal_data_digests(_table(spark, root, "documents"))
