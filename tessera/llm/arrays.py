@@ -125,6 +125,20 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, size: int = BLOCK_BYTES
             yield batch.slice(a, b - a)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], group: str = "group") -> Iterator[pa.Table]:
+    """Join and cut batches, which are sorted by a long column, so that no group is cut."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([*(rest.to_batches() if rest else []), batch])
+        values = table[group].to_numpy()
+        cut = int(np.searchsorted(values, values[-1])) if len(values) else 0
+        if cut:
+            yield table.slice(0, cut).combine_chunks()
+        rest = table.slice(cut)
+    if rest:
+        yield rest.combine_chunks()
+
+
 def add_columns(rows: DataFrame, text: str, fields: list[T.StructField],
                 make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
                 size: int = BLOCK_BYTES) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.arrays import (LOWER, NON_SPACE, PolynomialHashes, add_columns, lists, mix,
-                                text_bytes, word_spans)
+                                text_bytes, whole_groups, word_spans)
 from tessera.llm.graph import connected_components, stored
 
 SHINGLE = 5
@@ -27,10 +27,10 @@ BASE = 1.001
 RATE = 20.0
 # A pair is ruled out when 0.75 is e**-14 times as likely as the best estimate.
 LEAST_LOG_LIKELIHOOD = -14.0
-# First rounds, in which each unit is compared with one other only.
-FAST_TURNS = 1
-# Each further round has this many times as many heads.
-GROWTH = 8
+# Shingles of one band that are compared in one piece (8 bytes each); larger bands are cut.
+PIECE = 1 << 18
+# Stands for all groups of a band that don't fill a piece.
+POOL = -(1 << 63) + 1
 # Candidates get a finer sketch, of which two bits of each register are compared first. At
 # similarity 0.75 more than 260 of the 1024 differ with probability 7e-08.
 FINE_REGISTERS = 1024
@@ -87,10 +87,10 @@ def marks(registers: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(bits << np.arange(0, 64, 2, dtype=np.uint64), axis=2).view(np.int64)
 
 
-def differing(left: str, right: str) -> str:
-    """SQL for how many registers differ in their marks."""
-    return (f"aggregate(zip_with({left}, {right}, (x, y) -> x ^ y), 0, (n, w) -> "
-            f"n + bit_count((w | shiftrightunsigned(w, 1)) & {0x5555555555555555}))")
+def differing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many registers differ in their marks."""
+    x = left ^ right
+    return np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=-1, dtype=np.int64)
 
 
 def merge(sketches: np.ndarray) -> np.ndarray:
@@ -126,42 +126,122 @@ def _sketches():
         hashes, begin = shingle_sets(*text_bytes(texts))
         bands = band_values(sketch(hashes, begin))
         sizes = np.diff(begin)
-        totals = [np.append(np.zeros(1, np.uint64), np.cumsum(mix(hashes, seed))) for seed in (1, 2)]
-        sums = [total[begin[1:]] - total[begin[:-1]] for total in totals]
-        return [pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums),
+        return [pa.array(sizes), _sums(hashes, begin, 1), _sums(hashes, begin, 2),
                 lists(pa.array(bands.reshape(-1).view(np.int64)), np.full(len(texts), bands.shape[1]))]
     return columns
 
 
+def _sums(hashes: np.ndarray, begin: np.ndarray, seed: int) -> pa.Array:
+    """One hash for each set."""
+    total = np.append(np.zeros(1, np.uint64), np.cumsum(mix(hashes, seed)))
+    return pa.array((total[begin[1:]] - total[begin[:-1]]).view(np.int64))
+
+
 def _sets():
     def columns(texts: pa.Array) -> list[pa.Array]:
         hashes, begin = shingle_sets(*text_bytes(texts))
         registers = sketch(hashes, begin, FINE_REGISTERS)
-        own = marks(registers)
-        codes = (band_values(sketch(hashes, begin)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-        return [pa.array([hashes[a:b].tobytes() for a, b in zip(begin, begin[1:])], pa.binary()),
-                pa.array([r[:REGISTERS].tobytes() for r in registers], pa.binary()),
-                lists(pa.array(own.reshape(-1)), np.full(len(texts), own.shape[1])),
-                lists(pa.array(codes.reshape(-1)), np.full(len(texts), codes.shape[1]))]
+        codes = (band_values(sketch(hashes, begin)) >> np.uint64(32)).astype(np.uint32)
+        packed = ([hashes[a:b] for a, b in zip(begin, begin[1:])], registers[:, :REGISTERS], marks(registers), codes)
+        return [_sums(hashes, begin, 1), *(pa.array([x.tobytes() for x in column], pa.binary()) for column in packed)]
     return columns
 
 
+def _numbers(column, kind) -> list[np.ndarray]:
+    return [np.frombuffer(x, kind) for x in column.to_pylist()]
+
+
+def linked(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether two full sets are similar enough."""
+    both = len(left) + len(right)
+    shared = both - len(np.unique(np.concatenate([left, right])))
+    return 100 * shared >= PERCENT * (both - shared)
+
+
 def _verify(batches):
     """Keep the pairs whose full sets are similar enough."""
-    def arrays(column, kind):
-        return [np.frombuffer(x, kind) for x in column.to_pylist()]
-
-    for whole in batches:
-        for batch in (whole.slice(a, 512) for a in range(0, len(whole), 512)):
-            left, right = arrays(batch["set_a"], np.uint64), arrays(batch["set_b"], np.uint64)
-            sizes = [np.fromiter(map(len, x), np.int64, len(x)) for x in (left, right)]
-            keep = similar_enough(np.stack(arrays(batch["sketch_a"], np.uint16)),
-                                  np.stack(arrays(batch["sketch_b"], np.uint16)), *sizes)
-            for i in np.flatnonzero(keep):
-                both = len(left[i]) + len(right[i])
-                shared = both - len(np.unique(np.concatenate([left[i], right[i]])))
-                keep[i] = 100 * shared >= PERCENT * (both - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+    for batch in batches:
+        keep = [linked(a, b) for a, b in zip(_numbers(batch["set_a"], np.uint64), _numbers(batch["set_b"], np.uint64))]
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def links_within(sets: list[np.ndarray], sketches: np.ndarray, own: np.ndarray, codes: np.ndarray,
+                 group: np.ndarray, side: np.ndarray, place: int) -> list[tuple[int, int]]:
+    """Links that join all groups of one piece of a band which its pairs can join.
+
+    A pair is compared if it shares no earlier band, if its groups aren't joined yet, and if its
+    sketches allow a link. ``side`` is 0 for sets that meet all others, else 1 or 2, which only meet each other.
+    """
+    sizes, group, found = np.fromiter(map(len, sets), np.int64, len(sets)), group.copy(), []
+    pairs = [np.zeros((0, 3), np.int64)]
+    for i in range(len(sets) - 1):
+        j = np.arange(i + 1, len(sets))
+        j = j[(group[j] != group[i]) & ((side[j] != side[i]) | (side[i] == 0))
+              & (100 * np.minimum(sizes[j], sizes[i]) >= PERCENT * np.maximum(sizes[j], sizes[i]))]
+        apart = differing(own[i], own[j])
+        j, apart = j[apart <= MOST_MARKS], apart[apart <= MOST_MARKS]
+        first = (codes[j] == codes[i]).argmax(axis=1) == place
+        pairs.append(np.stack([np.full(first.sum(), i), j[first], apart[first]], axis=1))
+    pairs = np.concatenate(pairs)
+
+    def join(some: np.ndarray) -> None:
+        for i, j in some[:, :2].tolist():
+            if group[i] != group[j] and linked(sets[i], sets[j]):
+                found.append((i, j))
+                group[group == group[j]] = group[i]
+
+    # The closest partner of each set joins most of a large group; few pairs are left then.
+    pairs = pairs[np.lexsort((pairs[:, 2], pairs[:, 0]))]
+    nearest = np.append(True, pairs[1:, 0] != pairs[:-1, 0])[:len(pairs)]
+    join(pairs[nearest])
+    pairs = pairs[~nearest]
+    pairs = pairs[np.argsort(pairs[:, 2], kind="stable")]
+    for at in range(0, len(pairs), 4096):
+        part = pairs[at:at + 4096]
+        part = part[group[part[:, 0]] != group[part[:, 1]]]
+        if len(part):
+            i, j = part[:, 0], part[:, 1]
+            join(part[similar_enough(sketches[i], sketches[j], sizes[i], sizes[j])])
+    return found
+
+
+def _compare(batches):
+    """Links within each piece of a band."""
+    for table in whole_groups(batches):
+        piece = table["group"].to_numpy()
+        cuts = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
+        for a, b in zip(cuts, np.append(cuts[1:], len(piece))):
+            part = table.slice(a, b - a)
+            unit = part["unit"].to_numpy()
+            found = links_within(
+                _numbers(part["set"], np.uint64), *(np.stack(_numbers(part[c], kind)) for c, kind in
+                                                    (("sketch", np.uint16), ("marks", np.uint64), ("codes", np.uint32))),
+                part["joined"].to_numpy(), part["side"].to_numpy(), part["place"][0].as_py())
+            if found:
+                i, j = np.array(found).T
+                yield pa.RecordBatch.from_arrays([pa.array(unit[i]), pa.array(unit[j])], names=["a", "b"])
+
+
+def _pieces(members: DataFrame) -> DataFrame:
+    """Deal the members of each band to pieces of bounded size in which all its groups meet.
+
+    ``members`` has (band, place, unit, set_id, size, joined). A band's sets are cut at random. A
+    group that fills a piece has pieces of its own, and these don't meet each other, since
+    its members are joined already. So a band with one large group takes work in proportion to it.
+    """
+    shingles = members.groupBy("band", "joined").agg(F.sum("size").alias("all"))
+    large = shingles.where(F.col("all") > PIECE).select("band", "joined", F.col("joined").alias("home"))
+    members = members.join(large, ["band", "joined"], "left").withColumn("home", F.coalesce("home", F.lit(POOL)))
+    homes = members.groupBy("band", "home").agg(F.expr(f"cast(ceil(sum(size) / {PIECE}) as int)").alias("cuts"))
+    placed = members.join(homes, ["band", "home"]).withColumn(
+        "own", F.struct("home", F.expr("cast(pmod(xxhash64(set_id), cuts) as int) as cut")))
+    # The cuts of a band meet; most bands have one.
+    cuts = homes.select("band", F.explode(F.expr("transform(sequence(0, cuts - 1), cut -> struct(home, cut))")).alias("own"))
+    meets = cuts.join(cuts.select("band", F.col("own").alias("other")), "band").where(
+        f"own.home != other.home or own.home = {POOL}")
+    return placed.drop("home", "cuts", "size").join(meets, ["band", "own"]).select(
+        "place", "unit", "set_id", "joined", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("group"),
+        F.expr("case when own = other then 0 when own < other then 1 else 2 end").alias("side"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -171,18 +251,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ``component_id`` (the smallest key it can reach by links) and ``kept`` (whether that
     is its own). Texts without words (also null) have no shingles and no links. Rows with
     a null key have no links to others, a null component and are kept. Rows that repeat a
-    key share its component.
-
-    Documents with equal sets are one unit from the start. In each round, some units of a
-    band are its heads, and the band's other units are compared with them unless a chain of
-    links already joins both. About two units are heads in the first round and eight times as
-    many in each next one, until every unit has had its turn. So no pair of a band is left out,
-    yet a large group of copies costs a few comparisons per member, since it is joined after
-    the first rounds. Before these, one round compares each unit with one head only. Later a
-    pair is compared in the first band that it shares and in no other, and bands whose
-    remaining units are all joined are left out.
+    key are judged by their own texts.
+
+    Documents with equal sets are one unit from the start. First, each unit is compared with one
+    other of its bands, which joins most of a large group of near copies. Then all pairs of a
+    band that aren't joined yet are compared within one task, on sketches first and on full sets
+    where these allow a link, and only the links that join something leave the task.
     """
-    long = T.LongType()
+    long, binary = T.LongType(), T.BinaryType()
     fields = [T.StructField("n_shingles", long), T.StructField("__x", long), T.StructField("__y", long),
               T.StructField("__bands", T.ArrayType(long, False))]
     base = docs.select(F.col(key).cast("long").alias("__id"), F.col(text).alias("__text"))
@@ -190,61 +266,33 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     filled = rows.where("n_shingles > 0 and __id is not null")
     units = filled.groupBy("__x", "__y").agg(
         F.min("__id").alias("unit"), F.first("n_shingles").alias("size"), F.first("__bands").alias("bands"))
-    banded = units.select("unit", "size", F.posexplode("bands").alias("place", "band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    # Uniform in 0 .. 1 and the same in all bands, so that bands of one group share their heads.
-    draw = F.shiftrightunsigned(F.xxhash64("unit"), 11) / float(1 << 53)
-    members = stored(banded.join(shared, "band").withColumn("draw", draw).select(
-        "band", "place", "unit", "size", "draw",
-        F.ceil(F.log(float(GROWTH), F.greatest(F.lit(1.0), F.col("draw") * F.col("n") / 2))).cast("int").alias("turn")),
-        "bands")
-    wanted = members.select(F.col("unit").alias("__id")).distinct()
-    binary = T.BinaryType()
-    sets = stored(add_columns(base.join(wanted, "__id").dropDuplicates(["__id"]), "__text",
-                              [T.StructField("set", binary), T.StructField("sketch", binary),
-                               T.StructField("marks", T.ArrayType(long, False)),
-                               T.StructField("codes", T.ArrayType(T.IntegerType(), False))], _sets)
-                  .drop("__text"), "sets")
-
-    groups, turn = None, -FAST_TURNS
-    while True:
-        labelled = members.withColumn("group", F.col("unit")) if groups is None else (
-            members.join(groups, members["unit"] == groups["node"], "left")
-            .select(*members.columns, F.coalesce("component", "unit").alias("group")))
-        close = f"100 * least(size, head.size) >= {PERCENT} * greatest(size, head.size)"
-        if turn >= 0:
-            labelled = labelled.where(F.col("turn") >= turn)
-            mixed = labelled.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-            labelled = stored(labelled.join(mixed.where("low < high").select("band"), "band"), "open")
-            if labelled.isEmpty():
-                break
-            members = labelled.drop("group")
-            labelled = labelled.join(sets.select(F.col("__id").alias("unit"), "marks", "codes"), "unit")
-            close += (" and array_position(zip_with(codes, head.codes, (x, y) -> x = y), true) = place + 1"
-                      f" and {differing('marks', 'head.marks')} <= {MOST_MARKS}")
-        heads = labelled.where(F.col("turn") == max(turn, 0)).select(
-            "band", F.struct("draw", *(c for c in labelled.columns if c not in ("band", "place", "draw"))).alias("head"))
-        pairs = labelled.join(heads, "band").where(f"group != head.group and draw >= head.draw and {close}")
-        if turn < 0:
-            pairs = pairs.groupBy("unit").agg(F.min("head").alias("head"))
-        # Stored, so that few pairs reach the sets without a shuffle of all sets.
-        pairs = stored(pairs.select(F.least("unit", "head.unit").alias("a"), F.greatest("unit", "head.unit").alias("b"))
-                       .distinct(), "pairs")
-        compared = pairs
-        for side in "ab":
-            needed = sets.join(pairs.select(F.col(side).alias("__id")), "__id", "left_semi")
-            compared = compared.join(needed.select(F.col("__id").alias(side), F.col("set").alias(f"set_{side}"),
-                                                   F.col("sketch").alias(f"sketch_{side}")), side)
-        links = stored(compared.mapInArrow(_verify, "a long, b long"), "links")
-        turn += 1
-        if not links.isEmpty():
-            groups = connected_components(links if groups is None else links.union(groups.select("node", "component")))
-
-    found = units.select("__x", "__y", "unit")
-    if groups is not None:
-        found = found.join(groups, found["unit"] == groups["node"], "left").select(
-            "__x", "__y", F.coalesce("component", "unit").alias("unit"))
-    out = rows.drop("__bands", "__marks").join(found, ["__x", "__y"], "left").select(
+    # One id can stand on several texts, so a set is named by its hash as well.
+    banded = units.select("unit", F.struct("unit", "__x").alias("set_id"), "size", F.posexplode("bands").alias("place", "band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("unit"), "set_id"))["set_id"].alias("head")).where("n > 1")
+    members = stored(banded.join(shared.drop("n"), "band"), "bands")
+    wanted = members.select("set_id").distinct()
+    sets = stored(add_columns(base.join(wanted.select(F.col("set_id.unit").alias("__id")).distinct(), "__id"), "__text",
+                              [T.StructField("__x", long), *(T.StructField(c, binary) for c in ("set", "sketch", "marks", "codes"))], _sets)
+                  .select(F.struct(F.col("__id").alias("unit"), "__x").alias("set_id"), "set", "sketch", "marks", "codes")
+                  .join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+
+    pairs = (members.where("set_id != head").groupBy("set_id").agg(F.min(F.struct(F.xxhash64("head"), "head"))["head"].alias("head")))
+    for side, column in (("a", "set_id"), ("b", "head")):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(column), F.col("set").alias(f"set_{side}")), column)
+    first = stored(pairs.select(F.col("set_id.unit").alias("a"), F.col("head.unit").alias("b"), "set_a", "set_b")
+                   .mapInArrow(_verify, "a long, b long"), "first-links")
+    groups = stored(connected_components(first), "first-groups")
+    labelled = members.join(groups, members["unit"] == groups["node"], "left").select(
+        "band", "place", "unit", "set_id", "size", F.coalesce("component", "unit").alias("joined"))
+    mixed = labelled.groupBy("band").agg(F.min("joined").alias("low"), F.max("joined").alias("high")).where("low < high")
+    dealt = _pieces(stored(labelled.join(mixed.select("band"), "band"), "open-bands"))
+    links = (dealt.join(sets, "set_id").drop("set_id").repartition("group").sortWithinPartitions("group")
+             .mapInArrow(_compare, "a long, b long"))
+    groups = connected_components(stored(links, "links").union(groups.select("node", "component")))
+
+    found = units.select("__x", "__y", "unit").join(groups, F.col("unit") == F.col("node"), "left").select(
+        "__x", "__y", F.coalesce("component", "unit").alias("unit"))
+    out = rows.drop("__bands").join(found, ["__x", "__y"], "left").select(
         F.col("__id").alias(key), "n_shingles",
         F.when(F.col("n_shingles") > 0, F.when(F.col("__id").isNotNull(), F.col("unit")))
         .otherwise(F.col("__id")).alias("component_id"))

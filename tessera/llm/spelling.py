@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.arrays import whole_groups
 from tessera.llm.graph import stored
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
@@ -48,20 +49,6 @@ def _halves() -> Column:
     return F.expr(f"array({', '.join(kinds)})")
 
 
-def _whole_groups(batches):
-    """Join and cut batches so that rows of one group (sorted) are never apart."""
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch]).combine_chunks()
-        group = table["group"].to_numpy()
-        cut = int(np.searchsorted(group, group[-1])) if len(group) else 0
-        if cut:
-            yield table.slice(0, cut)
-        rest = table.slice(cut)
-    if rest is not None and len(rest):
-        yield rest
-
-
 def letter_counts(words: list[str]) -> np.ndarray:
     """How often each word has each letter, a row per word.
 
@@ -130,7 +117,7 @@ def near_pairs(words: list[str], group: np.ndarray, longer: np.ndarray, tail: np
 
 def _compare(batches):
     """For each word of a group: near words, and the most frequent of them."""
-    for table in _whole_groups(batches):
+    for table in whole_groups(batches):
         words, n = table["word"].to_pylist(), table["n"].to_numpy()
         columns = [table[c].to_numpy().astype(np.int64) for c in ("group", "longer", "tail", "side")]
         i, j = near_pairs(words, columns[0], columns[1], columns[2].astype(bool), columns[3])

@@ -72,7 +72,9 @@ def test_repeated_passages(docs, group_slices):
         assert row.kept_text == " ".join(w for w, g in zip(own, gone) if not g)
 
 
-def test_near_duplicates(docs):
+@pytest.mark.parametrize("piece", [1 << 18, 300])
+def test_near_duplicates(docs, monkeypatch, piece):
+    monkeypatch.setattr(near_duplicates, "PIECE", piece)  # small pieces cut every band
     sets = {}
     for key, text in corpus():
         words = SPACED.findall((text or "").translate(LOW))
