@@ -5,6 +5,7 @@ from __future__ import annotations
 from tessera.plans import agent_jobs as gj
 from tessera.plans import assistant_jobs as aj
 from tessera.plans import evaluation_jobs as ej
+from tessera.plans import history_jobs as hj
 from tessera.plans import model_jobs as mj
 from tessera.plans import portfolio_jobs as pj
 from tessera.plans import retrieval_jobs as vj
@@ -31,6 +32,10 @@ JOBS = {
     "client_risk_report": pj.client_risk_report,
     "holdings_validation": pj.holdings_validation,
     "market_quotes_validation": pj.market_quotes_validation,
+    "client_exposure_history": hj.client_exposure_history,
+    "client_return_risk": hj.client_return_risk,
+    "position_gains": hj.position_gains,
+    "holding_risk_share": hj.holding_risk_share,
     "build_requests": aj.build_requests,
     "prepend_system_prompt": aj.prepend_system_prompt,
     "route_conversations": aj.route_conversations,

@@ -17,6 +17,10 @@ SCHEMAS: dict[str, str] = {
     "holdings": (
         "client_id string, account_number string, ticker string, asset_name string, "
         "quantity int, avg_cost double, sector string, asset_class string"),
+    "holdings_history": (
+        "client_id string, account_number string, ticker string, as_of date, quantity int, "
+        "sector string, asset_class string, recorded_at timestamp"),
+    "quote_history": "ticker string, quote_date date, close_price double, beta double, loaded_at timestamp",
     "earnings_reports": (
         "doc_id string, ticker string, company string, report_date date, indexed_doc string"),
     "report_changes": (
