@@ -20,15 +20,24 @@ from tessera.llm.suffix_array import remove_repeated_bytes
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose toxicity is below one half."""
-    model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    """Keep the documents whose toxicity is below one half; all of them if no example is labelled toxic."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    if labels.where("toxic = 1").join(docs.where("text is not null"), "doc_id", "left_semi").isEmpty():
+        return docs
+    return toxicity.score(docs, toxicity.fit(docs, labels)).where("toxicity < 0.5").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-equal group; rows without id stay."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each near-equal group, once.
+
+    Rows without id stay, and so does an id that stands on several texts if one of them stays.
+    Rows that repeat both id and text leave one.
+    """
+    found = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    found = stored(found.where("not kept or n > 1 or doc_id is null"), "not-single")
+    single = docs.join(found, "doc_id", "left_anti").where("doc_id is not null")
+    several = docs.join(found.where("kept"), docs["doc_id"].eqNullSafe(found["doc_id"]), "left_semi")
+    return single.union(several.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
