@@ -5,6 +5,7 @@ from __future__ import annotations
 from tessera.plans import agent_jobs as gj
 from tessera.plans import assistant_jobs as aj
 from tessera.plans import evaluation_jobs as ej
+from tessera.plans import function_catalog as fc
 from tessera.plans import history_jobs as hj
 from tessera.plans import model_jobs as mj
 from tessera.plans import portfolio_jobs as pj
@@ -13,6 +14,7 @@ from tessera.plans import review_jobs as rj
 from tessera.plans import source_jobs as oj
 from tessera.plans import sql_functions as qf
 from tessera.plans import streaming_jobs as sj
+from tessera.plans import text_jobs as xj
 from tessera.plans import trace_jobs as tj
 from tessera.plans import trend_jobs as nj
 
@@ -36,6 +38,9 @@ JOBS = {
     "client_return_risk": hj.client_return_risk,
     "position_gains": hj.position_gains,
     "holding_risk_share": hj.holding_risk_share,
+    "tool_function_catalog": fc.tool_function_catalog,
+    "uncovered_questions": xj.uncovered_questions,
+    "earnings_revenue_facts": xj.earnings_revenue_facts,
     "build_requests": aj.build_requests,
     "prepend_system_prompt": aj.prepend_system_prompt,
     "route_conversations": aj.route_conversations,

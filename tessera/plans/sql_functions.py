@@ -34,16 +34,12 @@ RETURN SELECT q.ticker, q.current_price, q.day_change_pct, q.week_change_pct, q.
        FROM market_quotes q WHERE q.ticker = ticker_quote.p_ticker
 """
 
-RISK_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION client_risk(p_client_id STRING)
-RETURNS TABLE (client_id STRING, total_positions INT, equity_exposure_pct DOUBLE,
-               tech_concentration_pct DOUBLE, avg_beta DOUBLE, risk_level STRING)
-RETURN
+RISK_BODY = """
   WITH priced AS (
     SELECT h.sector, h.asset_class, q.beta,
            CAST(h.quantity AS DECIMAL(12,0)) * CAST(q.current_price AS DECIMAL(24,8)) AS v
-    FROM holdings h LEFT JOIN market_quotes q ON h.ticker = q.ticker
-    WHERE h.client_id = client_risk.p_client_id),
+    FROM {schema}holdings h LEFT JOIN {schema}market_quotes q ON h.ticker = q.ticker
+    WHERE h.client_id = {key}),
   sums AS (
     SELECT CAST(count(*) AS INT) AS n,
            CAST(sum(v) AS DECIMAL(28,8)) AS t,
@@ -51,7 +47,7 @@ RETURN
            CAST(coalesce(sum(CASE WHEN sector = 'Technology' THEN v END), 0) AS DECIMAL(28,8)) AS k,
            sum(coalesce(CAST(beta AS DECIMAL(20,10)), CAST(1 AS DECIMAL(20,10)))) AS b
     FROM priced)
-  SELECT client_risk.p_client_id, n,
+  SELECT {result}n,
          CAST(round(CAST(e / nullif(t, 0) AS DECIMAL(30,10)) * CAST(100 AS DECIMAL(3,0)), 2) AS DOUBLE),
          CAST(round(CAST(k / nullif(t, 0) AS DECIMAL(30,10)) * CAST(100 AS DECIMAL(3,0)), 2) AS DOUBLE),
          CAST(round(b / nullif(n, 0), 2) AS DOUBLE),
@@ -65,6 +61,13 @@ RETURN
   FROM sums
 """
 
+RISK_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION client_risk(p_client_id STRING)
+RETURNS TABLE (client_id STRING, total_positions INT, equity_exposure_pct DOUBLE,
+               tech_concentration_pct DOUBLE, avg_beta DOUBLE, risk_level STRING)
+RETURN
+""" + RISK_BODY.format(schema="", key="client_risk.p_client_id", result="client_risk.p_client_id, ")
+
 
 def register_lookup_functions(spark: SparkSession, holdings: DataFrame,
                               quotes: DataFrame) -> None:
