@@ -8,10 +8,12 @@ words of 64 bits, so any range of ids can be unpacked without reading what comes
 
 from __future__ import annotations
 
+import hashlib
 import os
-import re
+import sys
 import zlib
 from functools import partial
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.arrays import blocks, expand, lists
+from tessera.llm.arrays import (ALPHANUMERIC, LOWER, NON_SPACE, PolynomialHashes, blocks, expand, lists, mix,
+                                text_bytes, word_spans)
 
 GROUP = 64
-# Distinct words that a task remembers before it starts afresh, to bound its memory.
-MEMORY_WORDS = 2_000_000
-# A full stop or comma that closes a word; splitting it off leaves fewer distinct words. Only
-# after ASCII: normalizing can turn other letters into a letter and a mark that joins the stop.
-CLOSING = re.compile(r"(?<=[A-Za-z0-9])([.,])(?=[ \t-\r])")
-# str.split() drops these separators, but to tokenizers they are text.
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
-UNSPACED = re.compile(r"[^ \t-\r]+")
+# Distinct words that a worker remembers before it starts afresh, to bound its memory.
+MEMORY_WORDS = 1_500_000
+# Ends the last token of each word in the vocabulary.
+END_OF_WORD = "</w>"
+# Longer words get a cryptographic hash: repetitive ones can share a polynomial hash.
+LONG_WORD = 256
 FILE = "task int, run int, bits int, keys array<long>, ends array<long>, ids binary"
 
 
@@ -63,9 +64,10 @@ def unpack(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    Fits tokenizers that drop white space, ignore case, and never join characters across
-    white space or letters with other characters. Unicode normalization (NFC) doesn't join
-    characters across white space either, so the ids equal those of the whole text.
+    Words are found and told apart on the bytes of a whole block of texts. This fits tokenizers
+    that drop white space, ignore case, and never join characters across white space or letters
+    with other characters. Unicode normalization (NFC) doesn't join characters across white
+    space either, so the ids equal those of the whole text.
     """
 
     def __init__(self, path: str):
@@ -74,45 +76,111 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        self.closing = np.zeros(1 << self.bits, bool)
+        self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(END_OF_WORD)]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.codes: dict[str, int] = {}
+        self.codes: dict[int, int] = {}
         self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, whose codes follow those known."""
+        plain = self.closing.any() & np.fromiter((w.isalpha() and max(w) < "\u0100" for w in words), bool, len(words))
+        starts, sizes, ids, used = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [self.ids], len(self.ids)
+        for which, encode in ((np.flatnonzero(plain), self._letters), (np.flatnonzero(~plain), self._words)):
+            for a in range(0, len(which), 5_000):
+                part = which[a:a + 5_000]
+                found, lengths = encode([words[k] for k in part])
+                starts[part], sizes[part] = used + np.cumsum(lengths) - lengths, lengths
+                ids.append(found)
+                used += len(found)
+        self.starts, self.sizes = np.append(self.starts, starts), np.append(self.sizes, sizes)
+        self.ids = np.concatenate(ids)
+
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        coded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(coded.ids, np.uint32), np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words))
+
+    def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of Latin letters are never divided, so a word ends with each id that marks an end. This is faster."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        return ids, np.diff(np.flatnonzero(self.closing[ids]), prepend=-1)
+
+    def encode(self, texts: pa.Array | list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts on end, each closed by ``end``, and where each text ends."""
         if len(self.codes) > MEMORY_WORDS:
             self.forget()
-        codes, known, used = self.codes, len(self.codes), []
-        for text in texts:
-            text = CLOSING.sub(r" \1", text or "")
-            text = text.lower() if text.isascii() else text
-            words = UNSPACED.findall(text) if SEPARATORS.search(text) else text.split()
-            for word in words:
-                if word not in codes:
-                    codes[word] = len(codes)
-            used.append(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)))
-        new = list(codes)[known:]
-        for a in range(0, len(new), 10_000):
-            part = new[a:a + 10_000]
-            coded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(part))
-            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-            self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, np.array(coded.ids, np.uint32))
-        ends = np.cumsum([int(self.sizes[u].sum()) + 1 for u in used])
-        flat = np.concatenate(used)
-        out = np.full(ends[-1], end, np.uint32)
+        data, offsets = text_bytes(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        starts, ends, hashes, lowered, first = distinct_words(data, offsets)
+        order = np.argsort(hashes)
+        sorted_hashes = hashes[order]
+        new = np.append(True, sorted_hashes[1:] != sorted_hashes[:-1])[:len(order)]
+        group = np.empty(len(order), np.int64)
+        group[order] = np.cumsum(new) - 1
+        codes, known, unknown = self.codes, [], []
+        for h, k in zip(sorted_hashes[new].tolist(), order[new].tolist()):
+            code = codes.get(h)
+            if code is None:
+                code = codes[h] = len(codes)
+                unknown.append(k)
+            known.append(code)
+        source = {True: LOWER[data].tobytes() if unknown else b"", False: data.tobytes() if unknown else b""}
+        self.learn([source[low][a:b].decode(errors="replace") for a, b, low in
+                    zip(starts[unknown].tolist(), ends[unknown].tolist(), lowered[unknown].tolist())])
+        flat = np.array(known, np.int64)[group]
+        total = np.append(0, np.cumsum(self.sizes[flat]))
+        closes = total[first[1:]] + np.arange(1, len(first))
+        out = np.full(closes[-1] if len(closes) else 0, end, np.uint32)
         body = np.ones(len(out), bool)
-        body[ends - 1] = False
+        body[closes - 1] = False
         out[body] = self.ids[expand(self.starts[flat], self.sizes[flat])]
-        return out, ends
+        return out, closes
+
+
+def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, end and hash of each word, whether it is hashed in lower case, and each text's first word.
+
+    Words stand between ASCII white space. Those of ASCII only are hashed in lower case; in
+    others, case can decide how letters and marks are composed. A full stop or comma that closes a
+    word is a word of its own, which leaves fewer distinct ones, but only after an ASCII letter or
+    digit: normalizing can turn other letters into a letter and a mark that joins the stop.
+    """
+    starts, ends, first = word_spans(data, offsets, NON_SPACE)
+    if len(starts):
+        last = data[ends - 1]
+        before = data[np.maximum(ends - 2, 0)]
+        closed = np.flatnonzero((ends - starts > 1) & ((last == ord(".")) | (last == ord(","))) & ALPHANUMERIC[before] & (before < 128))
+        first = first + np.searchsorted(closed, first)
+        stops = ends[closed] - 1
+        ends[closed] -= 1
+        starts, ends = np.insert(starts, closed + 1, stops), np.insert(ends, closed + 1, stops + 1)
+    high = np.append(0, np.cumsum(data > 127))
+    lowered = high[ends] == high[starts]
+    hashes = np.where(lowered, PolynomialHashes(LOWER[data]).ranges(starts, ends), PolynomialHashes(data).ranges(starts, ends))
+    hashes = mix(hashes + (ends - starts).astype(np.uint64))
+    for k in np.flatnonzero(ends - starts > LONG_WORD):
+        word = data[starts[k]:ends[k]]
+        word = LOWER[word] if lowered[k] else word
+        hashes[k] = int.from_bytes(hashlib.blake2b(word.tobytes(), digest_size=8).digest())
+    return starts, ends, hashes, lowered, first
+
+
+def _encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, with the words of earlier tasks.
+
+    Code is shipped anew with each task; a module of its own outlasts them.
+    """
+    kept = sys.modules.setdefault("tessera_worker_state", ModuleType("tessera_worker_state"))
+    if getattr(kept, "path", None) != path:
+        kept.path, kept.encoder = path, WordEncoder(path)
+    return kept.encoder
 
 
 def _runs(path: str, end: int, batches):
-    encoder, task, run = WordEncoder(path), TaskContext.get().partitionId(), 0
+    encoder, task, run = _encoder(path), TaskContext.get().partitionId(), 0
     for block in blocks(batches, "text"):
-        ids, ends = encoder.encode(block["text"].to_pylist(), end)
+        ids, ends = encoder.encode(block["text"], end)
         one = np.array([len(block)])
         yield pa.RecordBatch.from_arrays(
             [pa.array([task], pa.int32()), pa.array([run], pa.int32()), pa.array([encoder.bits], pa.int32()),
