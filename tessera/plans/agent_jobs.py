@@ -28,7 +28,11 @@ def batch_predict(spark: SparkSession, root: str) -> DataFrame:
     return agent.batch_predict(cases, t.holdings, t.market_quotes, t.earnings_reports)
 
 
-def guideline_judge_job(spark: SparkSession, root: str) -> DataFrame:
-    """Score every finished trace against the default advice rubric."""
+def guideline_judge_job(spark: SparkSession, root: str, name: str = DEFAULT_NAME,
+                        guidelines: str = DEFAULT_GUIDELINES, judge_fn=None) -> DataFrame:
+    """Score every finished trace against the caller's rubric, by default one on advice.
+
+    ``judge_fn`` sends rubric and responses to a language model; see ``guideline_judge``.
+    """
     t = _tables(spark, root)
-    return guideline_judge(t.traces, DEFAULT_NAME, DEFAULT_GUIDELINES)
+    return guideline_judge(t.traces, name, guidelines, judge_fn)
