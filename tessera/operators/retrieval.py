@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, LongType
 
@@ -97,10 +97,34 @@ def _norms(postings: DataFrame, key: str) -> DataFrame:
     return postings.groupBy(key).agg(F.sum(F.col("tf") * F.col("tf")).alias("n2"))
 
 
+# Reports are ranked by these integers, and a score is only computed from them.
+PRODUCTS = ["dot", "dn2"]
+
+
+def _exact_order() -> list[Column]:
+    """Keys that order scores within a question exactly: the digits of ``dot * dot / dn2``.
+
+    The whole part and 36 decimal places tell any two different fractions apart as long as
+    squared lengths stay below 10^18, and equal ones always tie. Texts too long for 64-bit
+    products are divided as decimals.
+    """
+    def quotients(kind: str) -> list[Column]:
+        length, step = F.col("dn2").cast(kind), F.lit(10 ** 9).cast(kind)
+        rest = (F.col("dot").cast(kind) * F.col("dot").cast(kind)).cast(kind)
+        out = []
+        for _ in range(5):
+            out.append(F.call_function("div", rest, length))
+            rest = ((rest % length).cast(kind) * step).cast(kind)
+        return out
+
+    short = (F.col("dot") < 3 * 10 ** 9) & (F.col("dn2") < 9 * 10 ** 9)
+    return [F.when(short, a).otherwise(b).desc() for a, b in zip(quotients("bigint"), quotients("decimal(38,0)"))]
+
+
 def _rank_top(scored: DataFrame, qkey: str, k: int) -> DataFrame:
-    w = Window.partitionBy(qkey).orderBy(F.round("score", 12).desc(), F.col("doc_id").asc())
+    w = Window.partitionBy(qkey).orderBy(*_exact_order(), F.col("doc_id").asc())
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(qkey, F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
+            .select(qkey, F.col("rank").cast("int").alias("rank"), "doc_id", "score", *PRODUCTS))
 
 
 def _with_zero_fill(questions: DataFrame, positive: DataFrame, docs: DataFrame, qkey: str,
@@ -114,8 +138,8 @@ def _with_zero_fill(questions: DataFrame, positive: DataFrame, docs: DataFrame,
     fill = (questions.select(qkey).withColumn("_k", F.lit(1))
             .join(F.broadcast(smallest.withColumn("_k", F.lit(1))), "_k").drop("_k")
             .join(positive.select(qkey, "doc_id"), [qkey, "doc_id"], "left_anti")
-            .withColumn("score", F.lit(0.0)))
-    return positive.select(qkey, "doc_id", "score").unionByName(fill)
+            .select("*", F.lit(0.0).alias("score"), F.lit(0).cast("bigint").alias("dot"), F.lit(1).cast("bigint").alias("dn2")))
+    return positive.select(qkey, "doc_id", "score", *PRODUCTS).unionByName(fill)
 
 
 def cosine_search(questions: DataFrame, qkey: str, qtext: str, docs: DataFrame,
@@ -135,11 +159,11 @@ def cosine_search(questions: DataFrame, qkey: str, qtext: str, docs: DataFrame,
             .groupBy(qkey, "doc_id").agg(F.sum(F.col("tf") * F.col("dtf")).alias("dot")))
     scored = (dots.join(_norms(q_post, qkey).withColumnRenamed("n2", "qn2"), qkey)
               .join(_norms(d_post, "doc_id").withColumnRenamed("n2", "dn2"), "doc_id")
-              .select(qkey, "doc_id",
+              .select(qkey, "doc_id", *PRODUCTS,
                       (F.col("dot") / F.sqrt(F.col("qn2").cast("double") *
                                              F.col("dn2").cast("double"))).alias("score")))
     top = _rank_top(scored, qkey, k)
-    return _rank_top(_with_zero_fill(questions, top, docs, qkey, k), qkey, k)
+    return _rank_top(_with_zero_fill(questions, top, docs, qkey, k), qkey, k).drop(*PRODUCTS)
 
 
 def approx_cosine_search(questions: DataFrame, qkey: str, qtext: str, docs: DataFrame,
@@ -166,7 +190,7 @@ def approx_cosine_search(questions: DataFrame, qkey: str, qtext: str, docs: Data
                 .join(d_post, ["doc_id", "token"]).groupBy(qkey, "doc_id", "dn2")
                 .agg(F.sum(F.col("tf") * F.col("dtf")).alias("dot")))
         return (dots.join(q_norm, qkey)
-                .select(qkey, "doc_id",
+                .select(qkey, "doc_id", *PRODUCTS,
                         (F.col("dot") / F.sqrt(F.col("qn2").cast("double") *
                                                F.col("dn2").cast("double"))).alias("score")))
 
@@ -189,7 +213,42 @@ def approx_cosine_search(questions: DataFrame, qkey: str, qtext: str, docs: Data
     candidates = (needed.join(postings, "token").where(F.col("_weight") >= F.col("_least"))
                   .select(qkey, "doc_id").distinct())
     top = _rank_top(scored(candidates), qkey, k)
-    return _rank_top(_with_zero_fill(questions, top, docs, qkey, k), qkey, k)
+    return _rank_top(_with_zero_fill(questions, top, docs, qkey, k), qkey, k).drop(*PRODUCTS)
+
+
+def companies_named(questions: DataFrame, qkey: str, qtext: str, names: DataFrame) -> DataFrame:
+    """``qkey, company``: the companies whose words stand in a question one after another.
+
+    ``names`` holds each company once, as its words joined by spaces. A name within the place
+    of a longer one doesn't count. Only runs with as many words as some name has are looked up.
+    """
+    lengths = sorted(r[0] for r in names.select(F.size(F.split("company", " "))).distinct().collect())
+    words = questions.select(qkey, tokens(F.col(qtext)).alias("words"))
+    runs = words.select(qkey, "words", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("n")).where(
+        F.size("words") >= F.col("n"))
+    places = (runs.select(qkey, "n", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.size("words") - F.col("n") + 1),
+        lambda i: F.array_join(F.slice("words", i, F.col("n")), " "))).alias("start", "company"))
+        .join(names, "company").withColumn("end", F.col("start") + F.col("n")))
+    before = Window.partitionBy(qkey).orderBy("start", F.col("end").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.coalesce(F.max("end").over(before) >= F.col("end"), F.lit(False))
+    return places.withColumn("_inside", inside).where(~F.col("_inside")).select(qkey, "company").distinct()
+
+
+def search_quality(questions: DataFrame, qkey: str, qtext: str, docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """Whether search finds the companies that each question names, and their newest reports.
+
+    ``hits`` are the ranked results for the questions (``qkey, rank, doc_id``). Questions that
+    name no company have no row.
+    """
+    about = (docs.select("doc_id", "report_date", F.array_join(tokens(F.col("company")), " ").alias("company"))
+             .where(F.col("company") != ""))
+    newest = about.groupBy("company").agg(F.max("report_date").alias("newest"))
+    named = companies_named(questions, qkey, qtext, newest.select("company"))
+    found = (hits.join(about, "doc_id").join(newest, "company").join(named, [qkey, "company"])
+             .groupBy(qkey).agg(F.min("rank").alias("hit_rank"), F.max(F.col("report_date") == F.col("newest")).alias("newest_found")))
+    return (named.groupBy(qkey).agg(F.sort_array(F.collect_list("company")).alias("companies")).join(found, qkey, "left")
+            .select(qkey, "companies", "hit_rank", F.coalesce("newest_found", F.lit(False)).alias("newest_found")))
 
 
 # MinHash banding: 20 bands of 5 hashes. A pair with Jaccard 0.8 becomes a

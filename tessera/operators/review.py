@@ -8,7 +8,7 @@ valid option.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.judges import latest_verdicts
@@ -133,6 +133,34 @@ def label_distribution(counted: DataFrame, schemas: DataFrame) -> DataFrame:
                       (n / F.nullif(F.col("_total"), F.lit(0))).alias("share"))
 
 
+def reviewer_agreement(counted: DataFrame, schemas: DataFrame) -> DataFrame:
+    """How far reviewers agree on each label question, beyond what chance would give.
+
+    Only traces with two counted labels or more take part. ``observed`` is the share of
+    equal pairs among the labels of a trace, averaged with the numbers of labels as weights;
+    ``expected`` is that share among all labels, whatever their trace; ``alpha`` is
+    Krippendorff's alpha for unordered categories. Pairs are counted from the number of
+    labels of each value, never formed.
+    """
+    def equal_pairs(n: str) -> Column:
+        return F.sum(F.col(n) * (F.col(n) - 1))
+
+    votes = counted.groupBy("name", "trace_id", "value").agg(F.count("*").alias("v"))
+    traces = (votes.groupBy("name", "trace_id").agg(F.sum("v").alias("m"), equal_pairs("v").alias("equal"))
+              .where(F.col("m") >= 2))
+    within = (traces.groupBy("name", "m").agg(F.count("*").alias("traces"), F.sum("equal").alias("equal"))
+              .groupBy("name").agg(F.sum("traces").alias("n_traces"), F.sum(F.col("traces") * F.col("m")).alias("n_labels"),
+                                   F.sum(F.col("equal") / (F.col("m") - 1)).alias("equal")))
+    overall = (votes.join(traces.select("name", "trace_id"), ["name", "trace_id"], "left_semi")
+               .groupBy("name", "value").agg(F.sum("v").alias("v")).groupBy("name").agg(equal_pairs("v").alias("any_equal")))
+    n = F.col("n_labels")
+    out = (current_schemas(schemas).select("name").join(within, "name", "left").join(overall, "name", "left")
+           .withColumn("observed", F.col("equal") / n).withColumn("expected", F.col("any_equal") / (n * (n - 1))))
+    return out.select("name", F.coalesce("n_traces", F.lit(0)).alias("n_traces"), F.coalesce(n, F.lit(0)).alias("n_labels"),
+                      "observed", "expected",
+                      (1 - (1 - F.col("observed")) / F.nullif(1 - F.col("expected"), F.lit(0.0))).alias("alpha"))
+
+
 def review_issues(spark: SparkSession, counted: DataFrame) -> DataFrame:
     """Traces reviewers flagged as hallucinated, missing data or non-compliant."""
     issues = spark.createDataFrame(ISSUES, "name string, value string, issue string")

@@ -41,6 +41,7 @@ JOBS = {
     "tool_function_catalog": fc.tool_function_catalog,
     "uncovered_questions": xj.uncovered_questions,
     "earnings_revenue_facts": xj.earnings_revenue_facts,
+    "deidentified_conversations": xj.deidentified_conversations,
     "build_requests": aj.build_requests,
     "prepend_system_prompt": aj.prepend_system_prompt,
     "route_conversations": aj.route_conversations,
@@ -82,6 +83,7 @@ JOBS = {
     "prompt_version_regressions": nj.prompt_version_regressions,
     "tool_latency_by_name": nj.tool_latency_by_name,
     "span_self_time": nj.span_self_time,
+    "failure_patterns": nj.failure_patterns,
     "run_quality_scorecard": ej.run_quality_scorecard,
     "validate_labels": rj.validate_labels,
     "labeling_session": rj.labeling_session,
@@ -91,6 +93,7 @@ JOBS = {
     "review_issues": rj.review_issues,
     "dataset_from_labels": rj.dataset_from_labels,
     "judge_agreement": rj.judge_agreement,
+    "reviewer_agreement": rj.reviewer_agreement,
     "reviewer_activity": rj.reviewer_activity,
     "review_queue": rj.review_queue,
     "reviewer_consensus": rj.reviewer_consensus,
@@ -100,6 +103,7 @@ JOBS.update({
     "earnings_index_build": vj.earnings_index_build,
     "earnings_search": vj.earnings_search,
     "earnings_search_approx": vj.earnings_search_approx,
+    "report_search_quality": vj.report_search_quality,
     "near_duplicate_reports": vj.near_duplicate_reports,
     "report_net_changes": vj.report_net_changes,
     "report_snapshot_diff": vj.report_snapshot_diff,

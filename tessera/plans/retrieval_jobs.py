@@ -10,7 +10,7 @@ from tessera.operators import changes as ch
 from tessera.operators import retrieval as rt
 from tessera.plans.portfolio_jobs import _tables
 from tessera.session import job_folder
-from tessera.streaming.versioned import path_exists
+from tessera.sources.files import path_exists
 
 
 def _questions(cases: DataFrame) -> DataFrame:
@@ -66,6 +66,14 @@ def earnings_search_approx(spark: SparkSession, root: str) -> DataFrame:
     return rt.approx_cosine_search(_questions(t.eval_cases), "case_key", "query", docs, k=2)
 
 
+def report_search_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Whether report search finds the company a question is about, and its newest report."""
+    t = _tables(spark, root)
+    docs, _, _ = rt.index_sources(t.earnings_reports)
+    questions = _questions(t.eval_cases)
+    return rt.search_quality(questions, "case_key", "query", docs, rt.cosine_search(questions, "case_key", "query", docs, k=2))
+
+
 def near_duplicate_reports(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of reports that are near copies (5-token shingles, Jaccard >= 0.7)."""
     return rt.near_duplicates(_tables(spark, root).earnings_reports, 0.7)

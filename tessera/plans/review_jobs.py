@@ -52,6 +52,12 @@ def label_distribution(spark: SparkSession, root: str) -> DataFrame:
     return rv.label_distribution(_counted(t), t.label_schemas)
 
 
+def reviewer_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Whether reviewers agree enough on each question for their labels to be a yardstick."""
+    t = _tables(spark, root)
+    return rv.reviewer_agreement(_counted(t), t.label_schemas)
+
+
 def review_issues(spark: SparkSession, root: str) -> DataFrame:
     """Traces reviewers flagged as hallucinated, missing data or non-compliant."""
     t = _tables(spark, root)

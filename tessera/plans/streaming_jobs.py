@@ -14,8 +14,8 @@ from tessera.operators import retrieval as rt
 from tessera.plans.portfolio_jobs import _tables
 from tessera.plans.retrieval_jobs import build_report_index
 from tessera.session import job_folder
+from tessera.sources.files import path_exists
 from tessera.streaming import incremental as inc
-from tessera.streaming.versioned import VersionedTable
 
 
 def _run_twice(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -28,36 +28,33 @@ def assessment_stream_pass_rates(spark: SparkSession, root: str,
     """Live pass rate per judge, where a newer verdict replaces an older one."""
     _tables(spark, root)
     folder = folder or job_folder(spark, "assessment_stream_pass_rates")
-    handler = inc.latest_verdict_handler(spark, f"{folder}/verdicts")
-    _run_twice(inc.stream_table(spark, root, "assessments"), handler, f"{folder}/checkpoint")
-    return inc.pass_rates_by_judge(spark.read.parquet(f"{folder}/verdicts"))
+    _run_twice(inc.stream_table(spark, root, "assessments"), inc.verdict_handler(f"{folder}/verdicts"),
+               f"{folder}/checkpoint")
+    return inc.pass_rates_by_judge(inc.current_assessments(spark, f"{folder}/verdicts", inc.VERDICT_KEY))
 
 
 def assessment_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Upsert assessments month by month into the current-assessment table, then replay a month.
+    """Merge assessments month by month, then the last month again; return the current ones.
 
-    Each month of ``created_at`` is one incoming batch; the last batch is then
-    merged a second time, which must leave the table unchanged. The table is
-    bucketed by key, and each merge rewrites only the buckets it touches.
+    Each month of ``created_at`` is one incoming batch. Merging a month again must change
+    nothing, whether as a replay or as a new batch.
     """
     t = _tables(spark, root)
-    folder = folder or job_folder(spark, "assessment_merge")
-    path = f"{folder}/current"
-    rows = t.assessments
-    months = [r[0] for r in rows.select(F.date_format("created_at", "yyyyMM").alias("m"))
-              .distinct().orderBy("m").collect()]
-    for month in months + months[-1:]:
-        inc.merge_assessments(spark, path, rows.where(F.date_format("created_at", "yyyyMM") == month))
-    return spark.read.parquet(path).drop("bucket").select(*t.assessments.columns)
+    path = f"{folder or job_folder(spark, 'assessment_merge')}/batches"
+    month = F.date_format("created_at", "yyyyMM")
+    months = [r[0] for r in t.assessments.select(month.alias("m")).distinct().orderBy("m").collect()]
+    for batch_id, value in [*enumerate(months), *enumerate(months[-1:], len(months) - 1), *enumerate(months[-1:], len(months))]:
+        inc.append_batch(t.assessments.where(month == value), path, batch_id)
+    return inc.current_assessments(spark, path, inc.MERGE_KEY)
 
 
 def span_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Ingest the span stream into a day-partitioned span table with a quarantine."""
     _tables(spark, root)
     folder = folder or job_folder(spark, "span_ingest")
-    handler = inc.span_ingest_handler(spark, f"{folder}/spans", f"{folder}/quarantine")
+    handler = inc.span_ingest_handler(f"{folder}/spans", f"{folder}/quarantine")
     _run_twice(inc.stream_table(spark, root, "spans"), handler, f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/spans").drop("day")
+    return inc.current_spans(spark, f"{folder}/spans").drop("day")
 
 
 def span_stream_minute_stats(spark: SparkSession, root: str,
@@ -85,9 +82,8 @@ def earnings_index_sync(spark: SparkSession, root: str, folder: str | None = Non
     t = _tables(spark, root)
     folder = folder or job_folder(spark, "earnings_index_sync")
     base = build_report_index(spark, t.earnings_reports, f"{folder}/build")
-    table = VersionedTable(spark, f"{folder}/index")
-    if table.latest() is None:
-        table.write(inc.index_base(spark.read.parquet(base)), -1, full=True)
-    _run_twice(inc.stream_table(spark, root, "report_changes"), inc.index_sync_handler(table),
-               f"{folder}/checkpoint")
-    return inc.live_index(inc.read_log(table)).select(*rt.INDEX_COLUMNS)
+    index = f"{folder}/index"
+    if not path_exists(spark, f"{index}/batch_id={inc.INITIAL_BUILD}/_SUCCESS"):
+        inc.start_index(spark.read.parquet(base), index)
+    _run_twice(inc.stream_table(spark, root, "report_changes"), inc.index_sync_handler(index), f"{folder}/checkpoint")
+    return inc.live_index(spark, index)

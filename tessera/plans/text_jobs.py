@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import coverage, revenue
+from tessera.operators import coverage, privacy, revenue
 from tessera.session import job_folder, prepare
 from tessera.sources.tables import Tables
 
@@ -22,3 +22,11 @@ def earnings_revenue_facts(spark: SparkSession, root: str, rest: str | None = No
     facts, none = revenue.revenue_facts(Tables(spark, root).earnings_reports)
     none.write.parquet(rest or f"{job_folder(spark, 'earnings_revenue_facts')}/without_revenue")
     return facts
+
+
+def deidentified_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Conversations for outside reviewers, with a neutral label for every client id."""
+    prepare(spark)
+    t = Tables(spark, root)
+    return privacy.deidentified_conversations(
+        t.messages, t.holdings.select("client_id").union(t.holdings_history.select("client_id")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import trends
+from tessera.operators import failures, trends
 from tessera.plans.portfolio_jobs import _tables
 
 
@@ -33,3 +33,10 @@ def tool_latency_by_name(spark: SparkSession, root: str) -> DataFrame:
 def span_self_time(spark: SparkSession, root: str) -> DataFrame:
     """Where the agent's time goes, by span name."""
     return trends.span_self_time(_tables(spark, root).spans)
+
+
+def failure_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of model, run settings and tools whose answers fail a judge more often."""
+    t = _tables(spark, root)
+    traits = failures.trace_traits(t.traces, t.runs, t.run_params, t.spans)
+    return failures.failure_patterns(t.traces, traits, t.assessments)

@@ -27,8 +27,16 @@ CSV_OPTIONS = {
 }
 
 
-# Exports mark null, so that an empty text stays one.
+# Exports mark null, so that an empty text stays one. A text that is the mark, or the mark
+# after further backslashes, gets one backslash more.
 NULL_MARK = "\\N"
+MARK_LIKE = r"^\\+N$"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -41,16 +49,28 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return reader.csv(path)
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to the text columns whose value looks like the null mark."""
+    return df.select([F.when(F.col(f"`{n}`").rlike(MARK_LIKE), change(F.col(f"`{n}`"))).otherwise(F.col(f"`{n}`")).alias(n)
+                      if kind == "string" else F.col(f"`{n}`") for n, kind in df.dtypes])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder with a header, replacing whatever the folder held."""
-    df.write.mode("overwrite").options(**{**CSV_OPTIONS, "nullValue": NULL_MARK}).csv(path)
+    marked = _texts(df, lambda text: F.concat(F.lit("\\"), text))
+    marked.write.mode("overwrite").options(**{**CSV_OPTIONS, "nullValue": NULL_MARK}).csv(path)
+
+
+def read_exported_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a folder that :func:`write_csv` wrote: every text and null as it was."""
+    options = {**CSV_OPTIONS, "nullValue": NULL_MARK, "emptyValue": ""}
+    return _texts(spark.read.schema(schema).options(**options).csv(path), lambda text: F.substr(text, F.lit(2)))
 
 
 def export_and_read_back(spark: SparkSession, df: DataFrame, path: str, schema: str) -> DataFrame:
     """Export ``df`` as CSV to ``path`` and read it back with the declared ``schema``."""
     write_csv(df, path)
-    options = {**CSV_OPTIONS, "nullValue": NULL_MARK, "emptyValue": ""}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return read_exported_csv(spark, path, schema)
 
 
 PORTFOLIO_TABLES = ["holdings", "market_quotes", "earnings_reports"]

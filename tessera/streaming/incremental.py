@@ -1,11 +1,12 @@
-"""Structured Streaming jobs: keyed merges, span ingest, minute stats, chunks, index sync.
+"""Structured Streaming jobs: latest answers, span ingest, minute stats, chunks, index sync.
 
 Every job reads its table as a file stream and handles each micro-batch in
-``foreachBatch``. Handlers are idempotent per batch id: a batch writes only
-outputs named by its id (a version, a partition or a folder), computed from
-state committed before it, so a batch replayed after a failure rewrites the
-same output. The stream checkpoint records which files were consumed, so a
-restart resumes without reading a file twice.
+``foreachBatch``. A batch appends its rows as plain Parquet in a folder named by
+its id and never rewrites what earlier batches stored; the current rows are
+derived on reading, as the latest row per key over all batches. A batch that
+stopped halfway is replayed by the stream and replaces only its own folder. The
+stream checkpoint records which files were consumed, so a restart resumes
+without reading a file twice.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from tessera.functions.columns import dedupe_latest
 from tessera.operators import changes as ch
 from tessera.operators import retrieval as rt
 from tessera.operators.traces import unique_spans, utc_day
+from tessera.sources.files import path_exists
 from tessera.sources.tables import SCHEMAS
-from tessera.streaming.versioned import VersionedTable, path_exists
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
@@ -51,90 +52,38 @@ def run_available_now(stream: DataFrame, handler: Callable[[DataFrame, int], Non
     query.awaitTermination()
 
 
-# ---------------------------------------------------------------------------
-# Latest answer per key (assessments)
+def append_batch(rows: DataFrame, path: str, batch_id: int, part: str | None = None) -> None:
+    """Store a batch under ``path/batch_id=<id>``, replacing only an earlier attempt of the same batch."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(part) if part else writer).parquet(f"{path}/batch_id={batch_id}")
 
-ASSESSMENT_ORDER = ["created_at", "assessment_id"]
-MERGE_KEY = ["trace_id", "source_type", "name", "assessor"]
 
+def stored_batches(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The rows of all batches under ``path``, with their ``batch_id``."""
+    return spark.read.schema(f"{columns}, batch_id bigint").parquet(path)
 
-def merge_latest(current: DataFrame | None, incoming: DataFrame, key: list[str],
-                 order: list[str]) -> DataFrame:
-    """Union the current table with incoming rows and keep the latest row per key.
-
-    The result depends only on the set of rows ever merged, so merge order,
-    batch boundaries and replays do not change it; an older row never wins
-    over a newer one.
-    """
-    both = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    return dedupe_latest(both, key, order)
-
-
-def merge_into_version(table: VersionedTable, incoming: DataFrame, version: int,
-                       key: list[str], order: list[str]) -> None:
-    """Write version ``version`` as the newest committed version below it merged with ``incoming``."""
-    prev = table.latest(below=version)
-    current = table.read(prev) if prev is not None else None
-    table.write(merge_latest(current, incoming, key, order), version)
 
+# ---------------------------------------------------------------------------
+# Latest answer per key (assessments)
 
+ASSESSMENT_ORDER = ["created_at", "assessment_id"]
+MERGE_KEY = ["trace_id", "source_type", "name", "assessor"]
 VERDICT_KEY = ["trace_id", "name", "assessor"]
-# A key must land in the same bucket after every restart.
-STATE_BUCKETS = 16
-
-
-def state_buckets(spark: SparkSession, buckets: int | None) -> int:
-    """Bucket count for key-bucketed state: as given, else one that no session setting changes."""
-    return buckets or STATE_BUCKETS
 
 
-def merge_touched_partitions(spark: SparkSession, path: str, rows: DataFrame, part: str,
-                             merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``rows`` into a table partitioned by ``part``, rewriting only touched partitions.
+def current_assessments(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+    """The latest assessment of each ``key`` over all stored batches.
 
-    The stored rows of the partitions the batch touches are unioned with the
-    batch and merged; the result is checkpointed (so no partition is read while
-    it is overwritten) and written with dynamic partition overwrite. Merging is
-    idempotent, so a replayed batch leaves the table as it was.
+    The greatest ``created_at``, then ``assessment_id``, wins. This depends only on the
+    set of rows stored, so order, batch boundaries and replays don't change it.
     """
-    if path_exists(spark, path):
-        touched = rows.select(part).distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), part, "left_semi")
-        rows = stored.unionByName(rows.select(*stored.columns))
-    merged = merge(rows).checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(part).parquet(path)
-    return merged
-
-
-def merge_assessments(spark: SparkSession, path: str, batch: DataFrame,
-                      buckets: int | None = None) -> None:
-    """Upsert assessments into the key-bucketed current table at ``path``.
-
-    Key ``(trace_id, source_type, name, assessor)``; the latest ``created_at``,
-    then ``assessment_id``, wins. Only buckets holding the batch's keys are
-    rewritten; merging the same rows again changes nothing.
-    """
-    n = state_buckets(spark, buckets)
-    rows = (batch.dropDuplicates(["assessment_id"])
-            .withColumn("bucket", F.pmod(F.xxhash64(*MERGE_KEY), F.lit(n))))
-    merge_touched_partitions(spark, path, rows, "bucket",
-                             lambda r: dedupe_latest(r, MERGE_KEY, ASSESSMENT_ORDER))
-
+    return dedupe_latest(stored_batches(spark, path, SCHEMAS["assessments"]).drop("batch_id"), key, ASSESSMENT_ORDER)
 
-def latest_verdict_handler(spark: SparkSession, path: str, buckets: int | None = None):
-    """Keep the latest verdict per (trace, judge, assessor) in a key-bucketed table.
-
-    A batch rewrites only the buckets holding its keys, so the work per batch
-    follows the batch, not the size of the state.
-    """
-    n = state_buckets(spark, buckets)
 
+def verdict_handler(path: str):
+    """Store the model judges' verdicts of each batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = (batch.where(F.col("source_type") == "LLM_JUDGE")
-                  .withColumn("bucket", F.pmod(F.xxhash64(*VERDICT_KEY), F.lit(n))))
-        merge_touched_partitions(spark, path, judged, "bucket",
-                                 lambda rows: dedupe_latest(rows, VERDICT_KEY, ASSESSMENT_ORDER))
+        append_batch(batch.where(F.col("source_type") == "LLM_JUDGE"), path, batch_id)
     return handle
 
 
@@ -158,23 +107,28 @@ def bad_span(df: DataFrame) -> F.Column:
     return ends_early | ~F.coalesce(F.col("span_type").isin(SPAN_TYPES), F.lit(False))
 
 
-def _merge_days(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    """Latest row per span over the batch and the stored days the batch touches.
+def span_ingest_handler(table: str, quarantine: str):
+    """Store good spans by UTC day of start, and bad ones in the quarantine."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch.where(bad_span(batch)), quarantine, batch_id)
+        good = batch.where(~bad_span(batch)).withColumn("day", utc_day(F.col("start_ms")))
+        append_batch(good, table, batch_id, "day")
+    return handle
 
-    A span keeps its start time across re-sends, so all versions of a span
-    fall on the same day partition.
-    """
-    rows = rows.withColumn("day", utc_day(F.col("start_ms")))
-    return merge_touched_partitions(spark, path, rows, "day", unique_spans)
 
+def stored_spans(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored version of the spans under ``path``, with ``day`` and ``batch_id``."""
+    return stored_batches(spark, path, f"{SCHEMAS['spans']}, day date")
 
-def span_ingest_handler(spark: SparkSession, table: str, quarantine: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_bad", bad_span(batch)).checkpoint()
-        flagged.where("_bad").drop("_bad").write.mode("overwrite").parquet(
-            f"{quarantine}/batch_id={batch_id}")
-        _merge_days(spark, table, flagged.where(~F.col("_bad")).drop("_bad"))
-    return handle
+
+def current_spans(spark: SparkSession, path: str) -> DataFrame:
+    """One row per span, its latest version, with the ``day`` it started on.
+
+    A span keeps its start time when it is sent again, so a filter on ``day`` reads only
+    the folders of that day.
+    """
+    rows = stored_spans(spark, path).drop("batch_id").withColumn("_finished", F.col("end_ms").isNotNull())
+    return dedupe_latest(rows, ["day", "trace_id", "span_id"], ["ingested_at", "_finished"]).drop("_finished")
 
 
 STAT_COLUMNS = ["trace_id", "span_id", "span_type", "start_ms", "end_ms", "status",
@@ -192,12 +146,18 @@ def minute_stats(spans: DataFrame) -> DataFrame:
 
 
 def minute_stats_handler(spark: SparkSession, state: str, stats: str, horizon_hours: int = 24):
-    """Keep spans that arrived within the horizon, merge them, refresh touched days' stats."""
+    """Store spans that arrived within the horizon, then refresh the stats of the days they touch.
+
+    The stats are derived from the stored spans: a replayed batch computes its days again.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         on_time = batch.where(F.col("ingested_at") <= F.timestamp_millis("start_ms")
                               + F.make_interval(hours=F.lit(horizon_hours)))
-        merged = _merge_days(spark, state, on_time.select(*STAT_COLUMNS))
-        (minute_stats(merged).withColumn("day", F.to_date("window_start"))
+        append_batch(on_time.select(*STAT_COLUMNS, utc_day(F.col("start_ms")).alias("day")), state, batch_id, "day")
+        stored = stored_spans(spark, state)
+        days = stored.where(F.col("batch_id") == batch_id).select("day").distinct()
+        touched = unique_spans(stored.join(F.broadcast(days), "day", "left_semi"), STAT_COLUMNS)
+        (minute_stats(touched).withColumn("day", F.to_date("window_start"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(stats))
     return handle
@@ -233,102 +193,31 @@ def chunk_handler(spark: SparkSession, sink: str):
 # ---------------------------------------------------------------------------
 # Report index sync
 
-SYNC_COLUMNS = ["doc_id", "ticker", "company", "report_date", "indexed_doc", "embedding",
-                "commit_version", "deleted"]
+SYNC_SCHEMA = ("doc_id string, ticker string, company string, report_date date, embedding array<float>, "
+               "commit_version bigint")
+# Stands before all batches of the stream.
+INITIAL_BUILD = -1
 
 
-def index_base(index: DataFrame) -> DataFrame:
-    """Index rows as sync state: no commit version yet, not deleted."""
-    return index.select("doc_id", "ticker", "company", "report_date",
-                        F.lit(None).cast("string").alias("indexed_doc"), "embedding",
-                        F.lit(None).cast("bigint").alias("commit_version"),
-                        F.lit(False).alias("deleted"))
+def start_index(index: DataFrame, path: str) -> None:
+    """Store the initial build of the report index, which any change of a key replaces."""
+    append_batch(index.select(*rt.INDEX_COLUMNS, F.lit(-1).cast("bigint").alias("commit_version")), path, INITIAL_BUILD)
 
 
-def changed_rows(held: DataFrame, changes: DataFrame) -> DataFrame:
-    """Rows for each key whose newest change in ``changes`` beats what ``held`` records.
+def index_sync_handler(path: str):
+    """Store the last change of each key in a batch, embedding only these texts.
 
-    ``held`` has ``doc_id, commit_version`` of the current state (null for rows
-    from the initial build). Only the winning rows are embedded; deletes and
-    empty texts become tombstones, so an older change arriving later cannot
-    bring a key back.
-    """
-    last = ch.last_changes(changes)
-    current = held.groupBy("doc_id").agg(F.max("commit_version").alias("_held"))
-    wins = (last.join(current, "doc_id", "left")
-            .where(F.col("_held").isNull() | (F.col("commit_version") > F.col("_held")))
-            .drop("_held"))
-    deleted = F.col("change_type") == "delete"
-    text_ok = F.col("indexed_doc").isNotNull() & (F.col("indexed_doc") != "")
-    fresh = rt.embed_text(wins.where(~deleted & text_ok), "indexed_doc")
-    gone = wins.where(deleted | ~text_ok).withColumn("embedding", F.lit(None).cast("array<float>"))
-    return (fresh.unionByName(gone)
-            .select("doc_id", "ticker", "company", "report_date", "indexed_doc", "embedding",
-                    "commit_version", deleted.alias("deleted")))
-
-
-def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """The whole state with each key's newest change applied (used to compact a log)."""
-    new_rows = changed_rows(state.select("doc_id", "commit_version"), changes)
-    kept = state.join(new_rows.select("doc_id"), "doc_id", "left_anti")
-    return kept.unionByName(new_rows.select(*SYNC_COLUMNS))
-
-
-def resolve_log(parts: DataFrame) -> DataFrame:
-    """Current row per key over the base and the change versions: greatest commit version."""
-    return dedupe_latest(parts.withColumn("_v", F.coalesce("commit_version", F.lit(-1))),
-                         ["doc_id"], ["_v"]).drop("_v")
-
-
-def index_sync_handler(table: VersionedTable):
-    """Write one index version per batch holding only the rows the batch changes.
-
-    Version -1 is the initial build; version ``k`` holds the rows batch ``k``
-    changed, judged against every committed version below ``k``. A replayed
-    batch rewrites its own version from the same inputs. The live index is
-    :func:`resolve_log` over all committed versions, so a batch writes work in
-    proportion to its changes, not to the size of the index.
+    Deleted reports and those without text are stored without a vector, so that an older
+    change that arrives later can't bring them back.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        below = [v for v in table.versions() if v < batch_id]
-        fulls = [v for v in table.full_versions() if v < batch_id]
-        if fulls:
-            below = [v for v in below if v >= max(fulls)]
-        held = None
-        for v in below:
-            part = table.read(v).select("doc_id", "commit_version")
-            held = part if held is None else held.unionByName(part)
-        table.write(changed_rows(held, batch), batch_id)
+        has_text = (F.col("change_type") != "delete") & (F.col("indexed_doc") != "")
+        last = ch.last_changes(batch).withColumn("indexed_doc", F.when(has_text, F.col("indexed_doc")))
+        append_batch(rt.embed_text(last, "indexed_doc").select(*rt.INDEX_COLUMNS, "commit_version"), path, batch_id)
     return handle
 
 
-def read_log(table: VersionedTable) -> DataFrame:
-    """The current state of a change log: the newest full version plus every later one."""
-    versions = table.versions()
-    fulls = table.full_versions()
-    start = max(fulls) if fulls else versions[0]
-    parts = [table.read(v) for v in versions if v >= start]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return resolve_log(out)
-
-
-def compact_log(table: VersionedTable) -> int:
-    """Rewrite the newest version as the full resolved state so readers can skip older ones.
-
-    The state is checkpointed before the version it was partly read from is
-    overwritten. If that batch is later replayed, its version goes back to a
-    change set without the full marker and readers fall back to the previous
-    full version plus the changes, so the result is the same.
-    """
-    latest = table.latest()
-    state = read_log(table).checkpoint()
-    table.write(state, latest, full=True)
-    return latest
-
-
-def live_index(state: DataFrame) -> DataFrame:
-    """Searchable rows of the sync state: not deleted and with a vector."""
-    return (state.where(~F.col("deleted") & F.col("embedding").isNotNull())
-            .select(*rt.INDEX_COLUMNS))
+def live_index(spark: SparkSession, path: str) -> DataFrame:
+    """Searchable rows: those whose newest change left a text."""
+    newest = dedupe_latest(stored_batches(spark, path, SYNC_SCHEMA), ["doc_id"], ["commit_version"])
+    return newest.where(F.col("embedding").isNotNull()).select(*rt.INDEX_COLUMNS)

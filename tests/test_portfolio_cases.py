@@ -144,7 +144,7 @@ def test_snapshot_diff(spark):
 def test_csv_keeps_null_and_empty_text_apart(spark):
     from tessera.session import job_folder
     from tessera.sources.files import export_and_read_back
-    texts = [None, "", " ", '""', '"', 'a "quoted", b', "two\nlines", "x,y", "\\", "5% $1 é"]
+    texts = [None, "", " ", '""', '"', 'a "quoted", b', "two\nlines", "x,y", "\\", "5% $1 é", "\\N", "\\\\N", "N", "\\Na"]
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
     back = export_and_read_back(spark, rows, job_folder(spark, "csv"), "n int, text string")
     assert sorted(map(tuple, back.collect())) == list(enumerate(texts))

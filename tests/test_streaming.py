@@ -12,7 +12,6 @@ from tessera.operators import changes as ch
 from tessera.operators import retrieval as rt
 from tessera.operators.traces import unique_spans
 from tessera.streaming import incremental as inc
-from tessera.streaming.versioned import VersionedTable
 
 
 def split_table(src_root, name, parts, order=None, reverse=False):
@@ -42,12 +41,12 @@ def run(spark, root, name, handler, cp):
 def test_span_ingest_batches_restart_and_resend(spark, root):
     sroot, folder, table = split_table(root, "spans", 3, order="ingested_at", reverse=True)
     out = tempfile.mkdtemp(prefix="tessera-out-")
-    handler = inc.span_ingest_handler(spark, f"{out}/spans", f"{out}/quarantine")
+    handler = inc.span_ingest_handler(f"{out}/spans", f"{out}/quarantine")
     run(spark, sroot, "spans", handler, f"{out}/cp")
     add_file(folder, table.slice(0, table.num_rows // 4), "part-resent.parquet")
     run(spark, sroot, "spans", handler, f"{out}/cp")
     run(spark, sroot, "spans", handler, f"{out}/cp")
-    got = spark.read.parquet(f"{out}/spans").drop("day")
+    got = inc.current_spans(spark, f"{out}/spans").drop("day")
     allrows = spark.read.parquet(os.path.join(root, "spans.parquet"))
     bad = inc.bad_span(allrows)
     expected = unique_spans(allrows.where(~bad))
@@ -86,13 +85,14 @@ def test_replayed_chunk_batch_changes_nothing(spark, root):
 def test_stream_pass_rates_match_batch(spark, root, duck):
     sroot, _, _ = split_table(root, "assessments", 3, order="created_at", reverse=True)
     out = tempfile.mkdtemp(prefix="tessera-out-")
-    handler = inc.latest_verdict_handler(spark, f"{out}/verdicts", buckets=8)
+    handler = inc.verdict_handler(f"{out}/verdicts")
     run(spark, sroot, "assessments", handler, f"{out}/cp")
     run(spark, sroot, "assessments", handler, f"{out}/cp")
     batch = spark.read.parquet(os.path.join(sroot, "assessments.parquet"))
     handler(batch.limit(300), 99)
     got = {r.name: (r.n_traces, r.passed, r.failed)
-           for r in inc.pass_rates_by_judge(spark.read.parquet(f"{out}/verdicts")).collect()}
+           for r in inc.pass_rates_by_judge(
+               inc.current_assessments(spark, f"{out}/verdicts", inc.VERDICT_KEY)).collect()}
     expected = {r[0]: tuple(r[1:]) for r in duck.execute("""
         WITH v AS (SELECT DISTINCT ON (assessment_id) * FROM assessments WHERE source_type = 'LLM_JUDGE'),
         l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trace_id, name, assessor
@@ -103,56 +103,78 @@ def test_stream_pass_rates_match_batch(spark, root, duck):
     assert got == expected
 
 
-def test_assessment_merge_is_order_independent(spark, root):
-    rows = spark.read.parquet(os.path.join(root, "assessments.parquet")).dropDuplicates(
-        ["assessment_id"])
-    months = [r[0] for r in rows.select(F.date_format("created_at", "yyyyMM").alias("m"))
-              .distinct().collect()]
-    results = []
-    for order in (sorted(months), sorted(months, reverse=True)):
-        table = VersionedTable(spark, tempfile.mkdtemp(prefix="tessera-merge-"))
-        for i, m in enumerate(order + order[:1]):
-            batch = rows.where(F.date_format("created_at", "yyyyMM") == m)
-            inc.merge_into_version(table, batch, i, inc.MERGE_KEY, inc.ASSESSMENT_ORDER)
-        results.append(table.read())
-    assert results[0].count() == results[1].count()
-    assert results[0].exceptAll(results[1]).count() == 0
-    bucketed = []
-    for order in (sorted(months), sorted(months, reverse=True)):
-        path = tempfile.mkdtemp(prefix="tessera-merge-") + "/current"
-        for m in order + order[:1]:
-            inc.merge_assessments(spark, path, rows.where(F.date_format("created_at", "yyyyMM") == m),
-                                  buckets=8)
-        bucketed.append(spark.read.parquet(path).drop("bucket").select(*results[0].columns))
-    assert bucketed[0].exceptAll(results[0]).count() == 0
-    assert bucketed[1].exceptAll(results[0]).count() == 0
-    assert bucketed[0].count() == results[0].count()
+def test_assessment_merge_is_order_independent(spark, root, duck):
+    rows = spark.read.parquet(os.path.join(root, "assessments.parquet"))
+    month = F.date_format("created_at", "yyyyMM")
+    months = sorted(r[0] for r in rows.select(month).distinct().collect())
+    expected = {r[0] for r in duck.execute("""
+        SELECT assessment_id FROM (SELECT DISTINCT ON (assessment_id) * FROM assessments)
+        QUALIFY row_number() OVER (PARTITION BY trace_id, source_type, name, assessor
+                                   ORDER BY created_at DESC, assessment_id DESC) = 1""").fetchall()}
+    for order in (months, months[::-1]):
+        path = tempfile.mkdtemp(prefix="tessera-merge-") + "/batches"
+        for batch_id, m in enumerate(order + order[:1]):
+            inc.append_batch(rows.where(month == m), path, batch_id)
+        got = inc.current_assessments(spark, path, inc.MERGE_KEY)
+        assert sorted(r.assessment_id for r in got.select("assessment_id").collect()) == sorted(expected)
+        assert got.exceptAll(rows.distinct()).count() == 0
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_batch_stopped_halfway_is_replayed_without_loss(spark, root, written, monkeypatch):
+    sroot, folder, table = split_table(root, "spans", 2, order="ingested_at")
+    out = tempfile.mkdtemp(prefix="tessera-out-")
+    handler = inc.minute_stats_handler(spark, f"{out}/state", f"{out}/stats")
+    run(spark, sroot, "spans", handler, f"{out}/cp")
+    before = {os.path.join(d, f) for d, _, files in os.walk(f"{out}/state") for f in files}
+    add_file(folder, table.slice(0, table.num_rows // 3), "part-resent.parquet")
+    store = inc.append_batch
+
+    def stop(rows, *where):
+        # Either nothing or half of the batch gets stored.
+        if written:
+            store(rows.where("pmod(start_ms, 2) = 0"), *where)
+        raise Stopped
+
+    with monkeypatch.context() as m:
+        m.setattr(inc, "append_batch", stop)
+        with pytest.raises(Exception, match="Stopped"):
+            run(spark, sroot, "spans", handler, f"{out}/cp")
+    run(spark, sroot, "spans", handler, f"{out}/cp")
+    after = {os.path.join(d, f) for d, _, files in os.walk(f"{out}/state") for f in files}
+    assert before < after
+    rows = spark.read.parquet(os.path.join(root, "spans.parquet")).where(
+        "ingested_at <= timestamp_millis(start_ms) + interval 24 hours")
+    expected = inc.minute_stats(unique_spans(rows))
+    got = spark.read.parquet(f"{out}/stats").drop("day")
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
 
 
 def test_index_sync_equals_rebuild_from_final_state(spark, root):
     sroot, _, _ = split_table(root, "report_changes", 3, order="commit_version", reverse=True)
-    out = tempfile.mkdtemp(prefix="tessera-out-")
+    index = tempfile.mkdtemp(prefix="tessera-out-") + "/index"
     reports = spark.read.parquet(os.path.join(root, "earnings_reports.parquet"))
-    table = VersionedTable(spark, f"{out}/index")
-    table.write(inc.index_base(rt.build_index(reports)), -1, full=True)
-    run(spark, sroot, "report_changes", inc.index_sync_handler(table), f"{out}/cp")
-    run(spark, sroot, "report_changes", inc.index_sync_handler(table), f"{out}/cp")
-    got = spark.createDataFrame(inc.live_index(inc.read_log(table)).collect(),
-                                inc.live_index(inc.read_log(table)).schema)
     changes = spark.read.parquet(os.path.join(root, "report_changes.parquet"))
-    replay = spark.read.parquet(os.path.join(sroot, "report_changes.parquet"))
-    inc.index_sync_handler(table)(replay, 1)
-    assert inc.live_index(inc.read_log(table)).exceptAll(got).count() == 0
-    inc.compact_log(table)
-    assert inc.live_index(inc.read_log(table)).exceptAll(got).count() == 0
-    assert inc.live_index(inc.read_log(table)).count() == got.count()
-    last = ch.last_changes(changes)
-    untouched = reports.join(last.select("doc_id"), "doc_id", "left_anti")
-    final = untouched.select(*rt.REPORT_COLUMNS).unionByName(
-        last.where(F.col("change_type") != "delete").select(*rt.REPORT_COLUMNS))
-    expected = rt.build_index(final)
-    assert got.count() == expected.count()
-    assert got.exceptAll(expected).count() == 0
+    inc.start_index(rt.build_index(reports), index)
+    for _ in range(2):
+        run(spark, sroot, "report_changes", inc.index_sync_handler(index), f"{index}-cp")
+    expected = rt.build_index(ch.apply_last_changes(reports, changes)).checkpoint()
+
+    def check():
+        got = inc.live_index(spark, index)
+        assert got.count() == expected.count()
+        assert got.exceptAll(expected).count() == 0
+
+    check()
+    # A replay of a batch with other rows, and the same changes once more.
+    inc.index_sync_handler(index)(changes, 1)
+    inc.index_sync_handler(index)(changes.where("pmod(commit_version, 3) = 0"), 9)
+    check()
 
 
 @pytest.mark.parametrize("job", ["span_stream_minute_stats"])
