@@ -1,8 +1,9 @@
 """Find license phrases, and license notices that were copied with small errors.
 
 A notice with at most k errors leaves one of its k + 1 pieces intact. So all pieces are
-looked for at once as plain strings, and only around a piece is the whole notice matched
-with bounded errors.
+looked for at once as plain strings, and only where a piece says that its notice stands is
+the whole notice matched with bounded errors. That takes time in proportion to the text,
+however often notices repeat.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ NOTICES = {
     "licensed under the apache license, version 2.0": "apache",
     "this program is free software: you can redistribute it and/or modify": "gpl",
     "licensed under the gnu general public license": "gpl",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "permission to use, copy, modify, and/or distribute this software for any purpose": "isc",
+    "redistributions of source code must retain the above copyright notice": "bsd",
     "redistribution and use in source and binary forms, with or without modification": "bsd",
     "subject to the terms of the mozilla public license": "mpl",
     "licensed under cc by": "cc",
@@ -33,6 +38,8 @@ NOTICES = {
 }
 # One error (a changed, missing or added character) is allowed for so many characters.
 CHARACTERS_PER_ERROR = 10
+# Short pieces that are counted before a whole notice is matched.
+SHORT_PIECE = 5
 CAPITALS = {c: c + 32 for c in range(65, 91)}
 
 
@@ -49,6 +56,8 @@ class Scanner:
         self.notices = list(notices.items())
         self.errors = [len(n) // CHARACTERS_PER_ERROR for n in notices]
         self.patterns = [regex.compile(f"(?b)(?:{regex.escape(n)}){{e<={k}}}") for n, k in zip(notices, self.errors)]
+        # An error spoils one short piece at most, so all others stand near a notice's place.
+        self.short = [[n[j:j + SHORT_PIECE] for j in range(0, len(n) - SHORT_PIECE + 1, SHORT_PIECE)] for n in notices]
         seeds: dict[str, list[tuple[int, int]]] = {}
         for i, (notice, _) in enumerate(self.notices):
             for start, piece in pieces(notice):
@@ -59,20 +68,37 @@ class Scanner:
         self.seeds.make_automaton()
 
     def find(self, text: str) -> list[tuple[str, int, int, int]]:
-        """Label, start, end and errors of each notice found."""
-        areas: dict[int, list[list[int]]] = {}
+        """Label, start, end and errors of each notice found, in order of start.
+
+        Of alike notices that fit the same place, the one with the fewest errors counts.
+        """
+        found: list[list[tuple[int, int, int]]] = [[] for _ in self.notices]
         for last, uses in self.seeds.iter(text):
             for i, end in uses:
-                start = last + 1 - end - self.errors[i]
-                stop = start + len(self.notices[i][0]) + 2 * self.errors[i]
-                own = areas.setdefault(i, [])
-                if own and start <= own[-1][1]:
-                    own[-1] = [min(own[-1][0], start), max(own[-1][1], stop)]
-                else:
-                    own.append([start, stop])
-        return sorted((self.notices[i][1], m.start(), m.end(), sum(m.fuzzy_counts))
-                      for i, own in areas.items() for a, b in own
-                      for m in self.patterns[i].finditer(text, max(0, a), b))
+                own, slack, length = found[i], self.errors[i], len(self.notices[i][0])
+                start = last + 1 - end
+                again = bool(own) and start - own[-1][0] < length // 2
+                if again and abs(start - own[-1][0]) <= own[-1][2]:
+                    continue  # another piece of the notice found last
+                begin = max(0, start - slack) if again or not own else max(start - slack, own[-1][1])
+                stop = start + length + 2 * slack
+                area = text[begin:stop]
+                if sum(piece in area for piece in self.short[i]) < len(self.short[i]) - slack:
+                    continue
+                match = self.patterns[i].search(text, begin, stop)
+                if match:
+                    new = match.start(), match.end(), sum(match.fuzzy_counts)
+                    if not again:
+                        own.append(new)
+                    elif new[2] < own[-1][2]:
+                        own[-1] = new
+        places: list[tuple[str, int, int, int]] = []
+        for new in sorted(((self.notices[i][1], *m) for i, own in enumerate(found) for m in own), key=lambda n: (n[1], n[2], n[0])):
+            if not places or 2 * (places[-1][2] - new[1]) < new[2] - new[1]:
+                places.append(new)
+            elif new[3] < places[-1][3]:
+                places[-1] = new
+        return places
 
 
 def _scan(phrases: dict[str, str], notices: dict[str, str]):

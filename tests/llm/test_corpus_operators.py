@@ -199,6 +199,57 @@ def test_license_scan(spark):
     assert near.labels == ["mit"] and near.notices[0].errors == 2 and 0 < near.score < 1
 
 
+def test_license_phrases_equal_a_word_by_word_search(spark):
+    rng = random.Random(11)
+    words = ["MIT", "mit", "license", "License", "apache", "general", "public", "other", "é", "mitlicense"]
+    texts = [rng.choice([" ", ", ", "\n- "]).join(rng.choices(words, k=rng.randint(0, 60))) for _ in range(200)] + [None, "license"]
+    for row in license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).collect():
+        own = ALNUM.findall((texts[row.id] or "").translate(LOW))
+        places = [(i, label) for phrase, label in license_scan.PHRASES.items() for i in range(len(own))
+                  if own[i:i + len(phrase.split())] == phrase.split()]
+        assert (row.n_words, row.n_base) == (len(own), len(places))
+        assert (row.first_word, row.last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
+        assert row.base_labels == sorted({label for _, label in places})
+
+
+def test_every_notice_is_found_once():
+    """Notices with random errors, side by side and far apart."""
+    rng = random.Random(12)
+    scanner = license_scan.Scanner(license_scan.NOTICES)
+    for _ in range(60):
+        text, planted = "", []
+        for _ in range(rng.randint(1, 12)):
+            notice, label = rng.choice(list(license_scan.NOTICES.items()))
+            letters, errors = list(notice), rng.randint(0, len(notice) // license_scan.CHARACTERS_PER_ERROR)
+            for _ in range(errors):
+                at = rng.randrange(1, len(letters) - 1)
+                letters[at:at + 1] = rng.choice(["", "#", letters[at] + "#"])
+            text += rng.choice(["", " ", "; ", " some other words, " * rng.randint(1, 9)])
+            planted.append((label, len(text), len(text) + len(letters), errors))
+            text += "".join(letters)
+        found = scanner.find(text)
+        assert len(found) == len(planted), (found, planted)
+        for (label, start, end, errors), (wanted, begin, stop, most) in zip(found, planted):
+            assert label == wanted and errors <= most and abs(start - begin) <= most and abs(end - stop) <= most
+    repeated = "released under the mit license " * 20_000
+    assert len(scanner.find(repeated)) == 20_000
+
+
+def test_nearest_examples_equal_plain_cosine():
+    rng = np.random.default_rng(3)
+    examples = rng.random((500, 40)) * (rng.random((500, 40)) < 0.15)
+    examples[:50] = examples[50:100]  # ties
+    examples /= np.maximum(np.linalg.norm(examples, axis=1, keepdims=True), 1e-9)
+    owner, term = np.nonzero(examples)
+    index = toxicity.Neighbours(owner, term, examples[owner, term], *examples.shape)
+    for query in rng.random((100, 40)) * (rng.random((100, 40)) < 0.2):
+        own = np.flatnonzero(query)
+        found, near = index.nearest(own, query[own], 15)
+        cosine = examples @ query
+        best = np.sort(cosine[cosine > 0])[::-1][:15]
+        assert np.allclose(near, best) and np.allclose(cosine[found], near) and len(set(found)) == len(found)
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(1)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(400)]
