@@ -89,23 +89,54 @@ def trace_tool_sequence(spans: DataFrame) -> DataFrame:
                       F.size("_t").cast("int").alias("n_tools"), "n_failed")
 
 
+# Distinct values that are ranked within one task, at most.
+RANK_BLOCK = 1000
+
+
+def exact_percentiles(counts: DataFrame, key: str, value: str, shares: dict[str, float]) -> DataFrame:
+    """Percentiles of an integer column per key, interpolated between neighbours.
+
+    ``counts`` holds ``n``, the number of rows, for each key and value; ``shares`` maps names of
+    new columns to shares. Blocks of neighbouring values are ranked by their totals first, and
+    only those blocks in which a percentile lies are looked into, so no task gets all values of a key.
+    """
+    rows = counts.where(F.col(value).isNotNull()).select(
+        key, value, "n", (F.col(value) - F.pmod(F.col(value), F.lit(RANK_BLOCK))).alias("_block"))
+    blocks = (rows.groupBy(key, "_block").agg(F.sum("n").alias("_size"))
+              .withColumn("_end", F.sum("_size").over(Window.partitionBy(key).orderBy("_block")))
+              .withColumn("_total", F.sum("_size").over(Window.partitionBy(key))))
+    places = []
+    for name, share in shares.items():
+        place = (F.col("_total") - 1) * F.lit(share)
+        low = F.floor(place)
+        places += [F.struct(F.lit(name).alias("name"), low.alias("rank"), (1 - (place - low)).alias("part")),
+                   F.struct(F.lit(name).alias("name"), F.ceil(place).alias("rank"), (place - low).alias("part"))]
+    wanted = (blocks.select(key, "_block", "_size", "_end", F.explode(F.array(*places)).alias("_p"))
+              .where((F.col("_p.rank") < F.col("_end")) & (F.col("_p.rank") >= F.col("_end") - F.col("_size")))
+              .select(key, "_block", (F.col("_end") - F.col("_size")).alias("_before"), "_p"))
+    upto = F.col("_before") + F.sum("n").over(Window.partitionBy(key, "_block", "_p").orderBy(value))
+    at = (wanted.join(rows, [key, "_block"]).withColumn("_upto", upto)
+          .where((F.col("_p.rank") < F.col("_upto")) & (F.col("_p.rank") >= F.col("_upto") - F.col("n"))))
+    return at.groupBy(key).agg(*[F.sum(F.when(F.col("_p.name") == name, F.col(value) * F.col("_p.part"))).alias(name)
+                                 for name in shares])
+
+
 def compare_runs(summary: DataFrame) -> DataFrame:
     """Trace count, errors, latency (mean, p50, p95) and tokens per run.
 
-    ``percentile`` is exact with linear interpolation; its buffer holds one
-    count per distinct latency value, so it is bounded by the latency range
-    rather than by the run's size.
+    Traces are counted per run and latency once, and all figures follow from these counts.
     """
-    runs = summary.where(F.col("run_id").isNotNull())
-    agg = runs.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_traces"),
-        F.count_if(F.col("status") == "ERROR").alias("error_traces"),
-        F.avg("latency_ms").alias("avg_latency_ms"),
-        F.percentile(F.col("latency_ms"), F.array(F.lit(0.5), F.lit(0.95))).alias("_p"),
-        F.sum("total_tokens").alias("total_tokens"))
-    return agg.select("run_id", "n_traces", "error_traces", "avg_latency_ms",
-                      F.col("_p")[0].alias("p50_latency_ms"), F.col("_p")[1].alias("p95_latency_ms"),
-                      "total_tokens")
+    counts = (summary.where(F.col("run_id").isNotNull()).groupBy("run_id", "latency_ms").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "ERROR").alias("errors"),
+        F.sum("total_tokens").alias("tokens")).checkpoint())
+    timed = F.when(F.col("latency_ms").isNotNull(), F.col("n"))
+    totals = counts.groupBy("run_id").agg(
+        F.sum("n").alias("n_traces"), F.sum("errors").alias("error_traces"),
+        (F.sum(F.col("latency_ms") * F.col("n")) / F.sum(timed)).alias("avg_latency_ms"),
+        F.sum("tokens").alias("total_tokens"))
+    middle = exact_percentiles(counts, "run_id", "latency_ms", {"p50_latency_ms": 0.5, "p95_latency_ms": 0.95})
+    return totals.join(middle, "run_id", "left").select(
+        "run_id", "n_traces", "error_traces", "avg_latency_ms", "p50_latency_ms", "p95_latency_ms", "total_tokens")
 
 
 def span_tree_depth(spark: SparkSession, spans: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Session construction and shared storage locations.
 
 Jobs that write intermediate or result tables (streaming sinks, checkpoints,
-versioned indexes) put them under the folder named by ``spark.checkpoint.dir``.
+report indexes) put them under the folder named by ``spark.checkpoint.dir``.
 On a cluster that setting must point at shared storage; it is only filled in
 here when the session has none (as in local tests), and then it is derived from
 the warehouse folder rather than a machine-local temporary folder.
@@ -54,13 +54,15 @@ def prepare(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Reads ``spark.checkpoint.dir``; when unset, derives one under
-    ``spark.sql.warehouse.dir`` and registers it with the SparkContext.
+    Reads ``spark.checkpoint.dir``. A local session without it gets a folder under
+    ``spark.sql.warehouse.dir``; on a cluster that would not be shared, so it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_tessera_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)

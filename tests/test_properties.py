@@ -96,3 +96,17 @@ def test_no_single_partition_windows(spark, root):
                  "earnings_search", "latest_earnings", "assemble_traces"]:
         plan = _plan(JOBS[name](spark, root))
         assert "SinglePartition" not in plan, name
+
+
+def test_percentiles_equal_numpy(spark):
+    import numpy as np
+    from tessera.operators.traces import exact_percentiles
+    rng = np.random.default_rng(4)
+    values = {"wide": rng.integers(-5000, 90_000, 3000), "narrow": rng.integers(0, 5, 400), "one": np.array([7]), "two": np.array([999, 1000])}
+    rows = [(k, int(v)) for k, own in values.items() for v in own] + [("wide", None), ("none", None)]
+    counts = spark.createDataFrame(rows, "k string, v long").groupBy("k", "v").count().withColumnRenamed("count", "n")
+    shares = {"least": 0.0, "p50": 0.5, "p95": 0.95, "most": 1.0}
+    got = {r.k: tuple(r)[1:] for r in exact_percentiles(counts, "k", "v", shares).collect()}
+    assert set(got) == set(values)
+    for k, own in values.items():
+        assert np.allclose(got[k], np.quantile(own, list(shares.values())))
