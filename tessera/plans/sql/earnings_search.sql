@@ -11,9 +11,10 @@ qn AS (SELECT case_key, sum(tf * tf) AS n2 FROM qt GROUP BY 1),
 dn AS (SELECT doc_id, sum(tf * tf) AS n2 FROM dt GROUP BY 1),
 dots AS (SELECT qt.case_key, dt.doc_id, sum(qt.tf * dt.tf) AS dot FROM qt JOIN dt USING (token) GROUP BY 1, 2),
 scored AS (SELECT q.case_key, d.doc_id,
-                  coalesce(CAST(dots.dot AS DOUBLE) / sqrt(CAST(qn.n2 AS DOUBLE) * CAST(dn.n2 AS DOUBLE)), 0.0) AS score
+                  coalesce(CAST(dots.dot AS DOUBLE) / sqrt(CAST(qn.n2 AS DOUBLE) * CAST(dn.n2 AS DOUBLE)), 0.0) AS score,
+                  coalesce(CAST(dots.dot AS HUGEINT) * CAST(dots.dot AS HUGEINT) * 1000000000000000000 // CAST(dn.n2 AS HUGEINT), 0) AS exact
            FROM q CROSS JOIN d LEFT JOIN dots ON dots.case_key = q.case_key AND dots.doc_id = d.doc_id
            LEFT JOIN qn ON qn.case_key = q.case_key LEFT JOIN dn ON dn.doc_id = d.doc_id)
 SELECT case_key, CAST(r AS INTEGER) AS rank, doc_id, score FROM (
-  SELECT *, row_number() OVER (PARTITION BY case_key ORDER BY round(score, 12) DESC, doc_id) AS r FROM scored)
+  SELECT *, row_number() OVER (PARTITION BY case_key ORDER BY exact DESC, doc_id) AS r FROM scored)
 WHERE r <= 2

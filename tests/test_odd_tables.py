@@ -26,6 +26,8 @@ KEYS = {
     "recent_traces": ["experiment_id", "rank"], "stream_message_chunks": ["msg_id"],
     "assessment_merge": ["trace_id", "source_type", "name", "assessor"],
     "evaluate_traces": ["trace_id", "name"], "top_questions": ["rank"],
+    "deidentified_conversations": ["msg_id"], "report_search_quality": ["case_key"], "reviewer_agreement": ["name"],
+    "compare_runs": ["run_id"],
 }
 
 
