@@ -43,3 +43,7 @@ def check_search(spark, search, choice):
 
 def test_search_keeps_the_best_of_each_block(spark, small_blocks):
     check_search(spark, retrieval.cosine_search, retrieval._best_of_all)
+
+
+def test_search_of_likely_reports_keeps_the_best_of_each_block(spark, small_blocks):
+    check_search(spark, retrieval.approx_cosine_search, retrieval._best_of_likely)
