@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date
 from fractions import Fraction
 
 import pytest
@@ -47,3 +48,12 @@ def test_search_keeps_the_best_of_each_block(spark, small_blocks):
 
 def test_search_of_likely_reports_keeps_the_best_of_each_block(spark, small_blocks):
     check_search(spark, retrieval.approx_cosine_search, retrieval._best_of_likely)
+
+
+def test_quality_of_search_sends_no_table_of_all_reports_to_every_executor(spark):
+    docs = spark.createDataFrame([("d1", "Acme", date(2024, 1, 1))], "doc_id string, company string, report_date date")
+    hits = spark.createDataFrame([("q", 1, "d1")], "case_key string, rank int, doc_id string")
+    asked = spark.createDataFrame([("q", "acme?")], "case_key string, query string")
+    got = retrieval.search_quality(asked, "case_key", "query", docs, hits)
+    assert [tuple(r) for r in got.collect()] == [("q", ["acme"], 1, True)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("strategy=merge") == 2
