@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 
 from tessera.functions import shared_words
-from tessera.operators import retrieval
+from tessera.operators import coverage, retrieval
 
 
 @pytest.fixture
@@ -57,3 +57,15 @@ def test_quality_of_search_sends_no_table_of_all_reports_to_every_executor(spark
     got = retrieval.search_quality(asked, "case_key", "query", docs, hits)
     assert [tuple(r) for r in got.collect()] == [("q", ["acme"], 1, True)]
     assert got._jdf.queryExecution().optimizedPlan().toString().count("strategy=merge") == 2
+
+
+def test_one_resembling_set_is_kept_in_each_block(spark, small_blocks):
+    rng = random.Random(4)
+    left, right = ({" ".join(sorted(set(t.lower().split()))) for t in texts(rng, n)} for n in (120, 90))
+    left |= {"other words", "of the unheard"}
+    frames = [spark.createDataFrame([(t,) for t in sorted(side)], "words string") for side in (left, right)]
+    expected = {a for a in left if any(2 * len({*a.split()} & {*b.split()}) >= len({*a.split()} | {*b.split()}) for b in right)}
+    assert {r.words for r in coverage.resembling(*frames).collect()} == expected and expected != left
+    pairs = shared_words.compare_words(frames[0].selectExpr("words as key", "words"), frames[1].selectExpr("words as id", "words"),
+                                       coverage._first_resembling)
+    assert pairs.count() <= 3 * len(left)
