@@ -138,6 +138,19 @@ def test_holding_risk_share(made):
         assert row.risk_share == (pytest.approx(covariance(gains[key], whole) / variance(whole)) if variance(whole) else None)
 
 
+def test_risk_share_in_blocks_of_clients_and_days(made, monkeypatch):
+    positions, prices = made[2:]
+    whole = {tuple(r)[:2]: tuple(r)[2:] for r in history.holding_risk_share(positions, prices).collect()}
+    monkeypatch.setattr(history, "BLOCK_POSITIONS", 4)
+    monkeypatch.setattr(history, "BLOCK_PRICES", 15)
+    parts = {tuple(r)[:2]: tuple(r)[2:] for r in history.holding_risk_share(positions, prices).collect()}
+    assert set(parts) == set(whole)
+    for key, row in parts.items():
+        assert row == tuple(v if v is None else pytest.approx(v) for v in whole[key])
+    one_day = prices.where("quote_date = date'2024-01-05'")
+    assert all(r.volatility is None and r.risk_share is None for r in history.holding_risk_share(positions, one_day).collect())
+
+
 def test_no_rows(made):
     positions, prices = made[2:]
     assert history.exposure_history(positions.limit(0), prices).count() == 0
