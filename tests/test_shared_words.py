@@ -69,3 +69,10 @@ def test_one_resembling_set_is_kept_in_each_block(spark, small_blocks):
     pairs = shared_words.compare_words(frames[0].selectExpr("words as key", "words"), frames[1].selectExpr("words as id", "words"),
                                        coverage._first_resembling)
     assert pairs.count() <= 3 * len(left)
+
+
+def test_near_copies_send_no_table_of_reports_to_every_executor(spark):
+    copies = [("a", "one two three four five six"), ("b", "one two three four five six"), ("c", "other words stand in this text")]
+    found = retrieval.near_duplicates(spark.createDataFrame(copies, "doc_id string, indexed_doc string"))
+    assert [tuple(r) for r in found.collect()] == [("a", "b", 1.0)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
