@@ -61,3 +61,11 @@ def test_few_questions_do_not_copy_a_long_index():
     assert shared_words.block_counts(240_000, 18_000_000) == (1, 9)
     assert shared_words.block_counts(5_000_000, 240_000) == (21, 1)
     assert shared_words.block_counts(0, 0) == (1, 1)
+
+
+def test_quality_of_search_reads_companies_once(spark):
+    docs, seen = counted(reports(spark), "company")
+    hits = spark.createDataFrame([("q", 1, "d3")], "case_key string, rank int, doc_id string")
+    asked = spark.createDataFrame([("q", "acme 3?")], "case_key string, query string")
+    assert [tuple(r) for r in retrieval.search_quality(asked, "case_key", "query", docs, hits).collect()] == [("q", ["acme 3"], 1, True)]
+    assert seen.value == 9
