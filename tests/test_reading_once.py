@@ -69,3 +69,12 @@ def test_quality_of_search_reads_companies_once(spark):
     asked = spark.createDataFrame([("q", "acme 3?")], "case_key string, query string")
     assert [tuple(r) for r in retrieval.search_quality(asked, "case_key", "query", docs, hits).collect()] == [("q", ["acme 3"], 1, True)]
     assert seen.value == 9
+
+
+def test_tool_calls_are_extracted_once_for_all_tools(spark):
+    messages, seen = counted(conversations(spark), "role")
+    rows = tools.answer_tool_calls(messages, *portfolio(spark)).collect()
+    assert {r.conv_id: (r.status, r.n_rows) for r in rows} == {
+        1: ("ok", 1), 2: ("ok", 0), 3: ("ok", 1), 4: ("ok", 2), 5: ("unknown_tool", None)}
+    assert '"company":"Acme 3"' in next(r.result for r in rows if r.conv_id == 4)
+    assert seen.value == 11
