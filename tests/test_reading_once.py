@@ -78,3 +78,14 @@ def test_tool_calls_are_extracted_once_for_all_tools(spark):
         1: ("ok", 1), 2: ("ok", 0), 3: ("ok", 1), 4: ("ok", 2), 5: ("unknown_tool", None)}
     assert '"company":"Acme 3"' in next(r.result for r in rows if r.conv_id == 4)
     assert seen.value == 11
+
+
+def test_error_report_reads_messages_and_report_texts_once(spark):
+    messages, seen = counted(conversations(spark), "role")
+    holdings, quotes, texts = portfolio(spark)
+    texts, read = counted(texts, "indexed_doc")
+    report = tools.tool_error_report(tools.answer_tool_calls(messages, holdings, quotes, texts)).collect()
+    assert {r.name: tuple(r)[1:] for r in report} == {
+        "get_portfolio_summary": (1, 1, 0, 0, 0), "get_market_data": (1, 1, 1, 0, 0), "calculate_portfolio_risk": (1, 1, 0, 0, 0),
+        "search_earnings_reports": (1, 1, 0, 0, 0), "no_such_tool": (1, 0, 0, 0, 1)}
+    assert (seen.value, read.value) == (11, 9)
