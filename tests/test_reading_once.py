@@ -89,3 +89,13 @@ def test_error_report_reads_messages_and_report_texts_once(spark):
         "get_portfolio_summary": (1, 1, 0, 0, 0), "get_market_data": (1, 1, 1, 0, 0), "calculate_portfolio_risk": (1, 1, 0, 0, 0),
         "search_earnings_reports": (1, 1, 0, 0, 0), "no_such_tool": (1, 0, 0, 0, 1)}
     assert (seen.value, read.value) == (11, 9)
+
+
+def test_agent_loop_reads_messages_once(spark):
+    messages, seen = counted(conversations(spark), "content")
+    rows = {r.conv_id: r for r in agent.agent_loop(messages, *portfolio(spark)).collect()}
+    assert {c: r.action for c, r in rows.items()} == dict.fromkeys(range(1, 6), "run_tools") | {6: "plan", 7: "done", 8: "answer"}
+    assert rows[6].final_answer == f"Client C1 holds 1 positions: ACM. {agent.DISCLAIMER}"
+    assert [(m.turn, m.role) for m in rows[6].new_messages] == [(2, "assistant"), (3, "tool"), (4, "assistant")]
+    assert rows[8].final_answer == f"Tool results: first second {agent.DISCLAIMER}"
+    assert seen.value == 11
