@@ -99,3 +99,13 @@ def test_agent_loop_reads_messages_once(spark):
     assert [(m.turn, m.role) for m in rows[6].new_messages] == [(2, "assistant"), (3, "tool"), (4, "assistant")]
     assert rows[8].final_answer == f"Tool results: first second {agent.DISCLAIMER}"
     assert seen.value == 11
+
+
+def test_questions_are_planned_once_for_all_tools(spark):
+    asked = spark.createDataFrame([("a", "Show the holdings of C1"), ("b", "Earnings report of acme 3?"), ("c", "hello")], "case_key string, query string")
+    cases, seen = counted(asked, "query")
+    rows = {r.case_key: r.response for r in agent.batch_predict(cases, *portfolio(spark)).collect()}
+    assert rows["a"].startswith("Client C1 holds 1 positions: ACM.") and "d3 (Acme 3, 2024-01-04)" in rows["b"]
+    assert rows["c"].startswith(agent.NO_TOOL_ANSWER)
+    # For tickers, for calls and for the cases themselves.
+    assert seen.value <= 4 * 3
