@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from statistics import covariance, mean, stdev, variance
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import history
 from tessera.operators.portfolio import portfolio_risk
@@ -155,3 +156,21 @@ def test_no_rows(made):
     positions, prices = made[2:]
     assert history.exposure_history(positions.limit(0), prices).count() == 0
     assert history.return_risk(positions, prices.limit(0)).where("n_returns > 0").count() == 0
+
+
+def many_clients(spark):
+    """Made-up positions of 40 clients in five tickers, and their quotes on ten days."""
+    start = date(2024, 1, 1)
+    quotes = [(f"T{t}", start + timedelta(d), 10.0 + t + (d * (t + 3)) % 7, 1.0, datetime(2024, 1, 1)) for t in range(5) for d in range(10)]
+    held = [(f"C{c}", "A", f"T{t}", start + timedelta(c % 4), 1 + c + t, "Technology", "Equity", datetime(2024, 1, 1)) for c in range(40) for t in range(5)]
+    return (spark.createDataFrame(held, "client_id string, account_number string, ticker string, as_of date, quantity int, sector string, asset_class string, recorded_at timestamp"),
+            spark.createDataFrame(quotes, "ticker string, quote_date date, close_price double, beta double, loaded_at timestamp"))
+
+
+def test_days_of_a_client_are_made_in_one_of_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(history, "TASK_DAYS", 200)
+    rows = history.position_days(*many_clients(spark)).select("client_id", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(rows) == 40 and len({r.task for r in rows}) > 5
+    exposure = history.exposure_history(*many_clients(spark))
+    assert exposure.count() == sum(10 - c % 4 for c in range(40))
+    assert "hashpartitioning(client_id" not in exposure._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin")[0]
