@@ -174,3 +174,13 @@ def test_days_of_a_client_are_made_in_one_of_many_tasks(spark, monkeypatch):
     exposure = history.exposure_history(*many_clients(spark))
     assert exposure.count() == sum(10 - c % 4 for c in range(40))
     assert "hashpartitioning(client_id" not in exposure._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin")[0]
+
+
+def test_return_risk_is_the_same_when_quotes_are_too_many_to_send(spark, monkeypatch):
+    sent = history.return_risk(*many_clients(spark))
+    monkeypatch.setattr(history, "SENT_QUOTES", 0)
+    merged = history.return_risk(*many_clients(spark))
+    first, second = ({r.client_id: tuple(r)[1:] for r in table.collect()} for table in (sent, merged))
+    assert first.keys() == second.keys() and len(first) == 40
+    for client, row in first.items():
+        assert row[0] == 9 - int(client[1:]) % 4 and row[1:] == pytest.approx(second[client][1:])
