@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from tessera.functions import shared_words
@@ -50,6 +51,16 @@ def test_search_of_likely_reports_keeps_the_best_of_each_block(spark, small_bloc
     check_search(spark, retrieval.approx_cosine_search, retrieval._best_of_likely)
 
 
+def test_texts_of_a_common_word_are_looked_up_once():
+    # "a" is in all of 40 texts, twice in the last, and "b" in the first only.
+    index = shared_words.WordIndex(np.array([0, 40, 41]), np.array([*range(40), 0]), np.array([1] * 39 + [2, 3]), np.array([10] + [1] * 38 + [4]))
+    first = index.dots(np.array([0, 1]), np.array([1, 2]))
+    assert first.tolist() == [7] + [1] * 38 + [2]
+    index.texts = np.array([-1] * 40 + [0])
+    assert index.dots(np.array([0, 1]), np.array([1, 2])).tolist() == first.tolist()
+    assert index.dots(np.array([0]), np.array([3])).tolist() == [3] * 39 + [6]
+
+
 def test_quality_of_search_sends_no_table_of_all_reports_to_every_executor(spark):
     docs = spark.createDataFrame([("d1", "Acme", date(2024, 1, 1))], "doc_id string, company string, report_date date")
     hits = spark.createDataFrame([("q", 1, "d1")], "case_key string, rank int, doc_id string")
