@@ -184,3 +184,21 @@ def test_return_risk_is_the_same_when_quotes_are_too_many_to_send(spark, monkeyp
     assert first.keys() == second.keys() and len(first) == 40
     for client, row in first.items():
         assert row[0] == 9 - int(client[1:]) % 4 and row[1:] == pytest.approx(second[client][1:])
+
+
+def test_return_risk_in_blocks_of_clients_and_days(spark, monkeypatch):
+    whole = {r.client_id: tuple(r)[1:] for r in history.return_risk(*many_clients(spark)).collect()}
+    monkeypatch.setattr(history, "BLOCK_HISTORY", 60)
+    monkeypatch.setattr(history, "BLOCK_PRICES", 40)
+    blocks = history.return_risk(*many_clients(spark))
+    assert {r.client_id: (r.n_returns, *map(pytest.approx, tuple(r)[2:])) for r in blocks.collect()} == whole
+    # No row for each position and day, nor for each client and day in the memory of a task.
+    assert "day#" not in blocks._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_opposite_positions_worth_nothing_have_no_return(spark):
+    positions, prices = many_clients(spark)
+    # Two tickers at 0.1 and 0.3 dollars: 3 * 0.1 - 1 * 0.3 is 0, but not in floating point.
+    prices = prices.where("ticker in ('T0', 'T1')").withColumn("close_price", F.expr("if(ticker = 'T0', 0.1D, 0.3D)"))
+    positions = positions.where("ticker in ('T0', 'T1') and client_id = 'C0'").withColumn("quantity", F.expr("if(ticker = 'T0', 3, -1)"))
+    assert [tuple(r) for r in history.return_risk(positions, prices).collect()] == [("C0", 0, None, None)]
